@@ -16,15 +16,23 @@ _ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00)"
 _TIME_FORM = rf"^ *{_CLOCK}(?: ?(?:{_ZONE}))? *\z"
 _LENGTHS_WITHOUT_ZONE = (len("yyyy-MM-dd HH:mm:ss"), len("yyyy-MM-dd HH:mm:ss.SSS"))
 
+# Nearly all stations write this form. Its parser is strict, and twice as fast as the general way.
+_USUAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS Z"
+_USUAL_LENGTH = len("2023-07-09 14:00:00.000 +0200")
+
 EPOCH = date(1970, 1, 1)
 
 
 def parse_utc(text: Column) -> Column:
     """The zoned timestamp that ``text`` states; no zone means UTC, and bad text gives null."""
+    looks_usual = (F.octet_length(text) == _USUAL_LENGTH) & (text >= "0001")
     trimmed = F.trim(text)
     zoneless = F.length(trimmed).isin(*_LENGTHS_WITHOUT_ZONE)
     zoned = F.when(zoneless, F.concat(trimmed, F.lit("Z"))).otherwise(trimmed)
-    return F.when(text.rlike(_TIME_FORM), zoned.try_cast("timestamp_ltz"))
+    return F.coalesce(
+        F.when(looks_usual, F.try_to_timestamp(text, F.lit(_USUAL_FORMAT))),
+        F.when(text.rlike(_TIME_FORM), zoned.try_cast("timestamp_ltz")),
+    )
 
 
 def drop_zone(timestamp: Column) -> Column:

@@ -1,6 +1,8 @@
 """Missing, implausible and badly written values."""
 
+import json
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,11 @@ WHOLE_NUMBER = r"^[+-]?\d++\z"
 DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
+def array_literal(values: Sequence, element_type: str = "string") -> Column:
+    """A constant array, handed to the JVM in one call rather than one for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), F.lit(f"array<{element_type}>"))
+
+
 def nan_to_null(number: Column) -> Column:
     """Null in place of NaN, which Spark would sum up and sort above every number."""
     return F.nanvl(number, F.lit(None).cast("double"))
@@ -18,7 +25,7 @@ def nan_to_null(number: Column) -> Column:
 
 def token_to_null(text: Column) -> Column:
     """Null in place of a missing token such as ``null`` or ``N/A``."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~F.array_contains(array_literal(MISSING_TOKENS), text), text)
 
 
 def is_finite(number: Column) -> Column:

@@ -6,7 +6,6 @@ So one scan gathers the moments of each of the 64 patterns of gaps, the sweeps r
 a second scan applies the final weights. The result is that of the literal method.
 """
 
-import json
 import logging
 from collections.abc import Sequence
 
@@ -14,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyledger.functions.values import clamp, is_finite
+from skyledger.functions.values import array_literal, clamp, is_finite
 from skyledger.operators.readings import READING_KEY, count_gaps, valid_readings
 from skyledger.operators.regression import moments
 from skyledger.schema import MEASURES
@@ -60,7 +59,7 @@ def fill_by_chained_regression(
 
 def _prediction(weights: np.ndarray) -> Column:
     """A row's terms times the weights of its pattern."""
-    own = F.from_json(F.lit(json.dumps(weights.tolist())), "array<array<double>>")[F.col("pattern")]
+    own = array_literal(weights.tolist(), "array<double>")[F.col("pattern")]
     terms = [*(F.coalesce(name, F.lit(0.0)) for name in MEASURES), F.lit(1.0)]
     return sum(term * own[index] for index, term in enumerate(terms))
 

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.values import array_literal
 from skyledger.storage import checkpoint
 
 
@@ -30,5 +31,5 @@ def number_rows(
     for (index, first_place, _), first_number in zip(ranges, starts):
         shifts[index] = first_number - first_place
 
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
+    shift = array_literal(shifts, "bigint")[F.col("_range")]
     return ranged.select((F.col("_place") + shift).alias(name), *rows.columns)

@@ -1,9 +1,9 @@
 WITH classed AS (
     SELECT
         station_id,
-        CASE WHEN wind_bearing_deg BETWEEN 0 AND 360
+        CASE WHEN NOT isnan(wind_bearing_deg) AND wind_bearing_deg BETWEEN 0 AND 360
             THEN ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW', 'N'][
-                1 + (try_cast(floor(wind_bearing_deg / 22.5) AS INT) + 1) // 2
+                1 + (floor(wind_bearing_deg / 22.5)::INT + 1) // 2
             ]
             ELSE 'unknown'
         END AS sector,

@@ -32,12 +32,20 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path):
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> int:
+    """Equal in names, types and rows. Returns the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         kinds = [_DUCKDB_TYPES.get(kind.id, kind.id) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, kinds))
-        assert_same_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(actual, rows)
+    return len(rows)
 
 
 def _close(one, other) -> bool:
