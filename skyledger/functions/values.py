@@ -13,6 +13,11 @@ WHOLE_NUMBER = r"^[+-]?\d++\z"
 DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name. ``F.col`` would take a dot in a header for a field."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def array_literal(values: Sequence, element_type: str = "string") -> Column:
     """A constant array, handed to the JVM in one call rather than one for each element."""
     return F.from_json(F.lit(json.dumps(list(values))), F.lit(f"array<{element_type}>"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.values import column_named
 from skyledger.functions.wind import wind_strength
 from skyledger.operators.lookup import lookup_join
 from skyledger.operators.readings import canonical_names, null_missing, present, with_instant
@@ -58,14 +59,15 @@ def drop_duplicates(rows: DataFrame) -> DataFrame:
     time first, so that one instant written with two offsets counts as one.
     """
     numbers = [name for name, kind in rows.dtypes if kind == "double"]
-    observed = [name for name in rows.columns if name not in DELIVERY_COLUMNS]
+    observed = [column_named(name) for name in rows.columns if name not in DELIVERY_COLUMNS]
     first_id = [F.min("obs_id").alias("obs_id")] if "obs_id" in rows.columns else []
     distinct = (
         null_missing(rows, ["precip_type", *numbers])
         .groupBy(observed)
         .agg(*first_id, F.count("*").alias("copies"))
     )
-    return distinct.select(*[name for name in rows.columns if name in distinct.columns], "copies")
+    kept = [column_named(name) for name in rows.columns if name in distinct.columns]
+    return distinct.select(*kept, "copies")
 
 
 def fill_missing(rows: DataFrame, fill_values: FillValues) -> DataFrame:

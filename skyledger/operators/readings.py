@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import day_of, parse_instant
-from skyledger.functions.values import nan_to_null, token_to_null, valid_value
+from skyledger.functions.values import column_named, nan_to_null, token_to_null, valid_value
 from skyledger.schema import CONDITIONS, MEASURES, SOURCE_HEADERS
 
 READING_KEY = ["station_id", "instant"]
@@ -19,10 +19,10 @@ def canonical_names(rows: DataFrame) -> DataFrame:
 
 def present(rows: DataFrame, name: str) -> Column:
     """The named column with null for NaN or a missing token, whichever its type can hold."""
-    kind = rows.schema[name].dataType.typeName()
+    column, kind = column_named(name), rows.schema[name].dataType.typeName()
     if kind == "string":
-        return token_to_null(F.col(name))
-    return nan_to_null(F.col(name)) if kind in ("double", "float") else F.col(name)
+        return token_to_null(column)
+    return nan_to_null(column) if kind in ("double", "float") else column
 
 
 def null_missing(rows: DataFrame, columns: Sequence[str] = CONDITIONS) -> DataFrame:

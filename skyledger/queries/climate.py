@@ -114,12 +114,6 @@ def homogenize_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return homogenization.homogenize(read_readings(spark, data_dir), read_stations(spark, data_dir))
 
 
-def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date and size of each lasting jump, to hold against the stations' maintenance logs."""
-    readings, stations = read_readings(spark, data_dir), read_stations(spark, data_dir)
-    return homogenization.find_breaks(readings, stations)
-
-
 def next_day_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's forecast and actual mean temperature for the days from the cutoff on."""
     return patterns.forecast_next_day(read_readings(spark, data_dir), first_target=CUTOFF)

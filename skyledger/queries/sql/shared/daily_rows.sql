@@ -2,17 +2,21 @@ SELECT
     scope,
     owner,
     instant::DATE AS formatted_date,
-    first(precip_type ORDER BY instant, obs_id) AS precip_type,
-    first(temperature_c ORDER BY instant, obs_id) AS temperature_c,
-    first(apparent_temperature_c ORDER BY instant, obs_id) AS apparent_temperature_c,
-    first(humidity ORDER BY instant, obs_id) AS humidity,
-    first(wind_speed_kmh ORDER BY instant, obs_id) AS wind_speed_kmh,
-    first(visibility_km ORDER BY instant, obs_id) AS visibility_km,
-    first(pressure_millibars ORDER BY instant, obs_id) AS pressure_millibars,
-    first(wind_strength ORDER BY instant, obs_id) AS wind_strength,
-    avg(temperature_c) AS avg_temperature_c,
-    avg(humidity) AS avg_humidity,
-    avg(wind_speed_kmh) AS avg_wind_speed_kmh
+    precip_type,
+    temperature_c,
+    apparent_temperature_c,
+    humidity,
+    wind_speed_kmh,
+    visibility_km,
+    pressure_millibars,
+    wind_strength,
+    avg(temperature_c) OVER same_day AS avg_temperature_c,
+    avg(humidity) OVER same_day AS avg_humidity,
+    avg(wind_speed_kmh) OVER same_day AS avg_wind_speed_kmh
 FROM cleaned_readings
 WHERE instant IS NOT NULL
-GROUP BY scope, owner, instant::DATE
+WINDOW same_day AS (PARTITION BY scope, owner, instant::DATE)
+QUALIFY row_number() OVER (
+    same_day ORDER BY instant, obs_id NULLS LAST, precip_type, temperature_c,
+        apparent_temperature_c, humidity, wind_speed_kmh, visibility_km, pressure_millibars
+) = 1

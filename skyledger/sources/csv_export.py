@@ -29,4 +29,5 @@ def write_export(rows: DataFrame, folder: str) -> None:
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read an export back. A field that does not fit ``schema`` fails the read."""
     reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **_DIALECT)
-    return reader.csv(folder)
+    # Left unset, this character is NUL, which the parser then swallows inside quotes.
+    return reader.csv(folder, charToEscapeQuoteEscaping='"')

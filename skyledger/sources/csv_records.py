@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from skyledger.functions.values import DECIMAL_NUMBER, parse_decimal, parse_whole, token_to_null
+from skyledger.functions.values import (
+    DECIMAL_NUMBER,
+    column_named,
+    parse_decimal,
+    parse_whole,
+    token_to_null,
+)
 from skyledger.operators.readings import canonical_names
 from skyledger.schema import RECORD, SOURCE_HEADERS
 
@@ -122,7 +128,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _typed(field: StructField) -> Column:
-    text = F.col(field.name)
+    text = column_named(field.name)
     match field.dataType.typeName():
         case "double":
             return parse_decimal(text)

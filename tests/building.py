@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from skyledger.schema import MEASURES, MISSING_TOKENS, READING, RECORD, SOURCE_HEADERS
 
@@ -49,8 +49,12 @@ def station(station_id: int, latitude: float | None, longitude: float | None, **
     return {"station_id": station_id, "latitude": latitude, "longitude": longitude, **values}
 
 
+def from_arrow(spark: SparkSession, rows: pa.Table) -> DataFrame:
+    return spark.createDataFrame(rows, from_arrow_schema(rows.schema, prefer_timestamp_ntz=True))
+
+
 def frame(spark: SparkSession, rows: Iterable[dict], table: str = "readings") -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]))
+    return from_arrow(spark, pa.Table.from_pylist(list(rows), SCHEMAS[table]))
 
 
 def write_network(folder: Path, **tables: Iterable[dict]) -> str:

@@ -5,8 +5,11 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from skyledger.queries.catalog import with_shared_tables
+
 _DUCKDB_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
@@ -14,6 +17,14 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]):
     """Equal as multisets, with a tolerance for sums that were added up in another order."""
     left, right = (
@@ -37,6 +48,12 @@ def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def shared_table(name: str, data_dir: str | Path) -> pd.DataFrame:
+    """One of the intermediate tables that the SQL statements share."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_tables(f"FROM {name}")).df()
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> int:
     """Equal in names, types and rows. Returns the number of rows."""
     with connect(data_dir) as connection:

@@ -3,7 +3,7 @@
 import pytest
 
 from skyledger.queries.catalog import all_queries, expected_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 QUERIES, SQL = all_queries(), expected_sql()
 
@@ -14,7 +14,7 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 @pytest.mark.parametrize("name", SQL)
 def test_odd_network(spark, odd_dir, name):
     result = QUERIES[name](spark, odd_dir)
-    plan = result._jdf.queryExecution().sparkPlan().toString()
+    plan = physical_plan(result)
     assert not [operator for operator in FORBIDDEN if operator in plan]
     assert assert_matches_sql(result, SQL[name], odd_dir) > 0, "the test would prove nothing"
 
