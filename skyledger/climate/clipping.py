@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import month_label, month_of
+from skyledger.functions.values import nan_to_null
 from skyledger.operators.lookup import lookup_join
 from skyledger.operators.readings import current_readings
 from skyledger.operators.statistics import split_large_groups
@@ -26,8 +29,8 @@ def clipped_monthly_means(
     """Per station, month and measure, remove outlying values until none is left, then average.
 
     A value is outlying if it is over ``deviations`` standard deviations from the mean of those
-    still kept. A month of ordinary size is settled within one row. Oversized months stay
-    spread over the cluster and take one aggregation per pass.
+    still kept. A month of ordinary size is gathered into one row and settled by NumPy.
+    Oversized months stay spread over the cluster and take one aggregation per pass.
     """
     month = month_of(F.col("instant")).alias("month")
     rows = stage(current_readings(readings).select("station_id", month, *measures))
@@ -42,69 +45,44 @@ def _clip_within_rows(rows: DataFrame, measures: Sequence[str], deviations: floa
     lists = rows.groupBy(_MONTH).agg(*[F.collect_list(name).alias(name) for name in measures])
     series = lists.unpivot(_MONTH, list(measures), "measure", "values").filter(F.size("values") > 0)
 
-    def progress(kept: Column, before: Column, passes: Column) -> Column:
-        return F.struct(kept.alias("kept"), before.alias("before"), passes.alias("passes"))
+    def clip(values: np.ndarray) -> tuple[int, int, int, float]:
+        kept, passes = values, 0
+        while (stray := abs(kept - kept.mean()) > deviations * kept.std() + _SLACK).any():
+            kept, passes = kept[~stray], passes + 1
+        return len(kept), len(values) - len(kept), passes, kept.mean()
 
-    def next_pass(state: Column, _: Column) -> Column:
-        size = F.size(state["kept"])
-        onward = progress(_without_outliers(state["kept"], deviations), size, state["passes"] + 1)
-        return F.when(size == state["before"], state).otherwise(onward)
+    @F.pandas_udf("kept bigint, removed bigint, rounds int, clipped_mean double")
+    def clip_each(batch: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, batch))
 
-    # Every pass but the last removes a value, so one turn per value is always enough.
-    start = progress(F.col("values"), F.lit(0), F.lit(0))
-    kept = F.size("end.kept").cast("bigint")
-    return series.withColumn("end", F.aggregate("values", start, next_pass)).select(
-        *_SERIES,
-        kept.alias("kept"),
-        (F.size("values") - kept).alias("removed"),
-        (F.col("end.passes") - 1).alias("rounds"),
-        (F.aggregate("end.kept", F.lit(0.0), lambda a, b: a + b) / kept).alias("clipped_mean"),
-    )
-
-
-def _without_outliers(values: Column, deviations: float) -> Column:
-    # Each total is handed on through a finishing function, so that it is computed only once.
-    size, zero = F.size(values), F.lit(0.0)
-
-    def given_total(total: Column) -> Column:
-        def offset(value: Column) -> Column:
-            return F.abs(value - total / size)
-
-        def given_squares(squares: Column) -> Column:
-            reach = deviations * F.sqrt(squares / size) + _SLACK
-            return F.filter(values, lambda value: offset(value) <= reach)
-
-        return F.aggregate(values, zero, lambda a, b: a + offset(b) * offset(b), given_squares)
-
-    return F.aggregate(values, zero, lambda a, b: a + b, given_total)
+    return series.withColumn("clipped", clip_each("values")).select(*_SERIES, "clipped.*")
 
 
 def _clip_in_passes(rows: DataFrame, measures: Sequence[str], deviations: float) -> DataFrame:
     """What is kept is always a range of values, so a pass only has to narrow each range."""
     value = F.col("value")
     values = stage(rows.unpivot(_MONTH, list(measures), "measure", "value").dropna(subset="value"))
-    mean, reach = F.avg(value), deviations * F.stddev_pop(value) + _SLACK
-    reach = F.nanvl(reach, F.lit(None).cast("double"))
+    mean, lowest, highest = F.avg(value), F.min(value), F.max(value)
+    reach = nan_to_null(deviations * F.stddev_pop(value) + _SLACK)
 
-    def summary(rounds: Column, removed: Column) -> list[Column]:
+    def summary(passes: Column, removed: Column) -> list[Column]:
         return [
             F.count("*").alias("kept"),
             removed.alias("removed"),
-            rounds.alias("rounds"),
+            passes.alias("rounds"),
             mean.alias("clipped_mean"),
-            F.greatest(F.min(value), mean - reach).alias("low"),
-            F.least(F.max(value), mean + reach).alias("high"),
-            ((F.min(value) < mean - reach) | (F.max(value) > mean + reach)).alias("unsettled"),
+            F.greatest(lowest, mean - reach).alias("low"),
+            F.least(highest, mean + reach).alias("high"),
+            ((lowest < mean - reach) | (highest > mean + reach)).eqNullSafe(True).alias("strays"),
         ]
 
-    settled = ~F.col("unsettled").eqNullSafe(True)
     state = checkpoint(values.groupBy(_SERIES).agg(*summary(F.lit(0), F.lit(0).cast("bigint"))))
-    while not (unsettled := state.filter(~settled)).isEmpty():
+    while not (unsettled := state.filter("strays")).isEmpty():
         narrowed = (
             lookup_join(values, unsettled, _SERIES, spread_by="value", how="inner")
             .filter(value.between(F.col("low"), F.col("high")))
             .groupBy(_SERIES)
             .agg(*summary(F.max("rounds") + 1, F.max("removed") + F.max("kept") - F.count("*")))
         )
-        state = checkpoint(state.filter(settled).unionByName(narrowed))
-    return state.drop("low", "high", "unsettled")
+        state = checkpoint(state.filter(~F.col("strays")).unionByName(narrowed))
+    return state.drop("low", "high", "strays")

@@ -74,7 +74,7 @@ def rolling_means(readings: DataFrame, lengths: tuple[int, ...] = (7, 30)) -> Da
 
 
 def hottest_days_per_year(readings: DataFrame, count: int = 5) -> DataFrame:
-    """Each station's ``count`` hottest days of every year; of equal days the earlier ranks first."""
+    """Each station's ``count`` hottest days of every year; ties go to the earlier day."""
     hottest_first = Window.partitionBy("station_id", "year").orderBy(
         F.desc("max_temperature_c"), "day"
     )

@@ -7,15 +7,13 @@ a second scan applies the final weights. The result is that of the literal metho
 """
 
 import logging
-from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyledger.functions.values import array_literal, clamp, is_finite
+from skyledger.functions.values import array_literal, is_finite
 from skyledger.operators.readings import READING_KEY, count_gaps, valid_readings
-from skyledger.operators.regression import moments
 from skyledger.schema import MEASURES
 from skyledger.storage import stage
 
@@ -39,57 +37,50 @@ def fill_by_chained_regression(
     """
     usable = [F.when(is_finite(F.col(name)), F.col(name)).alias(name) for name in MEASURES]
     rows = stage(valid_readings(readings).select(*READING_KEY, *usable))
-    pattern = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(MEASURES))
-    rows = rows.withColumn("pattern", pattern)
+    extents = rows.agg(*map(_extent, MEASURES)).first()
 
-    ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in MEASURES]
-    summaries = rows.groupBy("pattern").agg(*moments(MEASURES), *ranges).collect()
-    weights = _fill_weights(summaries, tolerance, max_sweeps)
+    # In standard units a fill of zero is the mean, and all measures weigh alike.
+    terms = [*(_standard_units(name, extents[name]) for name in MEASURES), F.lit(1.0)]
+    pattern = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(MEASURES))
+    rows = rows.withColumns({"pattern": pattern, "gaps": count_gaps(), "terms": F.array(*terms)})
+    maps = _settle(_sums_of_products(rows), tolerance, max_sweeps)
 
     fills = {}
     for index, name in enumerate(MEASURES):
-        if ends := [end for summary in summaries for end in summary[name] if end is not None]:
-            prediction = clamp(_prediction(weights[:, index]), min(ends), max(ends))
-            fills[name] = F.coalesce(name, prediction)
-    filled = rows.withColumn("gaps", count_gaps()).withColumns(fills)
-    return filled.select(
+        mean, spread, lowest, highest = extents[name]
+        if mean is not None:
+            prediction = mean + spread * _weighted_terms(maps[:, index])
+            bounded = F.greatest(F.lit(lowest), F.least(prediction, F.lit(highest)))
+            fills[name] = F.coalesce(name, bounded)
+    return rows.withColumns(fills).select(
         *READING_KEY, *MEASURES, (F.col("gaps") - count_gaps()).alias("filled_values")
     )
 
 
-def _prediction(weights: np.ndarray) -> Column:
-    """A row's terms times the weights of its pattern."""
+def _extent(name: str) -> Column:
+    return F.struct(F.avg(name), F.stddev_pop(name), F.min(name), F.max(name)).alias(name)
+
+
+def _standard_units(name: str, extent: Row) -> Column:
+    mean, spread, lowest, highest = extent
+    zero = F.lit(0.0)
+    return zero if lowest == highest else F.coalesce((F.col(name) - mean) / spread, zero)
+
+
+def _sums_of_products(rows: DataFrame) -> np.ndarray:
+    first, second = np.triu_indices(_TERMS)
+    sums = [F.expr(f"sum(terms[{i}] * terms[{j}])") for i, j in zip(first, second)]
+    products = np.zeros((_PATTERNS, _TERMS, _TERMS))
+    for pattern, *values in rows.groupBy("pattern").agg(*sums).collect():
+        products[pattern, first, second] = products[pattern, second, first] = values
+    return products
+
+
+def _weighted_terms(weights: np.ndarray) -> Column:
+    """The sum of a row's terms under the weights of its pattern."""
     own = array_literal(weights.tolist(), "array<double>")[F.col("pattern")]
-    terms = [*(F.coalesce(name, F.lit(0.0)) for name in MEASURES), F.lit(1.0)]
-    return sum(term * own[index] for index, term in enumerate(terms))
-
-
-def _fill_weights(summaries: Sequence[Row], tolerance: float, max_sweeps: int) -> np.ndarray:
-    """For each pattern and measure, the weights of the terms in its settled fill."""
-    counts = np.zeros(_PATTERNS)
-    means = np.zeros((_PATTERNS, len(MEASURES)))
-    covariances = np.zeros((_PATTERNS, len(MEASURES), len(MEASURES)))
-    for summary in summaries:
-        counts[summary.pattern] = summary.n
-        means[summary.pattern] = np.nan_to_num(np.array(summary.mean, dtype=float))
-        covariances[summary.pattern] = np.nan_to_num(np.array(summary.covariance, dtype=float))
-
-    # Work in standard units, where a fill of zero is the mean and all measures weigh alike.
-    shares = counts[:, None] * ~_LACKS
-    shares /= np.maximum(shares.sum(axis=0), 1)
-    centre = (shares * means).sum(axis=0)
-    variances = np.diagonal(covariances, axis1=1, axis2=2) + (means - centre) ** 2
-    spread = np.sqrt((shares * variances).sum(axis=0))
-    spread[spread <= 1e-9 * np.abs(centre)] = 1.0
-
-    standard = np.column_stack([(means - centre) / spread * ~_LACKS, np.ones(_PATTERNS)])
-    products = standard[:, :, None] * standard[:, None, :]
-    products[:, :-1, :-1] += covariances / np.outer(spread, spread)
-    maps = _settle(products * counts[:, None, None], tolerance, max_sweeps)[:, :-1]
-
-    slopes = maps[:, :, :-1] * spread[:, None] / spread
-    constants = centre + maps[:, :, -1] * spread - slopes @ centre
-    return np.concatenate([slopes, constants[:, :, None]], axis=2)
+    products = F.zip_with("terms", own, lambda term, weight: term * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _settle(products: np.ndarray, tolerance: float, max_sweeps: int) -> np.ndarray:

@@ -1,10 +1,13 @@
 """Filling gaps with medians: seasonal ones, approximate ones, and what the filling distorts."""
 
+from itertools import compress
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import month_label, month_of
 from skyledger.operators.cleaning import fill_from, fill_missing
+from skyledger.operators.lookup import lookup_join
 from skyledger.operators.readings import (
     READING_KEY,
     count_gaps,
@@ -29,12 +32,17 @@ def fill_by_station_and_season(readings: DataFrame) -> DataFrame:
     rows = stage(
         valid_readings(readings).select(*READING_KEY, F.month("instant").alias("season"), *MEASURES)
     )
-    seasonal = checkpoint(typical_values(rows, MEASURES, season))
-    by_station = typical_values(rows, MEASURES, ["station_id"])
-    fills = fill_missing(
-        fill_from(seasonal, by_station, ["station_id"], spread_by="season"),
-        exact_fill_values(rows, MEASURES),
-    )
+    fills = checkpoint(typical_values(rows, MEASURES, season))
+
+    # Each wider median is computed only where the narrower one is lacking.
+    needy = fills.filter(count_gaps() > 0).select("station_id").distinct()
+    their_rows = lookup_join(rows, needy, ["station_id"], spread_by="instant", how="inner")
+    by_station = typical_values(their_rows, MEASURES, ["station_id"])
+    fills = checkpoint(fill_from(fills, by_station, ["station_id"], spread_by="season"))
+    open_fills = fills.agg(*[F.count_if(F.isnull(name)) for name in MEASURES]).first()
+    if lacking := list(compress(MEASURES, open_fills)):
+        fills = fill_missing(fills, exact_fill_values(rows, lacking))
+
     filled = fill_from(rows.withColumn("gaps", count_gaps()), fills, season, spread_by="instant")
     return filled.select(
         *READING_KEY, *MEASURES, (F.col("gaps") - count_gaps()).alias("filled_values")
@@ -42,7 +50,7 @@ def fill_by_station_and_season(readings: DataFrame) -> DataFrame:
 
 
 def fill_with_approximate_medians(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Every row, with its gaps filled from one pass of sketches and listed in ``filled_measures``."""
+    """Every row, with its gaps filled by sketched medians and listed in ``filled_measures``."""
     gaps = F.array(*[F.when(present(readings, name).isNull(), name) for name in MEASURES])
     marked = readings.withColumn("filled_measures", F.array_compact(gaps))
     return fill_missing(marked, approximate_medians(readings, MEASURES, accuracy))

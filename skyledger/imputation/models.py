@@ -49,10 +49,9 @@ def predict_precip_type(readings: DataFrame, train_before: date) -> DataFrame:
         model = classifier.fit(feature_vectors(examples, list(map(F.col, features))))
         odds = weighted_sum(list(features.values()), model.coefficients.toArray(), model.intercept)
         probability = 1 / (1 + F.exp(-odds))
-    predicted = F.when(probability > 0.5, "snow").when(probability <= 0.5, "rain")
-    return rows.select(
-        *READING_KEY, "observed", probability.alias("snow_probability"), predicted.alias("predicted")
-    )
+    scored = rows.select(*READING_KEY, "observed", probability.alias("snow_probability"))
+    likely = F.col("snow_probability") > 0.5
+    return scored.withColumn("predicted", F.when(likely, "snow").when(~likely, "rain"))
 
 
 def predict_apparent_temperature(readings: DataFrame, train_before: date) -> DataFrame:

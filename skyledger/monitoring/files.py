@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.lookup import lookup_join
 from skyledger.sources.csv_records import count_records, infer_column_types
-from skyledger.sources.deliveries import archive_blocks, plain_texts
+from skyledger.sources.deliveries import archive_blocks, plain_blocks
 from skyledger.storage import checkpoint
 
 
@@ -15,13 +15,11 @@ def audit_deliveries(archives: DataFrame, csv_files: DataFrame) -> DataFrame:
     ``duplicate_of`` names the first delivery with the same archive. Archives are compared by
     their SHA-256 digests, so their bytes are never shuffled.
     """
+    records = F.sum(count_records(F.col("text")))
     contents = (
         archive_blocks(archives)
         .groupBy("delivery_id")
-        .agg(
-            F.max("csv_members").alias("csv_members"),
-            F.sum(count_records(F.col("text"))).alias("records"),
-        )
+        .agg(F.max("csv_members").alias("csv_members"), records.alias("records"))
     )
     digests = checkpoint(archives.select("delivery_id", F.sha2("content", 256).alias("digest")))
     repeated = (
@@ -30,9 +28,7 @@ def audit_deliveries(archives: DataFrame, csv_files: DataFrame) -> DataFrame:
         .filter(F.col("copies") > 1)
     )
     copies = lookup_join(digests, repeated, ["digest"], spread_by="delivery_id", how="inner")
-    plain = plain_texts(csv_files).select(
-        "delivery_id", count_records(F.col("text")).alias("csv_records")
-    )
+    plain = plain_blocks(csv_files).groupBy("delivery_id").agg(records.alias("csv_records"))
 
     readable = F.col("csv_members").isNotNull()
     state = F.when(readable, "ok").when(F.col("records").isNull(), "absent").otherwise("unreadable")
@@ -53,7 +49,7 @@ def audit_deliveries(archives: DataFrame, csv_files: DataFrame) -> DataFrame:
 def schema_drift(csv_files: DataFrame) -> DataFrame:
     """For each header and type, the files in which that type is inferred for the column."""
     return (
-        infer_column_types(plain_texts(csv_files))
+        infer_column_types(plain_blocks(csv_files))
         .groupBy("header", "inferred_type")
         .agg(
             F.count("*").alias("files"),

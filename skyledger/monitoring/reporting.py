@@ -15,7 +15,7 @@ from skyledger.storage import stage
 USUAL_INTERVAL_MINUTES = 60
 
 
-def judge_uploads(readings: DataFrame) -> DataFrame:
+def screen_uploads(readings: DataFrame) -> DataFrame:
     """Accept or reject what a station sent on one day: a single malformed time rejects it all.
 
     Missing times are allowed. An accepted upload shows the span of its instants.

@@ -96,7 +96,8 @@ def neighbour_disagreements(
     over its own place.
     """
     circles = find_neighbourhoods(stations, radius_km).circles()
-    pooled = lookup_join(temperature_readings(readings), circles, ["station_id"], "instant", "inner")
+    measured = temperature_readings(readings)
+    pooled = lookup_join(measured, circles, ["station_id"], spread_by="instant", how="inner")
 
     temperature, rank, others = F.col("temperature_c"), F.col("rank"), F.col("neighbours")
     ranking = Window.partitionBy("circle", "instant").orderBy(temperature)
@@ -136,7 +137,7 @@ def inconsistent_readings(
     if whitening is not None:
         centred = [F.col(name) - mean for name, mean in zip(measures, learned.mean)]
         score = sum(weighted_sum(centred, axis) ** 2 for axis in whitening)
-    return complete.select(*READING_KEY, "obs_id", score.alias("score")).filter(F.col("score") > limit)
+    return complete.filter(score > limit).select(*READING_KEY, "obs_id", score.alias("score"))
 
 
 def _whitening(covariance: np.ndarray) -> np.ndarray | None:

@@ -41,9 +41,9 @@ def long_pauses(series: DataFrame, longer_than_seconds: Column) -> DataFrame:
         .withColumn("on_edge", previous.isNull() | F.lead(instant).over(block_window()).isNull())
         .filter(F.col("on_edge") | is_long)
     )
-    across_days = _stitch_window("station_id").orderBy(instant)
     return (
-        within_days.withColumn("previous", F.coalesce(previous, F.lag(instant).over(across_days)))
+        _pool_edges(within_days)
+        .withColumn("previous", F.coalesce(previous, F.lag(instant).over(block_window())))
         .filter(is_long)
         .select("station_id", previous.alias("gap_start"), instant.alias("gap_end"))
     )
@@ -80,18 +80,20 @@ def constant_runs(series: DataFrame, measures: Sequence[str], min_readings: int)
         .filter(F.col("on_edge") | (F.col("readings") >= min_readings))
     )
 
-    across_days = _stitch_window("station_id", "measure").orderBy("start")
+    across_days = Window.partitionBy("station_id", "block", "measure").orderBy("start")
     goes_on = F.col("opens") & F.col("value").eqNullSafe(F.lag("value").over(across_days))
     return (
-        pieces.withColumn("run_start", F.max(F.when(~goes_on, F.col("start"))).over(across_days))
+        _pool_edges(pieces)
+        .withColumn("run_start", F.max(F.when(~goes_on, F.col("start"))).over(across_days))
         .filter(F.col("value").isNotNull())
-        .groupBy("station_id", "measure", "run_start")
+        .groupBy("station_id", "block", "measure", "run_start")
         .agg(
             F.max("end").alias("run_end"),
             F.max("value").alias("value"),
             F.sum("readings").alias("readings"),
         )
         .filter(F.col("readings") >= min_readings)
+        .drop("block")
     )
 
 
@@ -106,6 +108,6 @@ def trailing_days(length: int) -> WindowSpec:
     return Window.partitionBy("station_id").orderBy(F.unix_date("day")).rangeBetween(1 - length, 0)
 
 
-def _stitch_window(*keys: str) -> WindowSpec:
-    """Bring together the rows ``on_edge`` of their days, two a day at most; others stay apart."""
-    return Window.partitionBy(*keys, F.when(~F.col("on_edge"), F.col("block")))
+def _pool_edges(rows: DataFrame) -> DataFrame:
+    """Move the rows ``on_edge`` of their days, two a day at most, into one common block."""
+    return rows.withColumn("block", F.when(~F.col("on_edge"), F.col("block")))

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.values import clamp
+from skyledger.functions.values import array_literal, clamp
 from skyledger.operators.lookup import lookup_join
 from skyledger.operators.readings import null_missing, present
 from skyledger.storage import checkpoint
 
 MAX_VALUES_PER_TASK = 500_000
-_SLICES = 64
+_SLICE_BITS = 7
 
 FillValues = dict[str, float | str | None]
 
@@ -86,7 +86,7 @@ def exact_fill_values(rows: DataFrame, columns: Sequence[str]) -> FillValues:
 def approximate_medians(
     rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000
 ) -> FillValues:
-    """A value of each column within ``1 / accuracy`` of the middle rank, from fixed-size sketches."""
+    """A value of each column within ``1 / accuracy`` of the middle rank, from small sketches."""
     medians = [F.percentile_approx(present(rows, name), 0.5, accuracy) for name in columns]
     return dict(zip(columns, rows.agg(*medians).first()))
 
@@ -143,20 +143,25 @@ def _fold_tails(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     Values on either side are moved onto the nearest end of those slices. That changes no
     value's side of the middle, so the median stays exactly what it was.
     """
-    fractions = [index / _SLICES for index in range(1, _SLICES)]
+    slice_count = 2**_SLICE_BITS
+    fractions = array_literal([index / slice_count for index in range(slice_count)], "double")
     cuts = (
         counts.groupBy(*keys)
         .agg(
             F.count("number").alias("width"),
-            F.percentile_approx("number", fractions, 10 * _SLICES).alias("cuts"),
+            F.percentile_approx("number", fractions, 4 * slice_count).alias("cuts"),
         )
         .filter(F.col("width") > MAX_VALUES_PER_TASK)
     )
-    numbers = counts.filter(F.col("number").isNotNull())
-    slices = (
-        lookup_join(numbers, cuts, keys, spread_by="number", how="inner")
-        .groupBy(*keys, F.size(F.filter("cuts", lambda cut: cut < F.col("number"))).alias("slice"))
-        .agg(F.sum("n").alias("n"), F.min("number").alias("low"), F.max("number").alias("high"))
+    numbers = counts.filter(F.col("number").isNotNull()).withColumn("slice", F.lit(0))
+    numbers = lookup_join(numbers, cuts, keys, spread_by="number", how="inner")
+    # A binary search for the last cut below each number.
+    for bit in reversed(range(_SLICE_BITS)):
+        higher = F.col("slice") + 2**bit
+        is_above = F.col("number") > F.col("cuts")[higher]
+        numbers = numbers.withColumn("slice", F.when(is_above, higher).otherwise(F.col("slice")))
+    slices = numbers.groupBy(*keys, "slice").agg(
+        F.sum("n").alias("n"), F.min("number").alias("low"), F.max("number").alias("high")
     )
     group = Window.partitionBy(*keys)
     middle = (

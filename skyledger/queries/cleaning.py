@@ -59,7 +59,7 @@ def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's position in true time order; rows without an instant come last."""
     # A row's place in its file tells exact copies apart, and is the same when a task is retried.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
-    rows = with_instant(read_readings(spark, data_dir).select("*", place))
+    timed = with_instant(read_readings(spark, data_dir).select("*", place))
+    rows = timed.select("obs_id", "station_id", "instant", "place")
     order = [F.asc_nulls_last("instant"), "obs_id", "place"]
-    numbered = number_rows(rows.select("obs_id", "station_id", "instant", "place"), order, "position")
-    return numbered.drop("place")
+    return number_rows(rows, order, "position").drop("place")

@@ -36,7 +36,8 @@ def range_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each reading's temperature and humidity are out of range."""
     rows = read_readings(spark, data_dir)
     rules = TEMPERATURE_IN_RANGE, HUMIDITY_IN_RANGE
-    return rows.select("obs_id", *[rule.is_broken(rows).alias(f"bad_{rule.name}") for rule in rules])
+    flags = [rule.is_broken(rows).alias(f"bad_{rule.name}") for rule in rules]
+    return rows.select("obs_id", *flags)
 
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

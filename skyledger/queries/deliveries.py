@@ -9,7 +9,7 @@ from skyledger.sources.csv_records import named_fields, only_records
 from skyledger.sources.datasets import read_stored_archives, read_stored_csv_files
 from skyledger.sources.deliveries import (
     land_files,
-    plain_texts,
+    plain_blocks,
     read_files,
     read_plain_records,
     unpack_archives,
@@ -33,7 +33,7 @@ def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather fields of the CSV files, still as text, under their column names."""
-    texts = plain_texts(read_stored_csv_files(spark, data_dir))
+    texts = plain_blocks(read_stored_csv_files(spark, data_dir))
     return canonical_names(only_records(named_fields(texts, list(SOURCE_HEADERS))))
 
 

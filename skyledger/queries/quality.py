@@ -47,7 +47,7 @@ def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamp_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily upload, rejected if one of its times is malformed."""
-    return reporting.judge_uploads(read_readings(spark, data_dir))
+    return reporting.screen_uploads(read_readings(spark, data_dir))
 
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,7 @@ def _fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def _typed(field: StructField) -> Column:

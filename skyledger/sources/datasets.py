@@ -22,13 +22,17 @@ def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stored_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered ZIP archives: ``delivery_id``, ``received_at`` and the bytes as ``content``."""
-    stored = spark.read.parquet(f"{data_dir}/weather_archives.parquet")
-    return stored.select("delivery_id", "received_at", F.col("zip_bytes").alias("content"))
+    """Delivered ZIP archives: ``delivery_id``, ``received_at``, ``length`` and ``content``."""
+    return _as_files(spark.read.parquet(f"{data_dir}/weather_archives.parquet"), "zip_bytes")
 
 
 def read_stored_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered plain CSV files, in the layout of ``read_stored_archives``."""
-    stored = spark.read.parquet(f"{data_dir}/weather_csv_files.parquet")
-    content = F.col("csv_text").cast("binary").alias("content")
-    return stored.select("delivery_id", "received_at", content)
+    return _as_files(spark.read.parquet(f"{data_dir}/weather_csv_files.parquet"), "csv_text")
+
+
+def _as_files(stored: DataFrame, payload: str) -> DataFrame:
+    content = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
+    return stored.select(
+        "delivery_id", "received_at", F.length(content).alias("length"), content.alias("content")
+    )

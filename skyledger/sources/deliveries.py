@@ -19,10 +19,11 @@ from skyledger.sources import file_tasks
 from skyledger.sources.csv_records import only_records, parse_records
 from skyledger.storage import make_folder
 
-# A file above this size is not loaded whole. One task streams it from the store and cuts it
-# into blocks of about BLOCK_CHARACTERS, and the whole cluster parses those.
+# A large file is only cut into blocks by the task that reads it, and the whole cluster parses
+# those. Large means over LARGE_FILE_BYTES, or over one core's share of all that is to be read.
 LARGE_FILE_BYTES = 32 * 1024 * 1024
-BLOCK_CHARACTERS = 4 * 1024 * 1024
+NEVER_LARGE_BYTES = 512 * 1024
+BLOCK_CHARACTERS = 1024 * 1024
 
 _BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _RECEIPT_COLUMNS = ("path", "csv_members", "error")
@@ -71,25 +72,30 @@ def unpack_archives(files: DataFrame, schema: StructType = RECORD) -> Unpacked:
     An archive that cannot be extracted in full gives no record at all, only a receipt that
     says what is wrong with it.
     """
-    small, large = _split_by_size(files)
-    blocks = archive_blocks(small).unionByName(_spread(archive_blocks(large)))
-    return Unpacked(parse_records(blocks.drop("block_no"), schema))
+    return Unpacked(parse_records(archive_blocks(files), schema))
 
 
 def read_plain_records(files: DataFrame, schema: StructType = RECORD) -> DataFrame:
     """``delivery_id`` and the typed fields of every record in plain CSV files."""
-    small, large = _split_by_size(files)
-    blocks = _spread(_blocks(large, file_tasks.cut)).select("delivery_id", "text")
-    return only_records(parse_records(plain_texts(small).unionByName(blocks), schema))
+    return only_records(parse_records(plain_blocks(files), schema))
 
 
 def archive_blocks(files: DataFrame) -> DataFrame:
-    """The receipt of each archive and the ``text`` of its CSV members, in blocks."""
-    return _blocks(files, file_tasks.unzip)
+    """The receipt of each archive and the ``text`` of its CSV members, in headered blocks."""
+    small, large = _split_by_size(files)
+    blocks = _blocks(small, file_tasks.unzip)
+    if large is not None:
+        blocks = blocks.unionByName(_spread(_blocks(large, file_tasks.unzip)))
+    return blocks.drop("block_no")
 
 
-def plain_texts(files: DataFrame) -> DataFrame:
-    return files.select("delivery_id", F.col("content").cast("string").alias("text"))
+def plain_blocks(files: DataFrame) -> DataFrame:
+    """``delivery_id`` and ``text`` of plain CSV files, the large ones in headered blocks."""
+    small, large = _split_by_size(files)
+    blocks = small.select("delivery_id", F.col("content").cast("string").alias("text"))
+    if large is not None:
+        blocks = blocks.unionByName(_spread(_blocks(large, file_tasks.cut)).select(blocks.columns))
+    return blocks
 
 
 def land_files(stored: DataFrame, folder: str, extension: str) -> None:
@@ -112,10 +118,17 @@ def _load_files(reader, folder: str, extension: str) -> DataFrame:
     return files.select(delivery_id, "path", "length", "content")
 
 
-def _split_by_size(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    # The source tests the length before it opens a file, so nothing is read twice.
-    is_large = F.col("length") > LARGE_FILE_BYTES
-    return files.filter(~is_large), files.filter(is_large).drop("content")
+def _split_by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary files, and the large ones if there may be any."""
+    limit = LARGE_FILE_BYTES
+    if not files.isStreaming:
+        total, largest = files.agg(F.sum("length"), F.max("length")).first()
+        limit = min(limit, max(NEVER_LARGE_BYTES, (total or 0) // _cores(files)))
+        if (largest or 0) <= limit:
+            return files, None
+    small, large = files.filter(F.col("length") <= limit), files.filter(F.col("length") > limit)
+    # A large file in a folder is streamed from its path, so it may exceed an executor's memory.
+    return small, large.drop("content") if "path" in files.columns else large
 
 
 def _blocks(files: DataFrame, task: Callable) -> DataFrame:
@@ -126,4 +139,8 @@ def _blocks(files: DataFrame, task: Callable) -> DataFrame:
 
 
 def _spread(blocks: DataFrame) -> DataFrame:
-    return blocks.repartition("delivery_id", "member_name", "block_no")
+    return blocks.repartition(2 * _cores(blocks), "delivery_id", "member_name", "block_no")
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -36,7 +36,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Enough rows to judge models and estimates."""
+    """Enough rows to measure models and estimates."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

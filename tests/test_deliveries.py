@@ -68,9 +68,8 @@ def test_the_audit_accounts_for_every_delivery(spark, odd_dir):
 def test_fields_are_found_by_header(spark, tmp_path):
     long_remark = 'a "b",\n' * 40_000
     quoted = long_remark.replace('"', '""')
-    (tmp_path / "1.csv").write_bytes(
-        f'remarks,obs_id,obs_id\n\n5" of snow,1,9,surplus\n"{quoted}",2\r\n\r\nshort\n"NA",3'.encode()
-    )
+    text = f'remarks,obs_id,obs_id\n\n5" of snow,1,9,surplus\n"{quoted}",2\r\n\r\nshort\n"NA",3'
+    (tmp_path / "1.csv").write_bytes(text.encode())
     records = read_plain_records(read_files(spark, str(tmp_path), "csv"))
     assert_same_rows(
         records.select("obs_id", "remarks", "humidity"),
@@ -114,7 +113,7 @@ def test_an_export_replaces_the_last_one_and_reads_back_without_loss(spark, tmp_
             rng.choice(MISSING_TOKENS) if index % 9 == 0 else " as written ",
             temperature_c=rng.choice(numbers),
             humidity=float("nan"),
-            remarks="".join(rng.choices(AWKWARD, k=rng.choice([1, 2, 3, 6, 9 if index else 50_000]))),
+            remarks="".join(rng.choices(AWKWARD, k=rng.randint(1, 9) if index else 50_000)),
             received_at=datetime(2023, 3, 12, 2, 30, 0, rng.choice([0, 1, 999_999])),
         )
         for index in range(3000)

@@ -72,7 +72,8 @@ def test_the_sample_covers_every_stratum_fairly_and_repeatably(spark, data_dir):
     stratum = ["station_id", "wind_strength"]
     rows = shared_table("current_readings", data_dir).dropna(subset="wind_speed_kmh")
     edges = [-np.inf, *WIND_CLASSES.values()]
-    rows["wind_strength"] = pd.cut(rows.wind_speed_kmh, edges, labels=list(WIND_CLASSES)).astype(str)
+    strength = pd.cut(rows.wind_speed_kmh, edges, labels=list(WIND_CLASSES))
+    rows["wind_strength"] = strength.astype(str)
     rows["n"] = rows.groupby(stratum).obs_id.transform("size")
     rows["place"] = (rows.groupby(stratum).instant.rank() - 0.5) / rows.n
 

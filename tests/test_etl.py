@@ -93,7 +93,8 @@ def test_a_failed_strict_check_leaves_exports_but_no_table(source, target):
     with pytest.raises(ValidationError, match="humidity"):
         etl.run_append(str(source), target)
     assert not target.table(etl.DAILY).exists() and not target.table(etl.MONTHLY).exists()
-    assert all(files_in(target.export_folder(name)) for name in (etl.CLEANED, etl.DAILY, etl.MONTHLY))
+    for name in (etl.CLEANED, etl.DAILY, etl.MONTHLY):
+        assert files_in(target.export_folder(name))
     assert [row.delivery_id for row in target.table(etl.UNREADABLE).read().collect()] == [3]
 
 

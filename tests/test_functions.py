@@ -117,9 +117,9 @@ def test_only_plain_numbers_are_parsed(apply):
 
 
 def test_distance_crosses_the_date_line(apply):
-    def from_east_of_line(longitude):
-        equator = F.lit(0.0)
-        return geo.distance_km(geo.position(equator, F.lit(179.5)), geo.position(equator, longitude))
+    def along_equator(longitude):
+        start = geo.position(F.lit(0.0), F.lit(179.5))
+        return geo.distance_km(start, geo.position(F.lit(0.0), longitude))
 
     degree = math.pi * geo.EARTH_RADIUS_KM / 180
-    assert apply(from_east_of_line, [179.5, -179.5, -0.5]) == pytest.approx([0, degree, 180 * degree])
+    assert apply(along_equator, [179.5, -179.5, -0.5]) == pytest.approx([0, degree, 180 * degree])

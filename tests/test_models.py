@@ -58,7 +58,8 @@ def test_the_snow_model_beats_the_freezing_point_without_seeing_later_labels(rea
 def test_the_felt_temperature_model_is_no_worse_than_a_straight_fit(readings, valid):
     inputs = ["temperature_c", "humidity", "wind_speed_kmh"]
     hidden = changed_from(readings, CUTOFF, "apparent_temperature_c", 500.0)
-    rows = to_pandas(models.predict_apparent_temperature(hidden, CUTOFF)).merge(valid, on=READING_KEY)
+    result = models.predict_apparent_temperature(hidden, CUTOFF)
+    rows = to_pandas(result).merge(valid, on=READING_KEY)
     assert len(rows) == len(valid.dropna(subset=inputs)) and np.isfinite(rows.predicted_c).all()
 
     rows = rows.dropna(subset="apparent_temperature_c").assign(one=1.0)

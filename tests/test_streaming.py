@@ -106,7 +106,8 @@ def test_the_command_line_sets_late_rows_aside(spark, tmp_path, monkeypatch):
     ]
     frame(spark, rows).write.parquet(str(tmp_path / "feed"))
     settings = spark.conf.getAll
-    assert cli.main(["stream", "daily", "--source", f"{tmp_path}/feed", "--target", f"{tmp_path}"]) == 0
+    folders = ["--source", f"{tmp_path}/feed", "--target", str(tmp_path)]
+    assert cli.main(["stream", "daily", *folders]) == 0
 
     daily, late = (FolderTable(spark, f"{tmp_path}/tables/{name}") for name in ("daily", "late"))
     assert [row.readings for row in daily.read().collect()] == [1]
