@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,11 +13,11 @@ from skyledger.operators.statistics import exact_fill_values
 from skyledger.operators.validation import ValidationError
 from skyledger.plans import etl
 from skyledger.queries.catalog import all_queries
-from skyledger.schema import CONDITIONS
+from skyledger.schema import CONDITIONS, RECORD
 from skyledger.session import build_session
 from skyledger.sources.csv_export import write_export
 from skyledger.sources.datasets import read_readings, read_stations
-from skyledger.sources.deliveries import stream_files
+from skyledger.sources.deliveries import delivered_schema, stream_files
 from skyledger.sources.tables import FolderTable
 from skyledger.streaming import ingest, rollups, watch
 from skyledger.streaming.running import catch_up, keep_running, read_feed
@@ -59,7 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     for job in (append, replace, export, stream):
         job.add_argument("--source", required=True, help="folder in which the input lands")
         job.add_argument("--target", required=True, help="folder for exports, tables and progress")
-    for job in (append, replace):
+    for job in (append, replace, export):
+        job.add_argument("--all-columns", action="store_true", help="also keep unknown columns")
         job.add_argument("--database", help="keep the tables in this database of the catalog")
     append.add_argument("--run-name", help="use the same name again to resume a stopped run")
     append.add_argument("--stop-after", choices=etl.APPEND_STAGES, default=etl.APPEND_STAGES[-1])
@@ -77,17 +78,25 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _append(options: argparse.Namespace) -> None:
-    target = etl.Target(build_session(), options.target, options.database)
-    etl.run_append(options.source, target, run_name=options.run_name, stop_after=options.stop_after)
+    etl.run_append(**_job(options), run_name=options.run_name, stop_after=options.stop_after)
 
 
 def _replace(options: argparse.Namespace) -> None:
-    target = etl.Target(build_session(), options.target, options.database)
-    print(etl.run_replace(options.source, target).status)
+    print(etl.run_replace(**_job(options)).status)
 
 
 def _export(options: argparse.Namespace) -> None:
-    etl.run_export(options.source, etl.Target(build_session(), options.target))
+    etl.run_export(**_job(options))
+
+
+def _job(options: argparse.Namespace) -> dict:
+    """The arguments that the three forms of the full job share."""
+    spark = build_session()
+    return {
+        "source": options.source,
+        "target": etl.Target(spark, options.target, options.database),
+        "schema": delivered_schema(spark, options.source) if options.all_columns else RECORD,
+    }
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -100,7 +109,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> DataStreamWriter:
-    def table(name: str, partition_by=None) -> FolderTable:
+    def table(name: str, partition_by: Column | None = None) -> FolderTable:
         return FolderTable(spark, f"{options.target}/tables/{name}", partition_by)
 
     if options.name == "archives":

@@ -3,6 +3,7 @@
 An *instant* is a ``timestamp_ntz`` that holds UTC. Nothing here reads the session's time zone.
 """
 
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -20,6 +21,8 @@ _LENGTHS_WITHOUT_ZONE = (len("yyyy-MM-dd HH:mm:ss"), len("yyyy-MM-dd HH:mm:ss.SS
 _USUAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS Z"
 _USUAL_LENGTH = len("2023-07-09 14:00:00.000 +0200")
 
+_ZONE_LETTERS = "VzOXxZ"
+
 EPOCH = date(1970, 1, 1)
 
 
@@ -50,6 +53,13 @@ def parse_instant(text: Column) -> Column:
     return drop_zone(parse_utc(text))
 
 
+def parse_instant_as(text: Column, pattern: str) -> Column:
+    """Like ``parse_instant``, for text in one other Spark datetime ``pattern``."""
+    if not set(re.sub("'[^']*'", "", pattern)) & set(_ZONE_LETTERS):
+        text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
+    return drop_zone(F.try_to_timestamp(text, F.lit(pattern)))
+
+
 def is_malformed(text: Column, instant: Column) -> Column:
     """True where a time was written but gave no instant. A missing time is not malformed."""
     return instant.isNull() & token_to_null(text).isNotNull()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from skyledger.functions.time import day_of, parse_instant
+from skyledger.functions.time import day_of, drop_zone, parse_instant
 from skyledger.functions.values import column_named, nan_to_null, token_to_null, valid_value
 from skyledger.schema import CONDITIONS, MEASURES, SOURCE_HEADERS
 
@@ -36,10 +36,19 @@ def count_gaps() -> Column:
 
 
 def with_instant(rows: DataFrame, name: str = "instant") -> DataFrame:
-    """Add the instant that ``formatted_date`` states, null where it states none."""
+    """Add the instant that ``formatted_date`` states, null where it states none.
+
+    A column of timestamps is taken as it is, so times in other formats can be parsed first.
+    """
+    written = F.col("formatted_date")
+    match rows.schema["formatted_date"].dataType.typeName():
+        case "timestamp_ntz":
+            return rows.withColumn(name, written)
+        case "timestamp":
+            return rows.withColumn(name, drop_zone(written))
     # Catalyst would copy a plain expression into every later filter and so parse each time
     # several times over. It leaves the output of a generator alone.
-    return rows.withColumn(name, F.explode(F.array(parse_instant(F.col("formatted_date")))))
+    return rows.withColumn(name, F.explode(F.array(parse_instant(written))))
 
 
 def timed_readings(readings: DataFrame) -> DataFrame:

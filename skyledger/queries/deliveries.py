@@ -8,13 +8,15 @@ from skyledger.schema import SOURCE_HEADERS
 from skyledger.sources.csv_records import named_fields, only_records
 from skyledger.sources.datasets import read_stored_archives, read_stored_csv_files
 from skyledger.sources.deliveries import (
+    Unpacked,
     land_files,
     plain_blocks,
     read_files,
     read_plain_records,
     unpack_archives,
 )
-from skyledger.storage import scratch_folder
+from skyledger.sources.tables import FolderTable
+from skyledger.storage import scratch_folder, stage
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +27,12 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of every CSV member in a folder of archives; broken ones give none."""
+    """The typed records of every CSV member in a folder of archives; broken ones are listed."""
     folder = scratch_folder(spark, "landing")
     land_files(read_stored_archives(spark, data_dir), folder, "zip")
-    return unpack_archives(read_files(spark, folder, "zip")).records
+    unpacked = Unpacked(stage(unpack_archives(read_files(spark, folder, "zip")).rows))
+    FolderTable(spark, scratch_folder(spark, "unreadable")).replace(unpacked.unreadable)
+    return unpacked.records
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:

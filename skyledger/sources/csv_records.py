@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from skyledger.functions.values import (
     DECIMAL_NUMBER,
@@ -29,9 +29,16 @@ _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
 # From narrowest to widest; a column has the widest type that one of its fields needs.
-INFERRED_TYPES = ("empty", "bigint", "double", "string")
+INFERRED_TYPES = {
+    "empty": StringType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "string": StringType(),
+}
 _FITS_BIGINT = r"^[+-]?\d{1,18}\z"
 
+MAX_COLUMNS = 1000
+
 
 def parse_records(texts: DataFrame, schema: StructType = RECORD) -> DataFrame:
     """Replace each row's CSV ``text`` by one row per record, with the columns of ``schema``.
@@ -83,23 +90,44 @@ def infer_column_types(texts: DataFrame) -> DataFrame:
     records = _explode_records(_split_header(texts).withColumn("_columns", columns))
     cells = records.select("*", F.inline_outer("_columns")).filter(F.col("header").isNotNull())
     value = F.col("value")
+    kinds = list(INFERRED_TYPES)
     width = (
-        F.when(value.isNull(), INFERRED_TYPES.index("empty"))
-        .when(value.rlike(_FITS_BIGINT), INFERRED_TYPES.index("bigint"))
-        .when(value.rlike(DECIMAL_NUMBER), INFERRED_TYPES.index("double"))
-        .otherwise(INFERRED_TYPES.index("string"))
+        F.when(value.isNull(), kinds.index("empty"))
+        .when(value.rlike(_FITS_BIGINT), kinds.index("bigint"))
+        .when(value.rlike(DECIMAL_NUMBER), kinds.index("double"))
+        .otherwise(kinds.index("string"))
     )
     return (
         cells.withColumn("value", token_to_null(_unquote(F.get("_fields", "place"))))
         .groupBy(*file_key, "header")
         .agg(
-            F.lit(list(INFERRED_TYPES))[F.max(width)].alias("inferred_type"),
+            F.lit(kinds)[F.max(width)].alias("inferred_type"),
             F.count_if("is_record").alias("records"),
             F.count_if(F.col("is_record") & value.isNull()).alias("missing_fields"),
         )
     )
 
 
+def discover_schema(texts: DataFrame) -> StructType:
+    """``RECORD``, then every other column of the texts in the widest type that one needs.
+
+    Headers that differ from a name in use only by case are left out.
+    """
+    width = F.array_position(F.lit(list(INFERRED_TYPES)), F.col("inferred_type"))
+    widest = infer_column_types(texts).groupBy("header").agg(F.max_by("inferred_type", width))
+    found = widest.take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"Over {MAX_COLUMNS} different headers; do some files lack a header?")
+
+    fields = list(RECORD.fields)
+    taken = {name.lower() for name in ("", *RECORD.names, *SOURCE_HEADERS, *texts.columns)}
+    for header, kind in sorted(found):
+        if header.lower() not in taken:
+            taken.add(header.lower())
+            fields.append(StructField(header, INFERRED_TYPES[kind]))
+    return StructType(fields)
+
+
 def _split_header(texts: DataFrame) -> DataFrame:
     split = texts.withColumn("_records", _records(F.col("text")))
     return split.withColumn("_header", F.transform(_fields(F.get("_records", 0)), _unquote))

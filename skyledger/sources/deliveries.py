@@ -8,15 +8,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from skyledger.functions.values import parse_whole
 from skyledger.schema import RECORD
 from skyledger.sources import file_tasks
-from skyledger.sources.csv_records import only_records, parse_records
+from skyledger.sources.csv_records import discover_schema, only_records, parse_records
 from skyledger.storage import make_folder
 
 # A large file is only cut into blocks by the task that reads it, and the whole cluster parses
@@ -61,9 +62,14 @@ def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     return _load_files(spark.read, folder, extension)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that also takes files which land with an old modification time."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """``read_files`` as a stream that picks up each file once."""
-    return _load_files(spark.readStream, folder, extension)
+    return _load_files(file_stream(spark), folder, extension)
 
 
 def unpack_archives(files: DataFrame, schema: StructType = RECORD) -> Unpacked:
@@ -80,6 +86,13 @@ def read_plain_records(files: DataFrame, schema: StructType = RECORD) -> DataFra
     return only_records(parse_records(plain_blocks(files), schema))
 
 
+def delivered_schema(spark: SparkSession, folder: str) -> StructType:
+    """A schema that keeps every column of a folder's deliveries. Finding it reads them all."""
+    archives = archive_blocks(read_files(spark, folder, "zip"))
+    plain = plain_blocks(read_files(spark, folder, "csv"))
+    return discover_schema(archives.unionByName(plain, allowMissingColumns=True))
+
+
 def archive_blocks(files: DataFrame) -> DataFrame:
     """The receipt of each archive and the ``text`` of its CSV members, in headered blocks."""
     small, large = _split_by_size(files)
@@ -109,7 +122,9 @@ def land_files(stored: DataFrame, folder: str, extension: str) -> None:
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def _load_files(reader, folder: str, extension: str) -> DataFrame:
+def _load_files(
+    reader: DataFrameReader | DataStreamReader, folder: str, extension: str
+) -> DataFrame:
     any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     reader = reader.format("binaryFile").schema(_BINARY_FILE)
     files = reader.option("pathGlobFilter", f"*.{any_case}").load(folder)

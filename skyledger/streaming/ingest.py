@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.readings import READING_KEY, null_missing, timed_readings, with_instant
 from skyledger.operators.statistics import FillValues
-from skyledger.schema import CONDITIONS, MEASURES
+from skyledger.schema import CONDITIONS
 from skyledger.sources.deliveries import Unpacked, unpack_archives
 from skyledger.sources.tables import FolderTable
 from skyledger.streaming.running import batch_load
@@ -53,9 +53,16 @@ def deduplicate_feed(feed: DataFrame, distinct: FolderTable) -> DataStreamWriter
     A repeat may come after months, so no watermark lets a reading be forgotten. The state has
     one key per stored row, spread evenly over the executors' disks.
     """
-    # State keys are compared byte by byte, and adding zero turns -0.0 into 0.0.
-    measures = [(F.col(name) + 0.0).alias(name) for name in MEASURES]
-    observed = null_missing(timed_readings(feed)).select(*READING_KEY, "precip_type", *measures)
-    return observed.dropDuplicates().writeStream.foreachBatch(
+    # An aggregate, because dropDuplicates would shuffle a flood of copies to a single task.
+    # The time is that of the batch, and stays the same when a batch is run again.
+    first_sightings = (
+        null_missing(timed_readings(feed))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*READING_KEY, *CONDITIONS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .filter("is_new")
+        .drop("is_new")
+    )
+    return first_sightings.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: distinct.append(batch, batch_load(batch_id))
     )

@@ -74,7 +74,7 @@ def maintain_monthly(feed: DataFrame, monthly: FolderTable) -> DataStreamWriter:
     ).agg(F.count("*").alias("readings"), *totals(MONTHLY_MEANS))
 
     def store(state: DataFrame, _: int) -> None:
-        monthly.replace(_filled_months(checkpoint(state)))
+        monthly.upsert(_filled_months(checkpoint(state)), ["month"])
 
     return tallies.writeStream.outputMode("complete").foreachBatch(store)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.schema import READING
+from skyledger.sources.deliveries import file_stream
 
 
 def read_feed(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
@@ -14,7 +15,7 @@ def read_feed(spark: SparkSession, folder: str, max_batch_bytes: int | None = No
 
     ``max_batch_bytes`` works a backlog off in several batches; no file is left out.
     """
-    reader = spark.readStream.schema(READING)
+    reader = file_stream(spark).schema(READING)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder)

@@ -7,6 +7,9 @@ from skyledger.session import build_session
 from skyledger.storage import SHARED_FOLDER_SETTING
 from tests.odd_network import write_empty_network, write_odd_network
 
+# The tables are tiny, so the JVM's optimising compiler would only cost time.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with summer time, to show that no result depends on the session's.

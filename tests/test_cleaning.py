@@ -1,10 +1,11 @@
 """Cleaning and the two roll-ups, on rows small enough to follow by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.functions.time import add_zone, parse_instant_as
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.readings import temperature_readings
 from skyledger.operators.rollups import MonthlyLayout, daily_table, monthly_table
@@ -64,12 +65,24 @@ def test_monthly_layouts(cleaned, layout, leading_columns, periods):
 
 def test_a_single_series_under_its_delivered_headers(spark):
     headers = [F.col(name).alias(header) for header, name in SOURCE_HEADERS.items()]
-    raw = frame(spark, EXAMPLE + EXAMPLE[:2]).select(*headers, F.lit("Foggy").alias("Sky (approx.)"))
-    cleaned = clean_readings(raw, deduplicate=True)
+    raw = frame(spark, EXAMPLE + EXAMPLE[:2]).select(headers)
+    cleaned = clean_readings(raw.withColumn("Sky (approx.)", F.lit("Foggy")), deduplicate=True)
     assert cleaned.columns == [*SOURCE_HEADERS.values(), "Sky (approx.)", "wind_strength"]
     assert_same_rows(daily_table(cleaned), EXAMPLE_DAYS)
 
 
+@pytest.mark.parametrize(
+    "text, pattern",
+    [("12/03/2023 at 02:30", "dd/MM/yyyy 'at' HH:mm"), ("20230312 0430+02", "yyyyMMdd HHmmX")],
+)
+def test_times_in_another_format_can_be_parsed_first(spark, text, pattern):
+    instant = parse_instant_as(F.col("formatted_date"), pattern)
+    for typed in (instant, add_zone(instant)):
+        raw = frame(spark, [reading(1, text)]).withColumn("formatted_date", typed)
+        cleaned = clean_readings(raw, fill_values={})
+        assert cleaned.first().formatted_date == datetime(2023, 3, 12, 2, 30)
+
+
 def test_the_lowest_id_is_first_at_one_instant_and_no_id_is_last(spark):
     rows = [
         reading(None, "2023-01-01 00:00:00", temperature_c=1),

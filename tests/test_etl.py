@@ -9,6 +9,7 @@ from skyledger.operators.validation import ValidationError
 from skyledger.plans import etl
 from skyledger.queries import jobs
 from skyledger.queries.catalog import expected_sql, with_shared_tables
+from skyledger.schema import SOURCE_HEADERS
 from tests.building import (
     csv_members_in,
     csv_text,
@@ -139,6 +140,22 @@ def test_a_run_name_cannot_leave_the_target(source, target):
         etl.run_append(str(source), target, run_name="../elsewhere")
 
 
+def test_the_command_line_can_carry_unknown_columns_through(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    rows = [{**TWO_DAYS[0], "Sky": sky, "Cover (approx.)": 1} for sky in ("Clear", "Fog", "Fog")]
+    columns = [*SOURCE_HEADERS.values(), "Sky", "Cover (approx.)"]
+    other = csv_text([{**TWO_DAYS[1], "Cover (approx.)": 0.5}], [*columns, "HUMIDITY", "error"])
+    (tmp_path / "all.zip").write_bytes(zipped({"a.csv": csv_text(rows, columns), "b.csv": other}))
+
+    folders = ["--source", str(tmp_path), "--target", target.folder]
+    assert cli.main(["export", "--all-columns", *folders]) == 0
+    cleaned = spark.read.csv(target.export_folder(etl.CLEANED), header=True)
+    extras = cleaned.select("Sky", "`Cover (approx.)`")
+    assert_same_rows(extras, [("Clear", "1.0"), ("Fog", "1.0"), (None, "0.5")])
+    months = spark.read.csv(target.export_folder(etl.MONTHLY), header=True)
+    assert [row[:3] for row in months.collect()] == [("2023", "1", "10.0"), ("2023", "2", "10.0")]
+
+
 def test_the_command_line_loads_catalog_tables(spark, source, target, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     spark.sql("CREATE DATABASE weather")

@@ -98,6 +98,19 @@ def test_rows_without_an_instant_are_quarantined_raw(spark, tmp_path):
     assert_same_rows(quarantine.read().select("formatted_date", "humidity"), [("soon", None)])
 
 
+def test_a_repeat_is_known_however_its_values_are_spelled(spark, tmp_path):
+    first = reading(1, "2023-01-01 00:00:00", temperature_c=0.0, humidity=None, precip_type="NA")
+    again = reading(2, "2023-01-01T01:00:00+01:00", temperature_c=-0.0, precip_type=None)
+    batches = [[first], [{**again, "humidity": float("nan")}, again]]
+    distinct = FolderTable(spark, str(tmp_path / "distinct"))
+    running.replay(
+        [frame(spark, rows) for rows in batches],
+        str(tmp_path),
+        lambda feed: ingest.deduplicate_feed(feed, distinct),
+    )
+    assert_same_rows(distinct.read().select("humidity"), [(None,), (0.5,)])
+
+
 def test_the_command_line_sets_late_rows_aside(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     rows = [
