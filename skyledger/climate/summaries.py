@@ -34,7 +34,7 @@ def station_months(readings: DataFrame) -> DataFrame:
     """Each station's monthly means of plausible values and its usual precipitation."""
     station = ["station_id"]
     subtotals = monthly_subtotals(valid_readings(readings), "instant", by=station)
-    months = months_from_subtotals(subtotals, by=station)
+    months = months_from_subtotals(subtotals, by=station, counted=True)
     keys = [*station, "month", "readings"]
     return months.select(*keys, *months.drop(*keys).columns)
 

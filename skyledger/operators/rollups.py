@@ -30,6 +30,16 @@ def means(columns: Sequence[str]) -> list[Column]:
     return [F.avg(name).alias(f"avg_{name}") for name in columns]
 
 
+def first_reading(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """An aggregate for the struct ``first``, with ``columns`` of the earliest reading.
+
+    Of readings at the same instant the lowest ``obs_id`` is first, and after that the values
+    themselves decide, so the order of the input never matters.
+    """
+    tie = [F.isnull("obs_id").alias("no_id"), "obs_id"] if "obs_id" in rows.columns else []
+    return F.min(F.struct("formatted_date", *tie, *columns)).alias("first")
+
+
 def first_present(columns: Sequence[str], order_by: Sequence[str]) -> list[Column]:
     """Aggregates for each column's earliest non-null value; they may come from different rows."""
     order = F.struct(*order_by)
@@ -42,7 +52,13 @@ def totals(columns: Sequence[str]) -> list[Column]:
     return [*sums, *[F.count(name).alias(f"count_{name}") for name in columns]]
 
 
-def filled_sum(name: str, fill: float | None) -> Column:
+def merged_totals(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that add up rows of ``totals`` and their ``readings``."""
+    names = ["readings", *(f"{kind}_{name}" for kind in ("sum", "count") for name in columns)]
+    return [F.sum(name).alias(name) for name in names]
+
+
+def filled_sum(name: str, fill: Column | float | None) -> Column:
     """What a sum of ``totals`` would be had each gap among its ``readings`` held ``fill``."""
     total, gaps = F.col(f"sum_{name}"), F.col("readings") - F.col(f"count_{name}")
     return F.when(gaps == 0, total).otherwise(F.coalesce(total, F.lit(0.0)) + gaps * F.lit(fill))
@@ -56,16 +72,13 @@ def merged_mean(name: str) -> Column:
 def daily_table(cleaned: DataFrame, *, by: Sequence[str] = (), dense: bool = False) -> DataFrame:
     """Each UTC day's first reading beside its mean temperature, humidity and wind speed.
 
-    Of readings at the same instant the lowest ``obs_id`` is first, and after that the values
-    themselves decide, so the order of the input never matters. ``dense`` adds a row of nulls
-    for every day without a reading.
+    ``dense`` adds a row of nulls for every day without a reading.
     """
     instant = F.col("formatted_date")
-    tie = [F.col("obs_id").isNull(), F.col("obs_id")] if "obs_id" in cleaned.columns else []
     daily = (
         cleaned.filter(instant.isNotNull())
         .groupBy(*by, day_of(instant).alias("day"))
-        .agg(F.min(F.struct(instant, *tie, *FIRST_VALUES)).alias("first"), *means(DAILY_MEANS))
+        .agg(first_reading(cleaned, FIRST_VALUES), *means(DAILY_MEANS))
         .select(
             *by,
             F.col("day").alias("formatted_date"),
@@ -103,7 +116,7 @@ def monthly_table(
 ) -> DataFrame:
     """Each UTC month's mean conditions, over its readings, and its usual precipitation."""
     subtotals = monthly_subtotals(cleaned, "formatted_date", by)
-    return months_from_subtotals(subtotals, by=by, layout=layout).drop("readings")
+    return months_from_subtotals(subtotals, by=by, layout=layout)
 
 
 def monthly_subtotals(rows: DataFrame, instant: str, by: Sequence[str] = ()) -> DataFrame:
@@ -116,17 +129,23 @@ def monthly_subtotals(rows: DataFrame, instant: str, by: Sequence[str] = ()) ->
 
 
 def months_from_subtotals(
-    subtotals: DataFrame, *, by: Sequence[str] = (), layout: MonthlyLayout = MonthlyLayout.LABEL
+    subtotals: DataFrame,
+    *,
+    by: Sequence[str] = (),
+    layout: MonthlyLayout = MonthlyLayout.LABEL,
+    counted: bool = False,
 ) -> DataFrame:
-    """The monthly table, with ``readings``, from ``monthly_subtotals``."""
+    """The monthly table from ``monthly_subtotals`` or finer ones; ``counted`` adds ``readings``."""
     prefix = "" if layout is MonthlyLayout.PLAIN else "avg_"
     month = F.col("month")
     if layout is MonthlyLayout.LABEL:
         period = [month_label(month).alias("month")]
     else:
         period = [F.year(month).alias("year"), F.month(month).alias("month")]
-    return subtotals.groupBy(*by, *period).agg(
+    per_type = subtotals.groupBy(*by, month, "precip_type").agg(*merged_totals(MONTHLY_MEANS))
+    months = per_type.groupBy(*by, *period).agg(
         *[merged_mean(name).alias(prefix + name) for name in MONTHLY_MEANS],
         most_frequent(F.col("precip_type"), F.col("readings")).alias("mode_precip_type"),
         F.sum("readings").alias("readings"),
     )
+    return months if counted else months.drop("readings")

@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from skyledger import storage
 from skyledger.operators.cleaning import clean_readings
-from skyledger.operators.rollups import MonthlyLayout, daily_table, monthly_table
+from skyledger.operators.rollups import MonthlyLayout, fill_calendar, months_from_subtotals
+from skyledger.operators.subtotals import daily_subtotals, days_from_subtotals
 from skyledger.operators.validation import Verdict, require
 from skyledger.plans.loading import append_with_ids, replace_or_skip
 from skyledger.schema import RECORD
@@ -170,8 +171,10 @@ def _transform(
     cleaned = clean_readings(records.drop("delivery_id", "member_name"), deduplicate=deduplicate)
     write_export(cleaned, target.export_folder(CLEANED))
 
-    daily = storage.checkpoint(daily_table(cleaned, dense=dense))
-    monthly = storage.checkpoint(monthly_table(cleaned, layout=layout))
+    subtotals = storage.checkpoint(daily_subtotals(cleaned))
+    days = days_from_subtotals(subtotals)
+    daily = storage.checkpoint(fill_calendar(days, "formatted_date") if dense else days)
+    monthly = storage.checkpoint(months_from_subtotals(subtotals, layout=layout))
     export_periods(daily, target.export_folder(DAILY))
     export_periods(monthly, target.export_folder(MONTHLY))
     return daily, monthly

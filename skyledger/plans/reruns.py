@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.time import day_of
 from skyledger.operators.arrivals import received_before
-from skyledger.operators.cleaning import clean_readings
-from skyledger.operators.readings import with_instant
-from skyledger.operators.rollups import daily_table
+from skyledger.operators.readings import null_missing, with_instant
+from skyledger.operators.statistics import exact_fill_values
+from skyledger.operators.subtotals import daily_subtotals, days_from_subtotals, fill_daily_subtotals
+from skyledger.schema import CONDITIONS
 from skyledger.sources.tables import FolderTable
+from skyledger.storage import checkpoint
 
 
 def compact(table: FolderTable, keys: Sequence[str], watch: str) -> None:
@@ -39,15 +40,19 @@ def rerun_changes(readings: DataFrame, last_run: date, tolerance: float = 1e-6)
     A day can change without any new row of its own, because new rows move the fill values.
     """
     day = "formatted_date"
-    seen = received_before(last_run)
-    old = daily_table(clean_readings(readings.filter(seen)))
-    new = daily_table(clean_readings(readings))
+    rows = readings.withColumn("seen", received_before(last_run))
+    subtotals = checkpoint(daily_subtotals(null_missing(with_instant(rows, day)), by=["seen"]))
+
+    def daily_run(included: Column) -> DataFrame:
+        fills = exact_fill_values(rows.filter(included), CONDITIONS)
+        return days_from_subtotals(fill_daily_subtotals(subtotals.filter(included), fills))
+
+    old, new = daily_run(F.col("seen")), daily_run(F.lit(True))
     arrivals = (
-        with_instant(readings.filter(~seen))
-        .groupBy(day_of(F.col("instant")).alias(day))
-        .agg(F.count("*").alias("new_rows"))
+        subtotals.filter(~F.col("seen"))
+        .groupBy(F.col("day").alias(day))
+        .agg(F.sum("readings").alias("new_rows"))
     )
-
     kinds = dict(new.drop(day).dtypes)
 
     def differs(name: str) -> Column:

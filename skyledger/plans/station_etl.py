@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.cleaning import clean_readings
-from skyledger.operators.rollups import daily_table, monthly_table
+from skyledger.operators.readings import null_missing, with_instant
+from skyledger.operators.rollups import months_from_subtotals
+from skyledger.operators.statistics import typical_values
+from skyledger.operators.subtotals import daily_subtotals, days_from_subtotals, fill_daily_subtotals
 from skyledger.operators.validation import STRICT_RULES, Rule, count_broken
 from skyledger.plans.etl import DAILY, MONTHLY, Target
+from skyledger.schema import CONDITIONS
 from skyledger.storage import stage
 
 QUARANTINE = "quarantined_daily_weather"
@@ -24,12 +27,21 @@ def run_per_station(
     The days of the other stations go to the quarantine table with their station's
     ``first_failure``, so one broken station does not hold up the network.
     """
-    cleaned = clean_readings(readings.filter(F.col("station_id").isNotNull()), by=_STATION)
-    daily = stage(daily_table(cleaned, by=_STATION))
+    subtotals = stage(_filled_subtotals(readings.filter(F.col("station_id").isNotNull())))
+    daily = stage(days_from_subtotals(subtotals, by=_STATION))
     verdicts = count_broken(daily, rules, by=_STATION).select(*_STATION, "first_failure")
     failing = stage(verdicts.filter(F.col("first_failure").isNotNull()))
 
-    monthly = monthly_table(cleaned, by=_STATION)
+    monthly = months_from_subtotals(subtotals, by=_STATION)
     target.table(QUARANTINE).replace(daily.join(failing, _STATION))
     target.table(DAILY).replace(daily.join(failing, _STATION, "left_anti"))
     target.table(MONTHLY).replace(monthly.join(failing, _STATION, "left_anti"))
+
+
+def _filled_subtotals(readings: DataFrame) -> DataFrame:
+    """Reduce to days first, so that the fill values are joined to days rather than to readings."""
+    unfilled = daily_subtotals(null_missing(with_instant(readings, "formatted_date")), _STATION)
+    typical = typical_values(readings, CONDITIONS, _STATION)
+    joined = unfilled.join(typical.select(*_STATION, F.struct(*CONDITIONS).alias("fill")), _STATION)
+    fills = {name: F.col("fill")[name] for name in CONDITIONS}
+    return fill_daily_subtotals(joined, fills).drop("fill")

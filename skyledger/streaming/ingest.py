@@ -17,6 +17,8 @@ def ingest_archives(
     files: DataFrame, records: FolderTable, unreadable: FolderTable
 ) -> DataStreamWriter:
     """Append the typed records of each archive from ``stream_files``, and list the broken ones."""
+    incoming = unpack_archives(files)
+    records.create(incoming.records.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         unpacked = Unpacked(batch.persist())
@@ -26,7 +28,7 @@ def ingest_archives(
         finally:
             batch.unpersist()
 
-    return unpack_archives(files).rows.writeStream.foreachBatch(store)
+    return incoming.rows.writeStream.foreachBatch(store)
 
 
 def clean_feed(

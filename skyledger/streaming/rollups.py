@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.time import month_of
 from skyledger.operators.readings import by_station_day, null_missing, timed_readings, with_instant
-from skyledger.operators.rollups import filled_sum, merged_mean, months_from_subtotals, totals
+from skyledger.operators.rollups import merged_mean, merged_totals, months_from_subtotals, totals
 from skyledger.operators.statistics import as_fill_values, summarize_counts
+from skyledger.operators.subtotals import fill_totals
 from skyledger.schema import DAILY_MEANS, MONTHLY_MEANS
 from skyledger.sources.tables import FolderTable
 from skyledger.storage import checkpoint
@@ -90,13 +91,11 @@ def _day_totals(timed: DataFrame, batch_id: int) -> DataFrame:
 
 
 def _merge_days(parts: DataFrame) -> DataFrame:
-    running = [f"{kind}_{name}" for kind in ("sum", "count") for name in DAILY_MEANS]
     return parts.groupBy(_DAY_KEY).agg(
-        F.sum("readings").alias("readings"),
         F.min("first")["temperature_c"].alias("temperature_c"),
         *[merged_mean(name).alias(f"avg_{name}") for name in DAILY_MEANS],
         F.min("first").alias("first"),
-        *[F.sum(name).alias(name) for name in running],
+        *merged_totals(DAILY_MEANS),
         F.max("batch_id").alias("batch_id"),
     )
 
@@ -107,9 +106,5 @@ def _filled_months(tallies: DataFrame) -> DataFrame:
         F.sum("readings").alias("n")
     )
     fills = as_fill_values(summarize_counts(counts))
-
-    filled = {"precip_type": F.coalesce("precip_type", F.lit(fills.get("precip_type")))}
-    for name in MONTHLY_MEANS:
-        filled[f"sum_{name}"] = filled_sum(name, fills.get(name))
-        filled[f"count_{name}"] = F.col("readings")
-    return months_from_subtotals(tallies.filter(F.col("month").isNotNull()).withColumns(filled))
+    subtotals = fill_totals(tallies.filter(F.col("month").isNotNull()), fills)
+    return months_from_subtotals(subtotals, counted=True)

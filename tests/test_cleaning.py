@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.time import add_zone, parse_instant_as
 from skyledger.operators.cleaning import clean_readings
-from skyledger.operators.readings import temperature_readings
-from skyledger.operators.rollups import MonthlyLayout, daily_table, monthly_table
+from skyledger.operators.readings import null_missing, temperature_readings, with_instant
+from skyledger.operators.rollups import (
+    MonthlyLayout,
+    daily_table,
+    monthly_table,
+    months_from_subtotals,
+)
+from skyledger.operators.statistics import exact_fill_values
+from skyledger.operators.subtotals import daily_subtotals, days_from_subtotals, fill_daily_subtotals
 from skyledger.operators.validation import check
 from skyledger.schema import CONDITIONS, SOURCE_HEADERS
 from skyledger.sources.datasets import read_readings
@@ -117,6 +124,26 @@ def test_rows_without_an_instant_are_cleaned_but_belong_to_no_period(spark):
     assert daily_table(cleaned, dense=True).isEmpty() and monthly_table(cleaned).isEmpty()
 
 
+def test_filling_subtotals_equals_filling_readings(spark, odd_dir):
+    readings, by = read_readings(spark, odd_dir), ["station_id"]
+    fills = exact_fill_values(readings, CONDITIONS)
+    cleaned = clean_readings(readings, fill_values=fills)
+    unfilled = daily_subtotals(null_missing(with_instant(readings, "formatted_date")), by)
+    subtotals = fill_daily_subtotals(unfilled, fills)
+    assert_same_rows(days_from_subtotals(subtotals, by), daily_table(cleaned, by=by))
+    assert_same_rows(months_from_subtotals(subtotals, by=by), monthly_table(cleaned, by=by))
+
+
+def test_each_group_can_be_cleaned_with_its_own_fill_values(spark):
+    temperatures = {1: [1, 4, None], 2: [None], None: [9, None]}
+    rows = [reading(1, None, key, temperature_c=t) for key, ts in temperatures.items() for t in ts]
+    cleaned = clean_readings(frame(spark, rows), by=["station_id"])
+    assert_same_rows(
+        cleaned.select("station_id", "temperature_c"),
+        [(1, 1), (1, 4), (1, 2.5), (2, None), (None, 9), (None, 9)],
+    )
+
+
 def test_the_daily_table_takes_one_scan_one_parse_and_one_shuffle(spark, small_dir):
     plan = physical_plan(daily_table(clean_readings(read_readings(spark, small_dir))))
     assert [plan.count(step) for step in ("FileScan", "RLIKE", "Exchange", "Join")] == [1, 1, 1, 0]

@@ -1,6 +1,7 @@
 """Streams under stress: batches out of order, and a batch that is run a second time."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from skyledger import cli
 from skyledger.queries import streams
 from skyledger.queries.catalog import expected_sql, with_shared_tables
 from skyledger.sources.tables import FolderTable
-from skyledger.streaming import ingest, running
+from skyledger.streaming import ingest, rollups, running
 from tests.building import MILD, csv_members_in, frame, reading, stored_rows, write_network
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -111,6 +112,19 @@ def test_a_repeat_is_known_however_its_values_are_spelled(spark, tmp_path):
     assert_same_rows(distinct.read().select("humidity"), [(None,), (0.5,)])
 
 
+def test_later_rows_restate_the_filled_values_of_an_earlier_month(spark, tmp_path):
+    kinds = ["rain"] * 3 + ["snow"] * 2 + [None] * 2
+    january = [reading(1, "2023-01-01 00:00:00", precip_type=k, humidity=None) for k in kinds]
+    untimed = [reading(2, None, precip_type="snow", humidity=0.25)] * 2
+    monthly = FolderTable(spark, str(tmp_path / "monthly"))
+    for rows, expected in [(january, ("rain", None, 7)), (untimed, ("snow", 0.25, 7))]:
+        running.replay(
+            [frame(spark, rows)], str(tmp_path), partial(rollups.maintain_monthly, monthly=monthly)
+        )
+        stored = monthly.read().select("mode_precip_type", "avg_humidity", "readings")
+        assert_same_rows(stored, [expected])
+
+
 def test_the_command_line_sets_late_rows_aside(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     rows = [
