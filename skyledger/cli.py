@@ -147,5 +147,5 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in sorted(all_queries().items()):
-        print(f"{name}: {inspect.getdoc(query)}")
+    queries = sorted(all_queries().items())
+    print("\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in queries))

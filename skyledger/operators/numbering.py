@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import array_literal
-from skyledger.storage import checkpoint
+from skyledger.storage import stage
 
 
 def number_rows(
@@ -15,11 +15,11 @@ def number_rows(
 ) -> DataFrame:
     """Put a column in front that counts the rows from ``start`` in the given order.
 
-    The rows are cut into ranges, counted within each range and checkpointed. Each range is then
+    The rows are cut into ranges, counted within each range and stored. Each range is then
     shifted by the sizes of those before it. Rows that tie stay in one range, so end
     ``order_by`` with something that tells copies apart if there may be many of them.
     """
-    ranged = checkpoint(
+    ranged = stage(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})

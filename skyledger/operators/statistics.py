@@ -15,7 +15,7 @@ from skyledger.operators.lookup import lookup_join
 from skyledger.operators.readings import null_missing, present
 from skyledger.storage import checkpoint
 
-MAX_VALUES_PER_TASK = 500_000
+MAX_VALUES_PER_TASK = 100_000
 _SLICE_BITS = 7
 
 FillValues = dict[str, float | str | None]

@@ -1,9 +1,12 @@
 """Headered CSV exports that read back without loss."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.operators.readings import null_missing
+from skyledger.storage import list_names
 
 # Quotes are doubled, outer spaces belong to the value, and times keep their microseconds.
 _DIALECT = {
@@ -19,9 +22,18 @@ _DIALECT = {
 # A file whose fields may hold line breaks cannot be split for reading, so none may grow large.
 _RECORDS_PER_FILE = 1_000_000
 
+_PART_OF_EXPORT = re.compile(r"part-.*\.csv|_.*|\..*\.crc")
+
 
 def write_export(rows: DataFrame, folder: str) -> None:
-    """Replace the export in ``folder``. Missing values become empty fields."""
+    """Replace the export in ``folder``. Missing values become empty fields.
+
+    Raises:
+        FileExistsError: The folder holds something that is not part of an export.
+    """
+    for name in list_names(rows.sparkSession, folder):
+        if not _PART_OF_EXPORT.fullmatch(name):
+            raise FileExistsError(f"{folder} is not an export: it holds {name}")
     writer = null_missing(rows, rows.columns).write.mode("overwrite")
     writer.options(maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT).csv(folder)
 

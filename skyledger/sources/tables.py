@@ -2,12 +2,13 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from skyledger import storage
 
@@ -38,9 +39,9 @@ class Table(Protocol):
 class FolderTable:
     """A table in a folder, which stays readable when a write to it fails.
 
-    A replacement is written beside the rows in use, alternately to ``a`` and ``b``, and takes
-    over when its ``_table.json`` appears. Appends and partition changes use Spark's dynamic
-    partition overwrite, which touches the table only after every task has succeeded.
+    A replacement is written beside the rows in use, alternately to ``side_a`` and ``side_b``,
+    and takes over when its ``_table.json`` appears. Appends and partition changes are Spark's
+    own, and touch the table only after every task has succeeded.
 
     Args:
         partition_by: A text label, such as the month, by which rows are stored and later
@@ -58,10 +59,10 @@ class FolderTable:
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or only the named partitions without opening the others."""
         location, schema = self._require()
-        stored = self.spark.read.schema(_with_part(schema)).parquet(location)
-        if partitions is not None:
-            stored = stored.filter(F.col(PART).isin(list(partitions)))
-        return stored.drop(PART)
+        folders = [location] if partitions is None else self._folders(location, partitions)
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders).drop(PART)
 
     def create(self, schema: StructType) -> None:
         if not self.exists():
@@ -100,8 +101,8 @@ class FolderTable:
         rows = _conform(rows, schema)
         if also_empty:
             rows = storage.checkpoint(rows)
-            for label in set(also_empty) - set(self.partitions_of(rows)):
-                rows.limit(0).write.mode("overwrite").parquet(f"{location}/{PART}={label}")
+            for folder in self._folders(location, set(also_empty) - set(self.partitions_of(rows))):
+                rows.limit(0).write.mode("overwrite").parquet(folder)
         self._write(rows, location, "overwrite")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -119,7 +120,8 @@ class FolderTable:
             return rows.unionByName(stored.join(rows, list(keys), "left_anti"))
 
         if self.partition_by is None:
-            self.replace(merged(self.read()).hint("rebalance"))
+            if not rows.isEmpty():
+                self.replace(merged(self.read()).hint("rebalance"))
         elif partitions := self.partitions_of(rows):
             self.replace_partitions(merged(self.read(partitions)))
 
@@ -139,8 +141,13 @@ class FolderTable:
         writer = labelled.write.mode(mode).option("partitionOverwriteMode", scope)
         writer.partitionBy(PART).parquet(location)
 
+    def _folders(self, location: str, labels: Collection[str]) -> list[str]:
+        """The folders of those of the named partitions that exist."""
+        names = storage.list_names(self.spark, location, f"{PART}=*")
+        return [f"{location}/{name}" for name in names if unquote(name.partition("=")[2]) in labels]
+
     def _side(self, version: int) -> str:
-        return f"{self.folder}/{'ab'[version % 2]}"
+        return f"{self.folder}/side_{'ab'[version % 2]}"
 
     def _publish(self, version: int, schema: StructType) -> None:
         marker = json.dumps({"version": version, "schema": schema.toNullable().jsonValue()})
@@ -199,10 +206,6 @@ def _label_load(rows: DataFrame, load: str | None) -> DataFrame:
     return rows.withColumn(PART, F.lit(load or uuid.uuid4().hex))
 
 
-def _with_part(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(PART, StringType())])
-
-
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     if strays := set(rows.columns) ^ set(schema.names):
         raise ValueError(f"Rows and table differ in these columns: {sorted(strays)}")

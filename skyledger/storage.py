@@ -44,6 +44,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match a glob; none if there is no such folder."""
+    filesystem, location = _resolve(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return [entry.getPath().getName() for entry in filesystem.listStatus(location, matching)]
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists and return its full URI."""
     filesystem, location = _resolve(spark, path)

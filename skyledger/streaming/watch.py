@@ -70,7 +70,8 @@ def watch_quality(
     """Keep a row per area and sliding window of arrival time in which a check has failed.
 
     The state is a few counters per area and window. Pass a ``watermark`` to retire old windows
-    if the feed is known to be in order of arrival to within that delay.
+    if the feed is known to be in order of arrival to within that delay. The register is read
+    once, when the stream starts.
     """
     rows = with_area(with_instant(feed), stations, spread_by="obs_id")
     rows = rows.withColumn("arrival", add_zone(F.col("received_at")))

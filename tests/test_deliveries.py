@@ -104,6 +104,13 @@ def test_blocks_are_cut_between_records(remarks, block_size, opening):
     assert [record for block in blocks for record in records_in(block)] == records_in(text)
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("years of work")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        write_export(spark.range(1), str(tmp_path))
+    assert (tmp_path / "thesis.txt").exists()
+
+
 def test_an_export_replaces_the_last_one_and_reads_back_without_loss(spark, tmp_path):
     rng = random.Random(3)
     numbers = [1e-5, 0.1 + 0.2, -0.0, 5e-324, 1.7e308, float("inf"), float("-inf"), None]
