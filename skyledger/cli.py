@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.operators.statistics import exact_fill_values
 from skyledger.operators.validation import ValidationError
 from skyledger.plans import etl
+from skyledger.plans.station_etl import run_per_station
 from skyledger.queries.catalog import all_queries
 from skyledger.schema import CONDITIONS, RECORD
 from skyledger.session import build_session
@@ -68,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help="data folder with the history and the station register")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    stations = command("stations", _stations, "run the full job for each station on its own")
+    stations.add_argument("--data", required=True, help="folder of the raw Parquet tables")
+    stations.add_argument("--target", required=True, help="folder for the tables")
+
     query = command("query", _query, "run a ready-made query over a data folder")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the raw Parquet tables")
@@ -99,6 +104,11 @@ def _job(options: argparse.Namespace) -> dict:
     }
 
 
+def _stations(options: argparse.Namespace) -> None:
+    spark = build_session()
+    run_per_station(read_readings(spark, options.data), etl.Target(spark, options.target))
+
+
 def _stream(options: argparse.Namespace) -> None:
     spark = build_session()
     job, progress = _streaming_job(spark, options), f"{options.target}/progress/{options.name}"

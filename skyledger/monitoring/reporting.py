@@ -79,7 +79,9 @@ def outages(readings: DataFrame, stations: DataFrame, intervals: float = 3.0) ->
     A station whose interval is not known is taken to report hourly.
     """
     instants = timed_readings(readings).select(READING_KEY).distinct()
-    planned = lookup_join(instants, _planned_intervals(stations), ["station_id"], "instant")
+    planned = lookup_join(
+        instants, _planned_intervals(stations), ["station_id"], "instant", count_in=readings
+    )
     minutes = F.coalesce("interval_minutes", F.lit(USUAL_INTERVAL_MINUTES))
     gaps = long_pauses(planned, longer_than_seconds=minutes * (60.0 * intervals))
     return gaps.withColumn(

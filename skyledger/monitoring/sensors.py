@@ -97,7 +97,7 @@ def neighbour_disagreements(
     """
     circles = find_neighbourhoods(stations, radius_km).circles()
     measured = temperature_readings(readings)
-    pooled = lookup_join(measured, circles, ["station_id"], spread_by="instant", how="inner")
+    pooled = lookup_join(measured, circles, ["station_id"], "instant", "inner", count_in=readings)
 
     temperature, rank, others = F.col("temperature_c"), F.col("rank"), F.col("neighbours")
     ranking = Window.partitionBy("circle", "instant").orderBy(temperature)

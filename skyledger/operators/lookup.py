@@ -8,31 +8,48 @@ from pyspark.sql import functions as F
 from skyledger.storage import checkpoint
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 32
+ROWS_PER_SALT = 1_000_000
+# Any key beyond the heaviest so many has too small a share of the rows to need salting.
+MAX_HOT_KEYS = 10_000
+# A stream's keys cannot be counted in advance, so all of them get this many salts.
+STREAM_SALTS = 16
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of ``lookup`` to the rows with equal ``keys``; null equals null.
 
     ``lookup`` is computed once and measured. If it is small it is broadcast and ``rows`` do
-    not move. Otherwise each key is salted by ``spread_by``, a column that varies within a key.
-    Both sides then enter the join as plain shuffles, so adaptive execution can still split a
-    salt that a flood of identical rows overfills.
+    not move. Otherwise hot keys are salted in proportion to their size. Both sides then enter
+    the join as plain shuffles, so adaptive execution can still split a salt that a flood of
+    identical rows overfills.
+
+    Args:
+        spread_by: A column of ``rows`` that varies within a key, from which the salt is taken.
+        count_in: Find the hot keys in this table, if it is cheaper to read than ``rows``.
     """
-    lookup = checkpoint(lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in keys}))
-    helpers = [f"_lookup_{key}" for key in keys]
-    matches = [F.col(key).eqNullSafe(F.col(helper)) for key, helper in zip(keys, helpers)]
+    lookup = checkpoint(lookup)
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), matches, how).drop(*helpers)
+        return _join(rows, F.broadcast(lookup), keys, how)
 
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    matches.append(F.pmod(F.hash(spread_by), F.lit(SALTS)) == F.col("_salt"))
-    return rows.join(copies.hint("merge"), matches, how).drop(*helpers, "_salt")
+    if rows.isStreaming:
+        salts = F.lit(STREAM_SALTS)
+    else:
+        hot = F.broadcast(checkpoint(_hot_keys(rows if count_in is None else count_in, keys)))
+        rows, lookup = _join(rows, hot, keys, "left"), _join(lookup, hot, keys, "left")
+        salts = F.coalesce("_salts", F.lit(1))
+    rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)).drop("_salts")
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return _join(rows, lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_area(rows: DataFrame, stations: DataFrame, spread_by: str) -> DataFrame:
@@ -41,6 +58,17 @@ def with_area(rows: DataFrame, stations: DataFrame, spread_by: str) -> DataFrame
     return placed.fillna({"area": "unknown"})
 
 
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    return salts.filter(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     width = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
     variable = [

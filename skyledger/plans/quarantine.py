@@ -21,7 +21,7 @@ READING_RULES = (
 def with_reasons(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``reasons``: the comma-separated names of the rules that a reading breaks, or null."""
     register = stations.select("station_id", F.lit(True).alias("registered"))
-    rows = lookup_join(with_instant(readings), register, ["station_id"], spread_by="obs_id")
+    rows = with_instant(lookup_join(readings, register, ["station_id"], spread_by="obs_id"))
     reasons = F.concat_ws(",", *[F.when(rule.is_broken(rows), rule.name) for rule in READING_RULES])
     return rows.select(*readings.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
 

@@ -1,5 +1,6 @@
 """Feeding streams and running them."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from skyledger.schema import READING
 from skyledger.sources.deliveries import file_stream
 
+_STARTING = threading.Lock()
+
 
 def read_feed(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The readings that land as Parquet files in ``folder``, as a stream.
@@ -52,7 +55,7 @@ def batch_load(batch_id: int) -> str:
 
 
 def _start(spark: SparkSession, job: DataStreamWriter, progress_folder: str) -> StreamingQuery:
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         return job.option("checkpointLocation", progress_folder).start()
 
 

@@ -13,6 +13,14 @@ from skyledger.queries.catalog import all_queries, expected_sql
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """A session that keeps all its shuffle partitions, however little is in them."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.mark.parametrize(
     "numbers",
     [
@@ -51,6 +59,7 @@ def test_large_and_small_groups_get_their_own_typical_values(spark, monkeypatch)
 @pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, monkeypatch, limit, join):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
     names = {1: "x" * 9000, None: "nobody", 5: "unused"}
     keys = [1] * 500 + [None, 2]
     rows = spark.createDataFrame(pa.table({"key": keys, "n": range(len(keys))}))
@@ -60,10 +69,18 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, monkeypatch, limit, jo
     assert_same_rows(joined, [(key, n, names.get(key)) for n, key in enumerate(keys)])
 
 
-def test_numbers_run_on_across_ranges(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(5000, numPartitions=7).select(F.xxhash64("id").alias("key"))
+def test_a_hot_key_is_spread_over_the_tasks(uncoalesced, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
+    rows = uncoalesced.range(20_000).withColumn("key", F.greatest("id", F.lit(10_000)))
+    table = uncoalesced.range(20_000).toDF("key")
+    joined = lookup.lookup_join(rows, table, ["key"], spread_by="id", how="inner")
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 20_000 and max(sizes) < 5000
+
+
+def test_numbers_run_on_across_ranges(uncoalesced):
+    rows = uncoalesced.range(5000, numPartitions=7).select(F.xxhash64("id").alias("key"))
     numbered = number_rows(rows, [F.desc("key")], "n", start=11)
     assert numbered.rdd.getNumPartitions() > 1
     keys = sorted((key for (key,) in rows_of(rows)), reverse=True)
@@ -84,4 +101,5 @@ def test_numbers_run_on_across_ranges(spark):
 def test_queries_give_the_same_rows_without_small_case_shortcuts(spark, monkeypatch, odd_dir, name):
     monkeypatch.setattr(statistics, "MAX_VALUES_PER_TASK", 100)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 400)
     assert_matches_sql(all_queries()[name](spark, odd_dir), expected_sql()[name], odd_dir)

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.queries.catalog import all_queries, expected_sql
@@ -7,21 +9,9 @@ from tests.comparing import assert_matches_sql, physical_plan
 
 QUERIES, SQL = all_queries(), expected_sql()
 
-# Operators that compare every row with every other, or that leave the JVM row by row.
-FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_odd_network(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in FORBIDDEN if operator in plan]
-    assert assert_matches_sql(result, SQL[name], odd_dir) > 0, "the test would prove nothing"
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+NETWORKS = {
+    "odd": list(SQL),
+    "small": [
         "csv_scan",
         "clean_weather",
         "daily_weather",
@@ -29,14 +19,7 @@ def test_odd_network(spark, odd_dir, name):
         "monthly_weather_year_month",
         "station_weather_etl",
     ],
-)
-def test_sample_network(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), SQL[name], small_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+    "empty": [
         "csv_scan",
         "fill_statistics",
         "daily_weather_dense",
@@ -46,9 +29,41 @@ def test_sample_network(spark, small_dir, name):
         "monthly_backfill",
         "stream_monthly_upsert",
     ],
-)
-def test_empty_network(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), SQL[name], empty_dir)
+}
+CASES = [(network, name) for network, names in NETWORKS.items() for name in names]
+
+# Operators that compare every row with every other, or that leave the JVM row by row.
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def compare(spark, data_dir: str, name: str) -> int:
+    result = QUERIES[name](spark, data_dir)
+    plan = physical_plan(result)
+    assert not [operator for operator in FORBIDDEN if operator in plan]
+    return assert_matches_sql(result, SQL[name], data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running a few at a time: alone, one leaves most cores idle."""
+    selected = [
+        (item.callspec.params["network"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.originalname == "test_query_matches_its_sql"
+    ]
+    folders = {network: request.getfixturevalue(f"{network}_dir") for network in NETWORKS}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (network, name): pool.submit(compare, spark, folders[network], name)
+        for network, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("network, name", CASES)
+def test_query_matches_its_sql(comparisons, network, name):
+    rows = comparisons[network, name].result()
+    assert rows > 0 or network == "empty", "the comparison proves nothing"
 
 
 def test_every_statement_belongs_to_a_documented_query():
