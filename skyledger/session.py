@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs dozens of small plans, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds jars to its session, and a class loader per session slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
