@@ -2,8 +2,8 @@
 
 Done literally, every regression of every sweep would scan the table. But a fill is linear in
 the values that its row does have, with weights that depend only on which measures are missing.
-So one scan gathers the moments of each of the 64 patterns of gaps, the sweeps run on those, and
-a second scan applies the final weights. The result is that of the literal method.
+So one aggregate gathers sums of products for each of the 64 patterns of gaps, the sweeps run on
+those, and a last scan applies the final weights. The result is that of the literal method.
 """
 
 import logging

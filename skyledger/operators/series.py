@@ -50,7 +50,11 @@ def long_pauses(series: DataFrame, longer_than_seconds: Column) -> DataFrame:
 
 
 def constant_runs(series: DataFrame, measures: Sequence[str], min_readings: int) -> DataFrame:
-    """Stretches of consecutive readings in which a ``measure`` keeps one non-null ``value``."""
+    """Stretches of consecutive readings in which a ``measure`` keeps one non-null ``value``.
+
+    Each day is cut into pieces of one value. A piece that opens a day then continues the piece
+    that closed the station's previous day, if their values agree.
+    """
     instant, day = F.col("instant"), block_window()
 
     def piece(measure: str) -> Column:

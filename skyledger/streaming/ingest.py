@@ -19,6 +19,7 @@ def ingest_archives(
     """Append the typed records of each archive from ``stream_files``, and list the broken ones."""
     incoming = unpack_archives(files)
     records.create(incoming.records.schema)
+    unreadable.create(incoming.unreadable.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         unpacked = Unpacked(batch.persist())
