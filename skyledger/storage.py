@@ -1,21 +1,40 @@
 """Shared storage: intermediate results that outlive an executor, and small marker files."""
 
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Staged rows have no lineage, so the shuffle files behind them need not wait for the collector.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_local_default: str | None = None
+# The folders that were made for intermediate results in the innermost ``staging`` scope.
+_made: ContextVar[list[str]] = ContextVar("made")
+
+
+def set_local_default(folder: str) -> None:
+    """Name the folder for local sessions that leave ``spark.checkpoint.dir`` unset."""
+    global _local_default
+    _local_default = folder
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then gets the one given to ``set_local_default``,
+    or else one in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="skyledger-")
+        folder = _local_default or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints.tmp"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -29,14 +48,70 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. For summaries and the steps of a loop."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _made.get(None)) is not None:
+        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet. For large rows that later passes read in part."""
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stage_result(rows.sparkSession, lambda: rows)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` the rows that ``compute`` returns, and release all that it stored on the way."""
+    folder = scratch_folder(spark, "stage")
+    _made.get([]).append(folder)
+    with staging(spark):
+        rows = compute()
+        with default_settings(spark, _DROP_SHUFFLE_FILES):
+            rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Release at the end what ``stage`` and ``checkpoint`` store in this scope, and only that.
+
+    Wrap a job that publishes its outputs. A DataFrame made inside must not be read afterwards.
+    """
+    token = _made.set(made := [])
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for folder in made:
+            _remove(spark, folder)
+
+
+class OwnFolder:
+    """A new folder below ``parent``, for rows that must survive a failure but not a success."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self._spark, self._path = spark, f"{parent}/{self.name}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(self._path)
+        return self._spark.read.schema(rows.schema).parquet(self._path)
+
+    def release(self) -> None:
+        """Remove what ``store`` wrote through this very object, if anything."""
+        _remove(self._spark, self._path)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session has not set itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -85,6 +160,11 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = _resolve(spark, own_folder)
+    filesystem.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
