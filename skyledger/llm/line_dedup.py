@@ -16,13 +16,14 @@ Everything here is a built-in expression; no Python runs on the executors.
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.texts import DOCUMENT_KEY, beside_documents, document_key, wide_hash
 from skyledger.operators.lookup import lookup_join
-from skyledger.storage import stage
+from skyledger.storage import stage, stage_result
 
 # Words are counted in this many hash buckets, so the table of rarities has a fixed size. Words
 # that share a bucket seem more common than they are, which costs time but never a match.
@@ -30,13 +31,14 @@ RARITY_BUCKETS = 1 << 20
 # So many lines of one length with the same prefix word are a crowd. Crowds are only looked for
 # on words that occur CROWD_WORD_COUNT times. Neither number changes the result.
 CROWD_LINES = 8
-CROWD_WORD_COUNT = 32
+CROWD_WORD_COUNT = 64
 # For every so many words of a line, its prefix must share one word more.
 WORDS_PER_EXTRA_MATCH = 48
 
 _GRADES_PER_DOUBLING = 2
-_SPACE = r"[ \t-\r]"
-_ENTRY = ("line_id", "size", "signature", "position")
+# From this many words on, 64 bits of signature tell too little, and a line gets 64 more.
+_LONG_LINE_WORDS = 72
+_SPACES = " \t\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -47,9 +49,14 @@ class _Jaccard:
     bottom: int
 
     def prefix_length(self, size: Column) -> Column:
+        """The prefix that meets every similar line."""
         least_overlap = _divide_up(size * self.top, self.bottom)
         return (size - least_overlap + _prefix_matches(size)).cast("int")
 
+    def short_prefix_length(self, size: Column) -> Column:
+        """The prefix that meets every similar line that is at least as long."""
+        return (size - self.overlap(size, size) + _prefix_matches(size)).cast("int")
+
     def overlap(self, size: Column, other: Column) -> Column:
         return _divide_up((size + other) * self.top, self.top + self.bottom)
 
@@ -75,23 +82,26 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
-    corpus = docs.select("doc_id", "text")
-    lines = stage(_distinct_lines(corpus, _rarity_table(corpus), jaccard))
+    kept = partial(_kept_lines, docs.select("doc_id", "text"), jaccard)
+    return _rewrite(docs, stage_result(docs.sparkSession, kept))
 
-    settled = stage(_verified(_pairs_in_crowds(lines, jaccard), lines, corpus, jaccard))
-    marked = lookup_join(lines, settled.withColumn("settled", F.lit(True)), ["line_id"], "line_id")
-    unsettled = marked.filter(F.col("settled").isNull())
-    candidates = _candidate_pairs(unsettled, marked.filter("settled"), jaccard)
-    kept = unsettled.join(_verified(candidates, lines, corpus, jaccard), "line_id", "left_anti")
-    return _rewrite(docs, kept)
 
+def _kept_lines(corpus: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The numbers of the lines that each document has ``kept``, apart from those without words."""
+    spark = corpus.sparkSession
+    lines = stage_result(spark, partial(_distinct_lines, corpus, jaccard))
+    verified = partial(_verified, lines=lines, corpus=corpus, jaccard=jaccard)
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), f"{_SPACE}+"), "")
+    settled = verified(_pairs_in_crowds(lines, jaccard)).withColumn("settled", F.lit(True))
+    marked = lookup_join(lines, settled, ["line_id"], "line_id").fillna({"settled": False})
+    matched = verified(_candidate_pairs(marked, jaccard)).withColumn("matched", F.lit(True))
+    judged = lookup_join(marked.filter(~F.col("settled")), matched, ["line_id"], "line_id")
+    kept = judged.filter(F.col("matched").isNull())
+    return kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
 
 
-def _has_words(line: Column) -> Column:
-    return ~line.rlike(rf"^{_SPACE}*+\z")
+def _word_set(line: str) -> Column:
+    return F.array_remove(F.array_distinct(F.split(F.lower(line), r"\s")), "")
 
 
 def _bucket(word_hash: Column) -> Column:
@@ -106,143 +116,166 @@ def _prefix_matches(size: Column) -> Column:
     return _divide_up(size, WORDS_PER_EXTRA_MATCH)
 
 
-def _rarity_table(corpus: DataFrame) -> bytes:
-    """One byte for each bucket of words, which grows with the logarithm of their count."""
-    words = corpus.select(F.explode(_words(F.col("text"))).alias("word"))
-    every_bucket = corpus.sparkSession.range(RARITY_BUCKETS).select(F.col("id").cast("int"))
-    buckets = words.select(_bucket(F.hash("word")).alias("bucket")).union(every_bucket)
+def _rarity_table(hashed: DataFrame) -> bytes:
+    """One byte for each bucket of words, which grows with the logarithm of their lines."""
+    words = hashed.select(F.explode_outer("hashes").alias("word")).dropna()
+    every_bucket = hashed.sparkSession.range(RARITY_BUCKETS).select(F.col("id").cast("int"))
+    buckets = words.select(_bucket(F.col("word")).alias("bucket")).union(every_bucket)
     grade = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
     graded = buckets.groupBy("bucket").count().select((F.col("bucket") * 256 + grade).alias("both"))
     in_order = F.sort_array(F.collect_list("both"))
     return graded.agg(F.array_join(F.transform(in_order, F.char), "")).first()[0].encode()
 
 
-def _distinct_lines(corpus: DataFrame, rarity: bytes, jaccard: _Jaccard) -> DataFrame:
-    """The first place of each line, with its size, signature and prefix. Ids follow the places.
+def _distinct_lines(corpus: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The first place of each line, with its size, signatures and prefix. Ids follow the places.
 
     A token is a word's hash below its grade of rarity, so sorted tokens run from rare to common.
     """
-
-    def token(word_hash: Column) -> Column:
-        grade = F.ascii(F.substring(F.lit(rarity), _bucket(word_hash) + 1, 1).cast("string"))
-        return F.shiftleft(grade.cast("bigint"), 32) + word_hash + (1 << 31)
-
-    def flip_bit(bits: Column, word_hash: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), word_hash))
-
     numbered = corpus.select(*document_key(), "text").select(
         *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    hashed = numbered.filter(_has_words(F.col("line"))).select(
-        *DOCUMENT_KEY,
-        "line_no",
-        *wide_hash("line"),
-        F.transform(F.array_distinct(_words(F.col("line"))), lambda w: F.hash(w)).alias("hashes"),
-    )
-    size = F.size("hashes").cast("bigint")
-    tokens = F.sort_array(F.transform("hashes", token))
+    hashes = F.transform(_word_set("line"), lambda word: F.hash(word)).alias("hashes")
+    hashed = stage(numbered.select(*DOCUMENT_KEY, "line_no", *wide_hash("line"), hashes))
+    rarity = F.lit(_rarity_table(hashed))
+
+    def token(word: Column) -> Column:
+        grade = F.ascii(F.substring(rarity, _bucket(word) + 1, 1).cast("string"))
+        return F.shiftleft(grade.cast("bigint"), 32) + word
+
+    size, tokens = F.size("hashes").cast("bigint"), F.sort_array(F.transform("hashes", token))
+    half = F.when(size >= _LONG_LINE_WORDS, _parities(F.filter("hashes", lambda word: word < 0)))
     line = F.struct(
         *DOCUMENT_KEY,
         "line_no",
         size.alias("size"),
-        F.aggregate("hashes", F.lit(0).cast("bigint"), flip_bit).alias("signature"),
+        _parities(F.col("hashes")).alias("signature"),
+        half.alias("half_signature"),
         F.slice(tokens, 1, jaccard.prefix_length(size)).alias("prefix"),
     )
-    described = hashed.select("hash_1", "hash_2", line.alias("line"))
+    described = hashed.filter(size > 0).select("hash_1", "hash_2", line.alias("line"))
     firsts = described.groupBy("hash_1", "hash_2").agg(F.min("line").alias("line")).select("line.*")
     in_order = firsts.orderBy(*DOCUMENT_KEY, "line_no")
     return in_order.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _entries(lines: DataFrame) -> DataFrame:
-    """The inverted index: a row for each token of each prefix."""
-    tokens = F.posexplode("prefix").alias("position", "token")
-    return lines.select("line_id", "size", "signature", tokens)
+def _parities(hashes: Column) -> Column:
+    """64 bits, each flipped by every word whose hash ends in its number."""
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    return F.aggregate(
+        hashes, zero, lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", one, word))
+    )
 
 
 def _unshared_at_least() -> Column:
-    """Each bit in which two signatures differ takes a word that only one of the lines has."""
-    return F.bit_count(F.col("signature").bitwiseXOR(F.col("earlier_signature")))
+    """Each bit in which two signatures differ takes a word that only one of the lines has.
+
+    Long lines also have the signature of half their words, so the two halves count separately.
+    """
+    whole = F.col("signature").bitwiseXOR(F.col("other_signature"))
+    half = F.coalesce(F.col("half_signature").bitwiseXOR(F.col("other_half_signature")), F.lit(0))
+    return F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
+
+
+def _entries(lines: DataFrame, prefix: Column, *more: str) -> DataFrame:
+    """An inverted index: a row for each token of each line's ``prefix``."""
+    tokens = F.posexplode(prefix).alias("position", "token")
+    return lines.select("line_id", "size", "signature", "half_signature", *more, tokens)
 
 
 def _pairs_in_crowds(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Each line of a crowd with the crowd's earliest line, if the two may be similar."""
     grade = int(math.log2(CROWD_WORD_COUNT) * _GRADES_PER_DOUBLING)
-    entries = _entries(lines).filter(F.col("token") >= grade << 32)
+    entries = _entries(lines, F.col("prefix")).filter(F.col("token") >= (grade << 32) - (1 << 31))
     crowds = entries.groupBy("token", "size").agg(
-        F.min("line_id").alias("earlier_line_id"),
-        F.min_by("signature", "line_id").alias("earlier_signature"),
-        F.count("*").alias("members"),
+        F.count("*").alias("members"), F.min("line_id").alias("other_line_id")
     )
-    crowds = crowds.filter(F.col("members") >= CROWD_LINES)
+    firsts = _as_other(lines.select("line_id", "signature", "half_signature"))
+    crowds = crowds.filter(F.col("members") >= CROWD_LINES).join(firsts, "other_line_id")
     met = lookup_join(entries, crowds, ["token", "size"], spread_by="line_id", how="inner")
     close = jaccard.allows_difference(_unshared_at_least(), F.col("size"), F.col("size"))
-    later = F.col("line_id") > F.col("earlier_line_id")
-    return met.filter(later & close).select("line_id", "earlier_line_id").distinct()
+    later = F.col("line_id") > F.col("other_line_id")
+    return met.filter(later & close).select("line_id", "other_line_id").distinct()
+
 
+def _candidate_pairs(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The pairs that no filter rules out, unless their later line is ``settled`` already.
 
-def _candidate_pairs(unsettled: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Each unsettled line with every earlier line that no filter rules out."""
-    size, other = F.col("size"), F.col("earlier_size")
+    An unsettled line looks for the shorter unsettled lines, and for the earlier settled ones.
+    """
+    size, other = F.col("size"), F.col("other_size")
+    probes = _entries(lines.filter(~F.col("settled")), F.col("prefix"))
+    short_prefix = F.slice("prefix", 1, jaccard.short_prefix_length(size))
+    indexed = F.when(F.col("settled"), F.col("prefix")).otherwise(short_prefix)
+    index = _as_other(_entries(lines, indexed, "settled"))
+
+    is_earlier = F.col("other_line_id") < F.col("line_id")
+    sought = F.when(F.col("other_settled") | (other == size), is_earlier).otherwise(other < size)
     overlap = jaccard.overlap(size, other)
     matches = F.least(_prefix_matches(F.least(size, other)), overlap)
-    words_left = F.least(size - F.col("position"), other - F.col("earlier_position"))
+    words_left = F.least(size - F.col("position"), other - F.col("other_position"))
     possible = (
-        jaccard.allows_difference(_unshared_at_least(), size, other)
-        & (F.col("line_id") > F.col("earlier_line_id"))
+        (F.col("token") == F.col("other_token"))
+        & sought
         & jaccard.allows_lengths(size, other)
+        & jaccard.allows_difference(_unshared_at_least(), size, other)
         & (words_left > overlap - matches)
     )
+    met = probes.join(index.hint("merge"), possible)
+    counted = met.groupBy("line_id", "other_line_id", matches.alias("needed")).count()
+    return counted.filter(F.col("count") >= F.col("needed")).select("line_id", "other_line_id")
 
-    def meetings(earlier: DataFrame) -> DataFrame:
-        index = _entries(earlier).withColumnsRenamed({name: f"earlier_{name}" for name in _ENTRY})
-        met = _entries(unsettled).join(index.hint("merge"), "token").filter(possible)
-        return met.select("line_id", "earlier_line_id", matches.alias("needed"))
 
-    # Two joins, so that three of their four sides are one and the same shuffle.
-    met = meetings(unsettled).union(meetings(settled))
-    counted = met.groupBy("line_id", "earlier_line_id", "needed").count()
-    return counted.filter(F.col("count") >= F.col("needed")).select("line_id", "earlier_line_id")
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
 def _verified(
     pairs: DataFrame, lines: DataFrame, corpus: DataFrame, jaccard: _Jaccard
 ) -> DataFrame:
-    """The ``line_id`` of each later line whose words do reach the threshold in some pair."""
+    """The later ``line_id`` of each pair whose words do reach the threshold."""
     pairs = stage(pairs)
-    involved = pairs.select(F.explode(F.array("line_id", "earlier_line_id")).alias("line_id"))
-    words = stage(_words_of(lines.join(involved.distinct(), "line_id", "left_semi"), corpus))
-    earlier = words.toDF("earlier_line_id", "earlier_words")
-    both = pairs.join(words, "line_id").join(earlier, "earlier_line_id")
-    needed = jaccard.overlap(F.size("words").cast("bigint"), F.size("earlier_words"))
-    similar = both.filter(F.size(F.array_intersect("words", "earlier_words")) >= needed)
-    return similar.select("line_id").distinct()
+    involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("line_id")).distinct()
+    texts = stage(_texts_of(lookup_join(lines, involved, ["line_id"], "line_id", "inner"), corpus))
+    both = (
+        pairs.join(texts, "line_id")
+        .join(_as_other(texts), "other_line_id")
+        .select(
+            F.greatest(*pairs.columns).alias("line_id"),
+            # Through a generator, so that the filter does not split each line again.
+            F.inline(F.array(F.struct(*map(_word_set, ("line", "other_line"))))).alias("a", "b"),
+        )
+    )
+    needed = jaccard.overlap(F.size("a").cast("bigint"), F.size("b"))
+    return both.filter(F.size(F.array_intersect("a", "b")) >= needed).select("line_id").distinct()
 
 
-def _words_of(lines: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Read the given lines' sets of words from the corpus again."""
+def _texts_of(lines: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Read the given lines from the corpus again."""
     wanted = lines.groupBy(*DOCUMENT_KEY).agg(
         F.collect_list(F.struct("line_id", "line_no")).alias("wanted")
     )
     found = beside_documents(corpus, wanted, "inner")
-    split = found.select("wanted", F.explode(F.array(F.split("doc.text", "\n"))).alias("lines"))
+    split = found.select("wanted", F.split("doc.text", "\n").alias("lines"))
 
-    def with_words(place: Column) -> Column:
-        words = F.array_distinct(_words(F.col("lines")[place["line_no"]]))
-        return F.struct(place["line_id"].alias("line_id"), words.alias("words"))
+    def with_text(place: Column) -> Column:
+        return place.withField("line", F.col("lines")[place["line_no"]]).dropFields("line_no")
 
-    return split.select(F.inline(F.transform("wanted", with_words))).dropDuplicates(["line_id"])
+    return split.select(F.inline(F.transform("wanted", with_text))).distinct()
 
 
 def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Put each text together from its kept lines and those without words."""
-    numbers = kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
-    split = beside_documents(docs, numbers).select(
+
+    def if_blank(line: Column, number: Column) -> Column:
+        return F.when(F.ltrim(line, F.lit(_SPACES)) == "", number)
+
+    split = beside_documents(docs, kept).select(
         "doc",
         F.coalesce("kept", F.array().cast("array<int>")).alias("kept"),
         F.split("doc.text", "\n").alias("lines"),
     )
-    blank = F.array_compact(F.transform("lines", lambda line, no: F.when(~_has_words(line), no)))
+    blank = F.array_compact(F.transform("lines", if_blank))
     staying = F.transform(F.sort_array(F.concat("kept", "blank")), lambda no: F.col("lines")[no])
     worded = F.coalesce(F.array_size("lines") - F.array_size("blank"), F.lit(0)).cast("bigint")
     doc = (
