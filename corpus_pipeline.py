@@ -6,6 +6,8 @@ the last return the columns that they were given. Null and empty texts, repeated
 columns are treated as the stage's operator says; no documents in gives no documents out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from skyledger.llm.quality import keep_good
 from skyledger.llm.queries import PIECE_MODEL, quality_model, read_table
 from skyledger.llm.simhash import keep_one_per_group
 from skyledger.llm.texts import tokenizer_file
-from skyledger.storage import stage
+from skyledger.storage import stage_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,5 +71,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is stored as Parquet before the next one reads it."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
     return docs
