@@ -93,7 +93,8 @@ def _placed(vectors: DataFrame, radius: float, pivots: int | None) -> DataFrame:
     count, dims = vectors.agg(F.count("*"), F.coalesce(F.max("dims"), F.lit(1))).first()
     wanted = pivots or math.ceil(math.sqrt(count) / 16)
     wanted = max(1, min(wanted, MAX_PIVOTS, MAX_PIVOT_BYTES // (8 * dims)))
-    drawn = vectors.orderBy("hash_1").limit(wanted).select("embedding").toArrow()["embedding"]
+    thinned = vectors.filter(F.col("hash_2") % max(1, count // (64 * wanted)) == 0)
+    drawn = thinned.orderBy("hash_1").limit(wanted).select("embedding").toArrow()["embedding"]
     shipped = vectors.sparkSession.sparkContext.broadcast(_spaced_pivots(drawn, dims, radius))
 
     moving = vectors.select("node", "copies", "dims", "embedding")
