@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -18,7 +18,7 @@ from skyledger.functions.values import parse_whole
 from skyledger.schema import RECORD
 from skyledger.sources import file_tasks
 from skyledger.sources.csv_records import discover_schema, only_records, parse_records
-from skyledger.storage import make_folder
+from skyledger.storage import checkpoint, make_folder
 
 # A large file is only cut into blocks by the task that reads it, and the whole cluster parses
 # those. Large means over LARGE_FILE_BYTES, or over one core's share of all that is to be read.
@@ -57,9 +57,17 @@ class Unpacked:
 def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """``delivery_id``, ``path``, ``length`` and ``content`` of the folder's files of one kind.
 
-    Like every Spark file source, this passes over files that have no bytes yet.
+    Archives of zero bytes are included, so that they get a receipt. Empty plain files are not.
     """
-    return _load_files(spark.read, folder, extension)
+    files = _load_files(spark.read, folder, extension)
+    if extension != "zip":
+        return files
+    return files.unionByName(checkpoint(_passed_over(files)))
+
+
+def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives of zero bytes, which a stream never sees, in the layout of ``read_files``."""
+    return _passed_over(_load_files(spark.read, folder, "zip"))
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -113,11 +121,7 @@ def plain_blocks(files: DataFrame) -> DataFrame:
 
 def land_files(stored: DataFrame, folder: str, extension: str) -> None:
     """Restore deliveries kept in a table to ``<delivery_id>.<extension>`` files, in parallel."""
-    # An empty delivery becomes an empty line: still no archive and no record, but not passed over.
-    content = F.when(F.length("content") > 0, F.col("content")).otherwise(F.lit(b"\n"))
-    files = stored.select(
-        F.concat("delivery_id", F.lit(f".{extension}")).alias("name"), content.alias("content")
-    )
+    files = stored.select(F.concat("delivery_id", F.lit(f".{extension}")).alias("name"), "content")
     write = partial(file_tasks.write, folder=make_folder(stored.sparkSession, folder))
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
@@ -128,9 +132,25 @@ def _load_files(
     any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     reader = reader.format("binaryFile").schema(_BINARY_FILE)
     files = reader.option("pathGlobFilter", f"*.{any_case}").load(folder)
+    return files.select(_delivery_id(), "path", "length", "content")
+
+
+def _delivery_id() -> Column:
     stem = F.regexp_extract("path", r"([^/]*)\.[^./]*$", 1)
-    delivery_id = F.coalesce(parse_whole(stem), F.xxhash64(stem)).alias("delivery_id")
-    return files.select(delivery_id, "path", "length", "content")
+    return F.coalesce(parse_whole(stem), F.xxhash64(stem)).alias("delivery_id")
+
+
+def _passed_over(files: DataFrame) -> DataFrame:
+    """The files that Spark has listed but does not scan, because they have no bytes."""
+    spark = files.sparkSession
+    # The listing is in the JVM already. Fetching it would take a call for each file.
+    listing = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(files._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(listing, as_text).toDF(), spark)
+    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path")
+    named = listed.select(path).select(_delivery_id(), "path")
+    unscanned = named.join(files.select("delivery_id"), "delivery_id", "left_anti")
+    return unscanned.withColumns({"length": F.lit(0).cast("bigint"), "content": F.lit(b"")})
 
 
 def _split_by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:

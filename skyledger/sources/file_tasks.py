@@ -9,8 +9,9 @@ import re
 import sys
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO, TextIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -31,10 +32,60 @@ BLOCKS = pa.schema(
     ]
 )
 
+# An archive that inflates to at most so many blocks is held in memory and inflated only once.
+_BLOCKS_HELD = 16
+
 # A line end inside a quoted field does not end the record.
-_LINE = r'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n'
-_WHOLE_LINES = re.compile(rf"(?:{_LINE})*+")
-_HEADER = re.compile(rf"(?:\r?\n)*+{_LINE}")
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELDS = rf'(?:[^"\n]++|(?<![^,\n])"{_QUOTED}"|(?<=[^,\n])")*+'
+_WHOLE_LINES = re.compile(rf"(?:{_FIELDS}\n)*+")
+_HEADER = re.compile(rf"(?:\r?\n)*+{_FIELDS}\n")
+_ENDS_IN_QUOTES = re.compile(rf'(?:{_FIELDS}\n)*+{_FIELDS}(?P<opening>"){_QUOTED}')
+_INSIDE_QUOTES = re.compile(_QUOTED)
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in a store that remembers the store's own ``failure``, should a read have one.
+
+    The type of an error cannot tell a failing store from a damaged archive: decompressors raise
+    ``OSError`` too, and ``zipfile`` turns some of the store's into verdicts on the archive.
+    """
+
+    def __init__(self, source: pa.NativeFile):
+        self._source, self._size, self._at = source, source.size(), 0
+        self.failure: Exception | None = None
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Move as in memory, so that a damaged offset never reaches the store."""
+        if whence == io.SEEK_SET and offset < 0:
+            raise ValueError(f"negative seek value {offset}")
+        self._at = max(0, (0, self._at, self._size)[whence] + offset)
+        return self._at
+
+    def readinto(self, buffer) -> int:
+        wanted = min(len(buffer), self._size - self._at)
+        try:
+            content = self._source.read_at(wanted, self._at) if wanted > 0 else b""
+        except Exception as failure:
+            self.failure = failure
+            raise
+        buffer[: len(content)] = content
+        self._at += len(content)
+        return len(content)
+
+    def close(self) -> None:
+        self._source.close()
+        super().close()
+
+
+class StoreError(RuntimeError):
+    """A file could not be read from its store. The task fails, and Spark retries it."""
 
 
 def unzip(batches: Iterable[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
@@ -61,31 +112,73 @@ def write(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
 
 
 def csv_blocks(stream: BinaryIO, block_size: int) -> Iterator[str]:
-    """Cut a CSV stream between records into texts that each start with its header."""
+    """Cut a seekable CSV stream between records into texts that each start with its header.
+
+    Little more than a block or the longest record is ever held.
+    """
     reader = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
     header, pending = "", reader.read(block_size)
+    # A quote that never closes is an ordinary character, and after it every line is a record.
+    stray: int | None = None
+
+    def cut_off(pattern: re.Pattern, find_line_end: Callable) -> str:
+        nonlocal pending, stray
+        if stray is None:
+            end = found.end() if (found := pattern.match(pending)) else 0
+        elif end := find_line_end(pending, "\n", stray) + 1:
+            stray = 0
+        records, pending = pending[:end], pending[end:]
+        return records
+
     while more := reader.read(max(block_size, len(pending) // 2)):
-        if not header and (first := _HEADER.match(pending)):
-            header, pending = first.group(), pending[first.end() :]
-        if header and (end := _WHOLE_LINES.match(pending).end()):
-            yield header + pending[:end]
-            pending = pending[end:]
+        header = header or cut_off(_HEADER, str.find)
+        records = header and cut_off(_WHOLE_LINES, str.rfind)
         pending += more
+        if records:
+            yield header + records
+        elif stray is None and (quoted := _ENDS_IN_QUOTES.fullmatch(pending)):
+            stray = None if _closes_later(reader, block_size) else quoted.start("opening")
     yield header + pending
 
 
+def _closes_later(reader: TextIO, block_size: int) -> bool:
+    """Look ahead from inside a quoted field for its end, keeping nothing, and come back."""
+    place, rest = reader.tell(), ""
+    while len(rest) < 2 and (more := reader.read(block_size)):
+        rest = (rest + more)[_INSIDE_QUOTES.match(rest + more).end() :]
+    reader.seek(place)
+    return bool(rest)
+
+
 def _archive_rows(file: dict, block_size: int) -> Iterator[dict]:
     receipt = {"delivery_id": file["delivery_id"], "path": file.get("path")}
     with _open(file) as stream:
-        if error := _fault(stream):
-            yield {**receipt, "error": error}
-            return
-        archive = zipfile.ZipFile(stream)
-        members = [info for info in archive.infolist() if info.filename.lower().endswith(".csv")]
-        yield {**receipt, "csv_members": len(members)}
-        for member in members:
-            with archive.open(member) as content:
-                yield from _block_rows(file, member.filename, content, block_size)
+        try:
+            members = _checked_members(zipfile.ZipFile(stream), _BLOCKS_HELD * block_size)
+            receipt["csv_members"] = len(members)
+        except MemoryError:
+            raise
+        except Exception as damage:
+            members, receipt["error"] = [], f"{type(damage).__name__}: {damage}"
+        if isinstance(stream, io.BufferedReader) and stream.raw.failure:
+            raise StoreError(f"Could not read {file['path']}") from stream.raw.failure
+        yield receipt
+        for name, open_member in members:
+            with open_member() as content:
+                yield from _block_rows(file, name, content, block_size)
+
+
+def _checked_members(archive: zipfile.ZipFile, room: int) -> list[tuple[str, Callable]]:
+    """The name of each CSV member and a way to open it. Raises if any member is damaged."""
+    fits = sum(member.file_size for member in archive.infolist()) <= room
+    members = []
+    for member in archive.infolist():
+        with archive.open(member) as content:
+            held = b"".join(part for part in iter(partial(content.read, 1 << 20), b"") if fits)
+        open_member = partial(io.BytesIO, held) if fits else partial(archive.open, member)
+        if member.filename.lower().endswith(".csv"):
+            members.append((member.filename, open_member))
+    return members
 
 
 def _plain_rows(file: dict, block_size: int) -> Iterator[dict]:
@@ -99,29 +192,11 @@ def _block_rows(file: dict, member: str | None, stream: BinaryIO, size: int) ->
         yield {**origin, "block_no": block_no, "text": text}
 
 
-def _fault(stream: BinaryIO) -> str | None:
-    """Why an archive cannot be extracted in full, or None if it can."""
-    try:
-        archive = zipfile.ZipFile(stream)
-        for member in archive.infolist():
-            with archive.open(member) as content:
-                while content.read(1 << 20):
-                    pass
-    except Exception as error:
-        # Damage surfaces as many kinds of error. Trouble with the machine or the store is no
-        # verdict on the archive: it fails the task, which Spark then retries.
-        in_store = not isinstance(stream, io.BytesIO)
-        if isinstance(error, MemoryError) or (in_store and isinstance(error, OSError)):
-            raise
-        return f"{type(error).__name__}: {error}"
-    return None
-
-
 def _open(file: dict) -> BinaryIO:
     if "content" in file:
         return io.BytesIO(file["content"] or b"")
     filesystem, path = _filesystem(file["path"])
-    return filesystem.open_input_file(path)
+    return io.BufferedReader(_StoredFile(filesystem.open_input_file(path)), 1 << 20)
 
 
 def _filesystem(location: str) -> tuple[FileSystem, str]:

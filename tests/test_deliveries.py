@@ -2,8 +2,10 @@
 
 import io
 import random
+import zipfile
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,10 +13,12 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from skyledger.queries.deliveries import archive_audit, csv_scan, zip_csv_scan
 from skyledger.schema import MISSING_TOKENS, READING, RECORD
-from skyledger.sources import deliveries
+from skyledger.sources import deliveries, file_tasks
 from skyledger.sources.csv_export import read_export, write_export
 from skyledger.sources.deliveries import read_files, read_plain_records, unpack_archives
 from skyledger.sources.file_tasks import csv_blocks
+from skyledger.sources.tables import FolderTable
+from skyledger.streaming import ingest, running
 from tests.building import csv_members_in, csv_text, frame, reading, records_in, stored_rows, zipped
 from tests.comparing import assert_same_rows, rows_of
 
@@ -47,6 +51,49 @@ def test_plain_files_agree_with_the_standard_library(spark, odd_dir, either_size
     assert_same_rows(csv_scan(spark, odd_dir), expected)
 
 
+def write_damaged_archives(folder) -> list[int]:
+    """Sound archives 1 to 3 with 100 records each, and archives damaged on purpose."""
+    text = csv_text([reading(number, None, humidity=number / 7) for number in range(100)])
+    methods = (zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    sound = [zipped({"a.csv": text}, method) for method in methods]
+    flipped = [whole[:60] + bytes([whole[60] ^ 255]) + whole[61:] for whole in sound]
+    wrong_offset = sound[0][:-6] + b"\xff\xff\xff\x7f\0\0"
+    contents = [*sound, *flipped, sound[0][:-40], sound[0][90:], wrong_offset, b""]
+    folder.mkdir()
+    for number, content in enumerate(contents, start=1):
+        (folder / f"{number}.zip").write_bytes(content)
+    return list(range(len(sound) + 1, len(contents) + 1))
+
+
+def test_damaged_archives_are_set_aside_in_batch_and_stream(spark, tmp_path, either_size):
+    landing = tmp_path / "new + old 100%"
+    damaged = [(number,) for number in write_damaged_archives(landing)]
+    records, unreadable = (FolderTable(spark, str(tmp_path / name)) for name in ("good", "bad"))
+    job = ingest.ingest_archives(str(landing), records, unreadable)
+    running.catch_up(spark, job, str(tmp_path / "progress"))
+    batch = unpack_archives(read_files(spark, str(landing), "zip"))
+    for good, bad in [(batch.records, batch.unreadable), (records.read(), unreadable.read())]:
+        assert_same_rows(good.select("delivery_id"), [(1,), (2,), (3,)] * 100)
+        assert_same_rows(bad.select("delivery_id"), damaged)
+
+
+def test_a_failing_store_is_no_verdict_on_the_archive(monkeypatch):
+    class Unreachable(io.BytesIO):
+        def open_input_file(self, _):
+            return self
+
+        def size(self):
+            return 5000
+
+        def read_at(self, *_):
+            raise OSError("connection reset")
+
+    monkeypatch.setattr(file_tasks, "_filesystem", lambda path: (Unreachable(), path))
+    files = pa.record_batch({"delivery_id": [1], "path": ["store/1.zip"]})
+    with pytest.raises(file_tasks.StoreError):
+        list(file_tasks.unzip([files], block_size=100))
+
+
 def test_the_audit_accounts_for_every_delivery(spark, odd_dir):
     archives = {row["delivery_id"]: row["zip_bytes"] for row in stored_rows(odd_dir, "archives")}
     texts = {row["delivery_id"]: row["csv_text"] for row in stored_rows(odd_dir, "csv_files")}
@@ -104,6 +151,15 @@ def test_blocks_are_cut_between_records(remarks, block_size, opening):
     assert [record for block in blocks for record in records_in(block)] == records_in(text)
 
 
+@pytest.mark.parametrize("header", ["obs_id,remarks\n", 'obs_id,"remarks\n'])
+def test_a_quote_that_never_closes_does_not_swallow_the_file(header):
+    body = ("" if '"' in header else '1,"open\n') + '2,so ""called""\n' * 5000
+    with zipfile.ZipFile(io.BytesIO(zipped({"a.csv": header + body}))).open("a.csv") as member:
+        blocks = list(csv_blocks(member, 101))
+    assert max(map(len, blocks)) < 500
+    assert "".join(block.removeprefix(header) for block in blocks) == body
+
+
 def test_an_export_never_replaces_other_files(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("years of work")
     with pytest.raises(FileExistsError, match="thesis.txt"):
