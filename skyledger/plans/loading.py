@@ -17,7 +17,7 @@ from skyledger.operators.validation import (
     require,
 )
 from skyledger.sources.tables import Table
-from skyledger.storage import checkpoint
+from skyledger.storage import checkpoint, staging
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +37,16 @@ def append_with_ids(
         return
     highest = table.read().agg(F.max("id")).first()[0] if table.exists() else None
     table.create(with_id(rows.schema))
-    table.append(number_rows(rows, order_by, "id", start=(highest or 0) + 1), load)
+    with staging(rows.sparkSession):
+        table.append(number_rows(rows, order_by, "id", start=(highest or 0) + 1), load)
 
 
 def append_or_raise(table: Table, rows: DataFrame, rules: Sequence[Rule] = STRICT_RULES) -> Verdict:
     """Append ``rows`` if they keep every rule; else raise ``ValidationError`` and write nothing."""
-    rows = checkpoint(rows)
-    verdict = require(rows, rules)
-    table.append(rows)
+    with staging(rows.sparkSession):
+        rows = checkpoint(rows)
+        verdict = require(rows, rules)
+        table.append(rows)
     return verdict
 
 
@@ -52,10 +54,11 @@ def replace_or_skip(
     table: Table, rows: DataFrame, rules: Sequence[Rule] = LENIENT_RULES
 ) -> Verdict:
     """Replace the table if ``rows`` keep every rule; else leave the last good rows in place."""
-    rows = checkpoint(rows)
-    verdict = check(rows, rules)
-    if verdict.passed:
-        table.replace(rows)
-    else:
-        log.warning("Load skipped; rows per broken rule: %s", verdict.broken_rows)
+    with staging(rows.sparkSession):
+        rows = checkpoint(rows)
+        verdict = check(rows, rules)
+        if verdict.passed:
+            table.replace(rows)
+        else:
+            log.warning("Load skipped; rows per broken rule: %s", verdict.broken_rows)
     return verdict

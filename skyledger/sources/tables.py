@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -12,9 +12,13 @@ from pyspark.sql.types import StructType
 
 from skyledger import storage
 
-# The partition column: the name of a load, or a label that the table derives from each row.
+# A folder table's partition column: the name of a load, or a label derived from each row.
 PART = "part"
 
+# A catalog table's properties: one for each named load, and one for a load that is under way.
+_LOADED = "skyledger.loaded."
+_LOADING = "skyledger.loading"
+
 
 class Table(Protocol):
     """What a job needs from the table that it loads."""
@@ -81,12 +85,24 @@ class FolderTable:
     def has_load(self, load: str) -> bool:
         return self.exists() and not self.read([load]).isEmpty()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace rows and schema. ``rows`` may be derived from this very table."""
+    def replace(self, rows: DataFrame, note: dict | None = None) -> None:
+        """Replace rows and schema. ``rows`` may be derived from this very table.
+
+        The ``note`` is published together with them.
+        """
         current = self._current()
         version = 0 if current is None else current["version"] + 1
         self._write(rows, self._side(version), "overwrite", scope="static")
-        self._publish(version, rows.schema)
+        self._publish(version, rows.schema, note)
+
+    def note(self) -> dict:
+        """What was noted with the last replacement; nothing if there is no table."""
+        return (self._current() or {}).get("note") or {}
+
+    def partitions(self) -> list[str]:
+        """The labels of the stored partitions."""
+        names = storage.list_names(self.spark, self._require()[0], f"{PART}=*")
+        return [unquote(name.partition("=")[2]) for name in names]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions in which ``rows`` belong."""
@@ -105,6 +121,18 @@ class FolderTable:
                 rows.limit(0).write.mode("overwrite").parquet(folder)
         self._write(rows, location, "overwrite")
 
+    def revise_once(self, change: str, compute: Callable[[], tuple[DataFrame, list[str]]]) -> None:
+        """``replace_partitions`` by what ``compute`` derives from the stored rows, exactly once.
+
+        Its result goes to a journal first. If the job dies anywhere after that, repeating the
+        same ``change`` copies the journal again instead of deriving from half-changed rows.
+        """
+        journal = FolderTable(self.spark, f"{self.folder}/journal")
+        if journal.note().get("change") != change:
+            rows, partitions = compute()
+            journal.replace(rows, {"change": change, "partitions": partitions})
+        self.replace_partitions(journal.read(), also_empty=journal.note()["partitions"])
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` in place of the stored rows with the same non-null ``keys``.
 
@@ -149,9 +177,9 @@ class FolderTable:
     def _side(self, version: int) -> str:
         return f"{self.folder}/side_{'ab'[version % 2]}"
 
-    def _publish(self, version: int, schema: StructType) -> None:
-        marker = json.dumps({"version": version, "schema": schema.toNullable().jsonValue()})
-        storage.write_marker(self.spark, f"{self._side(version)}/_table.json", marker)
+    def _publish(self, version: int, schema: StructType, note: dict | None = None) -> None:
+        marker = {"version": version, "schema": schema.toNullable().jsonValue(), "note": note}
+        storage.write_marker(self.spark, f"{self._side(version)}/_table.json", json.dumps(marker))
 
     def _current(self) -> dict | None:
         markers = [storage.read_marker(self.spark, f"{self._side(n)}/_table.json") for n in (0, 1)]
@@ -166,7 +194,10 @@ class FolderTable:
 
 
 class CatalogTable:
-    """A table that SQL users find by name. How safe a write is depends on the catalog."""
+    """A table that SQL users find by name, with no columns but those of its rows.
+
+    Named loads are recorded in the table's properties. How safe a write is depends on the catalog.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
@@ -176,25 +207,45 @@ class CatalogTable:
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).drop(PART)
+        return self.spark.table(self.name)
 
     def create(self, schema: StructType) -> None:
-        self._save(no_rows(self.spark, schema), "ignore")
+        no_rows(self.spark, schema).write.mode("ignore").saveAsTable(self.name)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         self.create(rows.schema)
-        self._save(_conform(rows, self.read().schema), "append", load)
+        rows = _conform(rows, self.read().schema)
+        self._settle()
+        if load is not None:
+            self._set({_LOADING: json.dumps([load, self.read().count()])})
+        rows.write.insertInto(self.name)
+        if load is not None:
+            self._set({_LOADED + load: "true", _LOADING: ""})
 
     def has_load(self, load: str) -> bool:
         if not self.exists():
             return False
-        return not self.spark.table(self.name).filter(F.col(PART) == load).isEmpty()
+        self._settle()
+        return _LOADED + load in self._properties()
 
     def replace(self, rows: DataFrame) -> None:
-        self._save(storage.stage(rows), "overwrite")
+        with storage.staging(self.spark):
+            storage.stage(rows).write.mode("overwrite").saveAsTable(self.name)
+
+    def _settle(self) -> None:
+        """A load that was cut short has happened if the table has grown since it began."""
+        if under_way := self._properties().get(_LOADING):
+            load, rows_before = json.loads(under_way)
+            self.spark.catalog.refreshTable(self.name)
+            arrived = {_LOADED + load: "true"} if self.read().count() > rows_before else {}
+            self._set({**arrived, _LOADING: ""})
 
-    def _save(self, rows: DataFrame, mode: str, load: str | None = None) -> None:
-        _label_load(rows, load).write.mode(mode).partitionBy(PART).saveAsTable(self.name)
+    def _properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES IDENTIFIER({quoted(self.name)})").collect())
+
+    def _set(self, properties: dict[str, str]) -> None:
+        pairs = ", ".join(f"{quoted(key)} = {quoted(value)}" for key, value in properties.items())
+        self.spark.sql(f"ALTER TABLE IDENTIFIER({quoted(self.name)}) SET TBLPROPERTIES ({pairs})")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -202,6 +253,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns)
 
 
+def quoted(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _label_load(rows: DataFrame, load: str | None) -> DataFrame:
     return rows.withColumn(PART, F.lit(load or uuid.uuid4().hex))
 

@@ -4,6 +4,7 @@ import uuid
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.operators.validation import ValidationError, check
@@ -39,6 +40,24 @@ def test_ids_continue_across_loads_and_a_named_load_counts_once(table, rows):
     assert_same_rows(table.read(), [(1, "01", 10), (2, "02", 20), (3, "01", 11)])
 
 
+@pytest.mark.parametrize("rows_arrived", [False, True])
+def test_a_catalog_load_that_was_cut_short_counts_once(spark, rows, monkeypatch, rows_arrived):
+    table, insert = CatalogTable(spark, f"table_{uuid.uuid4().hex}"), DataFrameWriter.insertInto
+
+    def die(writer, name):
+        if rows_arrived:
+            insert(writer, name)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(DataFrameWriter, "insertInto", die)
+        append_with_ids(table, rows(month=["01"]), ["month"], load="night")
+    append_with_ids(table, rows(month=["02"]), ["month"], load="day")
+    append_with_ids(table, rows(month=["01"]), ["month"], load="night")
+    months = ["01", "02"] if rows_arrived else ["02", "01"]
+    assert_same_rows(spark.sql(f"SELECT * FROM {table.name}"), enumerate(months, start=1))
+
+
 def test_creating_keeps_rows_and_replacing_changes_the_schema(table, rows):
     first = rows(n=[1])
     table.create(first.schema)
