@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import clamp, is_finite
+from skyledger.operators import regression
 from skyledger.operators.readings import by_station_day, valid_readings
 from skyledger.operators.regression import feature_vectors, fit_least_squares
 from skyledger.operators.rollups import means
@@ -72,8 +73,10 @@ def classify_days(readings: DataFrame, regimes: int = 6, seed: int = 0) -> DataF
         return days.withColumn("regime", F.lit(0))
 
     point = [(F.col(name) - scales[name][0]) * scales[name][1] for name in columns]
-    clustering = KMeans(k=regimes, seed=seed, maxIter=100, tol=5e-3)
-    centres = clustering.fit(feature_vectors(finite, point)).clusterCenters()
+    clustering = KMeans(k=regimes, seed=seed, maxIter=regression.SOLVER_ITERATIONS, tol=5e-3)
+    model = clustering.fit(feature_vectors(finite, point))
+    regression.require_converged(model.summary.numIter, "clustering of days")
+    centres = model.clusterCenters()
     choices = [
         F.struct(
             sum((axis - float(at)) ** 2 for axis, at in zip(point, centre)).alias("distance"),

@@ -6,19 +6,18 @@ So one aggregate gathers sums of products for each of the 64 patterns of gaps, t
 those, and a last scan applies the final weights. The result is that of the literal method.
 """
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import array_literal, is_finite
 from skyledger.operators.readings import READING_KEY, count_gaps, valid_readings
+from skyledger.operators.regression import ConvergenceError
 from skyledger.schema import MEASURES
 from skyledger.storage import stage
 
-log = logging.getLogger(__name__)
-
+# The fills have stopped settling if so many sweeps do not bring their moves down by a hundredth.
+_PATIENCE_SWEEPS = 1000
 _PATTERNS = 2 ** len(MEASURES)
 # The terms of a fill: the six measures, then a constant.
 _TERMS = len(MEASURES) + 1
@@ -26,14 +25,15 @@ _TERMS = len(MEASURES) + 1
 _LACKS = (np.arange(_PATTERNS)[:, None] >> np.arange(len(MEASURES))) % 2 == 1
 
 
-def fill_by_chained_regression(
-    readings: DataFrame, tolerance: float = 1e-4, max_sweeps: int = 1000
-) -> DataFrame:
+def fill_by_chained_regression(readings: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """The current readings, with each missing or implausible measure predicted from the rest.
 
     Sweeps end when no measure's fills move by more than ``tolerance`` standard deviations.
     Fills stay within the range that was measured, and a measure that nobody measured stays
     null. ``filled_values`` counts a row's fills.
+
+    Raises:
+        ConvergenceError: The fills keep moving without coming any closer to rest.
     """
     usable = [F.when(is_finite(F.col(name)), F.col(name)).alias(name) for name in MEASURES]
     rows = stage(valid_readings(readings).select(*READING_KEY, *usable))
@@ -43,7 +43,7 @@ def fill_by_chained_regression(
     terms = [*(_standard_units(name, extents[name]) for name in MEASURES), F.lit(1.0)]
     pattern = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(MEASURES))
     rows = rows.withColumns({"pattern": pattern, "gaps": count_gaps(), "terms": F.array(*terms)})
-    maps = _settle(_sums_of_products(rows), tolerance, max_sweeps)
+    maps = _settle(_sums_of_products(rows), tolerance)
 
     fills = {}
     for index, name in enumerate(MEASURES):
@@ -83,13 +83,14 @@ def _weighted_terms(weights: np.ndarray) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _settle(products: np.ndarray, tolerance: float, max_sweeps: int) -> np.ndarray:
+def _settle(products: np.ndarray, tolerance: float) -> np.ndarray:
     """For each pattern, the matrix that turns a row's terms into its completed terms.
 
     ``products`` holds each pattern's sums of products of terms, with zero for what it lacks.
     """
     maps = np.eye(_TERMS) * np.column_stack([~_LACKS, np.ones(_PATTERNS)])[:, :, None]
-    for _ in range(max_sweeps):
+    least_move, idle_sweeps = np.inf, 0
+    while idle_sweeps < _PATIENCE_SWEEPS:
         largest_move = 0.0
         for target, lacks in enumerate(_LACKS.T):
             others = np.arange(_TERMS) != target
@@ -102,7 +103,9 @@ def _settle(products: np.ndarray, tolerance: float, max_sweeps: int) -> np.ndarr
             squares = np.einsum("pi,pij,pj->", moves, products[lacks], moves)
             largest_move = max(largest_move, squares / max(products[lacks, -1, -1].sum(), 1))
             maps[lacks, target] = fills
-        if largest_move <= tolerance**2:
+        if np.sqrt(largest_move) <= tolerance:
             return maps
-    log.warning("Fills were still moving after %d sweeps", max_sweeps)
-    return maps
+        idle_sweeps += 1
+        if largest_move < 0.99 * least_move:
+            least_move, idle_sweeps = largest_move, 0
+    raise ConvergenceError(f"Fills still move by {np.sqrt(least_move):.2g} standard deviations")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.time import instant_literal
 from skyledger.functions.values import clamp, is_finite
+from skyledger.operators import regression
 from skyledger.operators.readings import READING_KEY, valid_readings
 from skyledger.operators.regression import feature_vectors, fit_least_squares, weighted_sum
 from skyledger.storage import checkpoint, stage
@@ -45,8 +46,11 @@ def predict_precip_type(readings: DataFrame, train_before: date) -> DataFrame:
 
     probability = F.lit(None).cast("double")
     if not examples.isEmpty():
-        classifier = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=30, tol=1e-4)
+        classifier = LogisticRegression(
+            weightCol="count", regParam=1e-5, maxIter=regression.SOLVER_ITERATIONS, tol=1e-4
+        )
         model = classifier.fit(feature_vectors(examples, list(map(F.col, features))))
+        regression.require_converged(model.summary.totalIterations, "snow model")
         odds = weighted_sum(list(features.values()), model.coefficients.toArray(), model.intercept)
         probability = 1 / (1 + F.exp(-odds))
     scored = rows.select(*READING_KEY, "observed", probability.alias("snow_probability"))

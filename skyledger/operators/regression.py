@@ -7,6 +7,18 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# MLlib's solvers need some limit. One that reaches this has failed, and its result is not used.
+SOLVER_ITERATIONS = 10_000
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit has not settled."""
+
+
+def require_converged(iterations: int, model: str) -> None:
+    if iterations >= SOLVER_ITERATIONS:
+        raise ConvergenceError(f"The {model} has not converged in {iterations} iterations")
+
 
 def moments(columns: Sequence[str]) -> list[Column]:
     """Aggregates for the row count ``n``, the ``mean`` vector and population ``covariance``."""

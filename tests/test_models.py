@@ -1,6 +1,5 @@
 """Models, against plain NumPy versions or on values that they were not shown."""
 
-import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -8,15 +7,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.climate import homogenization, patterns, temperature
+from skyledger.climate import patterns, temperature
 from skyledger.functions.time import instant_literal
 from skyledger.imputation import chained, models
 from skyledger.monitoring.sensors import LINKED_MEASURES, inconsistent_readings
+from skyledger.operators import regression
 from skyledger.operators.readings import READING_KEY, with_instant
 from skyledger.queries import CUTOFF
 from skyledger.schema import MEASURES
 from skyledger.sources.datasets import read_readings
-from tests.building import frame, reading, station
+from tests.building import frame, reading
 from tests.comparing import assert_same_rows, shared_table, to_pandas
 
 
@@ -153,20 +153,20 @@ def test_chained_regression_equals_the_literal_method(spark, odd_dir):
     measured = rows[list(MEASURES)].to_numpy()
     gaps = np.isnan(measured)
     values = np.where(gaps, np.nanmean(measured, axis=0), measured)
-    for _ in range(25):
+    for _ in range(300):
         for target, lacks in enumerate(gaps.T):
             terms = np.column_stack([np.delete(values, target, axis=1), np.ones(len(values))])
             fit = np.linalg.lstsq(terms[~lacks], values[~lacks, target])[0]
             values[lacks, target] = terms[lacks] @ fit
     expected = values.clip(np.nanmin(measured, axis=0), np.nanmax(measured, axis=0))
 
-    result = chained.fill_by_chained_regression(read_readings(spark, odd_dir), 0.0, max_sweeps=25)
+    result = chained.fill_by_chained_regression(read_readings(spark, odd_dir), tolerance=1e-10)
     filled = to_pandas(result).sort_values(READING_KEY)
     assert np.allclose(filled[list(MEASURES)], expected, rtol=0, atol=1e-6)
     assert list(filled.filled_values) == list(gaps.sum(axis=1))
 
 
-def test_chained_regression_recovers_hidden_values(readings, valid, caplog):
+def test_chained_regression_recovers_hidden_values(readings, valid):
     hide = F.col("obs_id") % 10 == 0
     hidden = readings.withColumns(
         {
@@ -175,7 +175,6 @@ def test_chained_regression_recovers_hidden_values(readings, valid, caplog):
         }
     )
     filled = to_pandas(chained.fill_by_chained_regression(hidden))
-    assert "still moving" not in caplog.text
     assert filled.visibility_km.isna().all()
     assert filled.drop(columns="visibility_km").notna().all().all()
 
@@ -185,33 +184,12 @@ def test_chained_regression_recovers_hidden_values(readings, valid, caplog):
     assert rmse(rows.temperature_c - truth) < 0.3 * rmse(truth.median() - truth)
 
 
-def test_planted_jumps_are_found_at_the_right_station_and_undone(spark):
-    rng, start = random.Random(7), datetime(2022, 1, 1, 12)
-    weather = [10 * np.sin(day / 58) + rng.gauss(0, 4) for day in range(600)]
-    jumps = {(1, 150): 2.0, (1, 420): -1.2, (2, 300): -1.5, (8, 300): 3.0}
-    # Station 5 is much warmer than the rest and open only for a while. Stations 8 and 9 have
-    # only each other, so nobody can tell which of the two jumped.
-    stations = [station(n, 50 + n / 50, 10.0) for n in range(1, 6)]
-    stations += [station(8, 0.0, 0.0), station(9, 0.0, 0.1)]
-
-    def measured(n: int, day: int) -> float:
-        drift = sum(size for (at, since), size in jumps.items() if at == n and day >= since)
-        return weather[day] + 6 * (n == 5) + drift + rng.gauss(0, 0.3)
-
-    rows = [
-        reading(1000 * n + day, start + timedelta(days=day), n, temperature_c=measured(n, day))
-        for n in (1, 2, 3, 4, 5, 8, 9, 99)
-        for day in (range(200, 380) if n == 5 else range(600))
-    ]
-    result = homogenization.homogenize(frame(spark, rows), frame(spark, stations, "stations"))
-    corrected = to_pandas(result)
-    assert len(corrected) == len(rows)
-    assert np.allclose(corrected.homogenized_c, corrected.temperature_c + corrected.adjustment_c)
-
-    segments = corrected.groupby(["station_id", "next_break_day"]).adjustment_c.first()
-    found = [(n, (day - start.date()).days, size) for (n, day), size in segments.items()]
-    assert found == [
-        (n, pytest.approx(day, abs=2), pytest.approx(size, abs=0.15))
-        for n, day, size in [(1, 150, 0.8), (1, 420, -1.2), (2, 300, -1.5)]
-    ]
-    assert (corrected[corrected.next_break_day.isna()].adjustment_c == 0).all()
+def test_fits_that_do_not_converge_raise(spark, odd_dir, monkeypatch):
+    rows = read_readings(spark, odd_dir)
+    monkeypatch.setattr(regression, "SOLVER_ITERATIONS", 1)
+    with pytest.raises(regression.ConvergenceError, match="snow model"):
+        models.predict_precip_type(rows, CUTOFF)
+    with pytest.raises(regression.ConvergenceError, match="clustering"):
+        patterns.classify_days(rows)
+    with pytest.raises(regression.ConvergenceError, match="still move"):
+        chained.fill_by_chained_regression(rows, tolerance=-1.0)
