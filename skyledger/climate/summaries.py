@@ -24,7 +24,7 @@ from skyledger.operators.rollups import (
     monthly_subtotals,
     months_from_subtotals,
 )
-from skyledger.operators.series import block_window, day_blocks
+from skyledger.operators.series import BLOCK, block_window, time_blocks
 from skyledger.schema import CONDITIONS, DAILY_MEANS, MEASURES
 
 FOG_BELOW_KM = 1.0
@@ -98,6 +98,7 @@ def pressure_changes(
     readings: DataFrame,
     min_age: timedelta = timedelta(hours=3),
     max_age: timedelta = timedelta(hours=4),
+    block: timedelta = BLOCK,
 ) -> DataFrame:
     """Each pressure against the station's latest one that is ``min_age`` to ``max_age`` older."""
     instant, pressure = F.col("instant"), F.col("pressure_millibars")
@@ -107,7 +108,7 @@ def pressure_changes(
     )
     latest = F.last(F.struct(instant, pressure)).over(old_enough)
     return (
-        day_blocks(valid_readings(readings).filter(pressure.isNotNull()), look_back=max_age)
+        time_blocks(valid_readings(readings).filter(pressure.isNotNull()), block, look_back=max_age)
         .withColumn("base", F.when(instant - latest["instant"] <= max_age, latest))
         .filter("at_home")
         .select(

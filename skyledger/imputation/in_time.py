@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.time import EPOCH, epoch_hour, instant_literal, seconds_between
 from skyledger.operators.readings import READING_KEY, current_readings, temperature_readings
-from skyledger.operators.series import block_window, day_blocks
+from skyledger.operators.series import BLOCK, block_window, time_blocks
 
 
-def hourly_temperatures(readings: DataFrame, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
+def hourly_temperatures(
+    readings: DataFrame, max_gap: timedelta = timedelta(hours=6), block: timedelta = BLOCK
+) -> DataFrame:
     """Each station's temperature at whole UTC hours: as measured, or on a straight line.
 
     Hours in gaps longer than ``max_gap`` get no row.
@@ -18,7 +20,7 @@ def hourly_temperatures(readings: DataFrame, max_gap: timedelta = timedelta(hour
     instant, temperature, hour = F.col("instant"), F.col("temperature_c"), F.col("hour_start")
     earlier = F.lag(F.struct(instant, temperature)).over(block_window())
     segments = (
-        day_blocks(temperature_readings(readings), look_back=max_gap)
+        time_blocks(temperature_readings(readings), block, look_back=max_gap)
         .withColumn("start", F.when(instant - earlier["instant"] <= max_gap, earlier))
         .filter("at_home")
     )
@@ -40,13 +42,15 @@ def hourly_temperatures(readings: DataFrame, max_gap: timedelta = timedelta(hour
     )
 
 
-def carry_precip_forward(readings: DataFrame, max_age: timedelta = timedelta(hours=6)) -> DataFrame:
+def carry_precip_forward(
+    readings: DataFrame, max_age: timedelta = timedelta(hours=6), block: timedelta = BLOCK
+) -> DataFrame:
     """For each reading without a precipitation type, the station's last recent one, if any."""
     instant, precip_type = F.col("instant"), F.col("precip_type")
     report = F.when(precip_type.isNotNull(), F.struct(precip_type, instant.alias("donor_instant")))
     latest = F.last(report, ignorenulls=True).over(block_window())
     return (
-        day_blocks(current_readings(readings), look_back=max_age)
+        time_blocks(current_readings(readings), block, look_back=max_age)
         .withColumn("donor", F.when(instant - latest["donor_instant"] <= max_age, latest))
         .filter(F.col("at_home") & precip_type.isNull())
         .select(*READING_KEY, "donor.*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.time import day_of, is_malformed, month_label, month_of, seconds_between
 from skyledger.operators.lookup import lookup_join
 from skyledger.operators.readings import READING_KEY, timed_readings, with_instant
-from skyledger.operators.series import long_pauses
+from skyledger.operators.series import BLOCK, long_pauses
 from skyledger.operators.statistics import typical_values
 from skyledger.storage import stage
 
@@ -73,7 +73,9 @@ def completeness(
     )
 
 
-def outages(readings: DataFrame, stations: DataFrame, intervals: float = 3.0) -> DataFrame:
+def outages(
+    readings: DataFrame, stations: DataFrame, intervals: float = 3.0, block: timedelta = BLOCK
+) -> DataFrame:
     """Every pause between two readings that is longer than so many of the station's intervals.
 
     A station whose interval is not known is taken to report hourly.
@@ -83,7 +85,7 @@ def outages(readings: DataFrame, stations: DataFrame, intervals: float = 3.0) ->
         instants, _planned_intervals(stations), ["station_id"], "instant", count_in=readings
     )
     minutes = F.coalesce("interval_minutes", F.lit(USUAL_INTERVAL_MINUTES))
-    gaps = long_pauses(planned, longer_than_seconds=minutes * (60.0 * intervals))
+    gaps = long_pauses(planned, longer_than_seconds=minutes * (60.0 * intervals), block=block)
     return gaps.withColumn(
         "gap_hours", seconds_between(F.col("gap_start"), F.col("gap_end")) / 3600
     )

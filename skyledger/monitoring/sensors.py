@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import is_plausible
-from skyledger.operators.lookup import lookup_join
 from skyledger.operators.readings import (
     READING_KEY,
     current_readings,
@@ -16,8 +15,7 @@ from skyledger.operators.readings import (
     valid_readings,
 )
 from skyledger.operators.regression import moments, weighted_sum
-from skyledger.operators.series import block_window, constant_runs, day_blocks
-from skyledger.operators.spatial import find_neighbourhoods
+from skyledger.operators.series import BLOCK, block_window, constant_runs, time_blocks
 from skyledger.operators.statistics import value_counts
 from skyledger.schema import MEASURES
 from skyledger.storage import stage
@@ -57,21 +55,25 @@ def stuck_sensors(
     readings: DataFrame,
     measures: Sequence[str] = ("temperature_c", "pressure_millibars"),
     min_readings: int = 6,
+    block: timedelta = BLOCK,
 ) -> DataFrame:
     """Runs in which a sensor repeats one value. A missing value ends a run; a pause does not."""
-    runs = constant_runs(current_readings(readings), measures, min_readings)
+    runs = constant_runs(current_readings(readings), measures, min_readings, block)
     return runs.withColumnRenamed("value", "stuck_value")
 
 
 def spikes(
-    readings: DataFrame, jump_c: float = 8.0, within: timedelta = timedelta(hours=3)
+    readings: DataFrame,
+    jump_c: float = 8.0,
+    within: timedelta = timedelta(hours=3),
+    block: timedelta = BLOCK,
 ) -> DataFrame:
     """Plausible temperatures that lie far above, or far below, both adjacent readings."""
     instant, temperature = F.col("instant"), F.col("temperature_c")
     along = block_window()
     recent = instant - F.lag(instant).over(along) <= within
     soon = F.lead(instant).over(along) - instant <= within
-    flanked = day_blocks(temperature_readings(readings), within, within).withColumns(
+    flanked = time_blocks(temperature_readings(readings), block, within, within).withColumns(
         {
             "previous_c": F.when(recent, F.lag(temperature).over(along)),
             "next_c": F.when(soon, F.lead(temperature).over(along)),
@@ -82,44 +84,6 @@ def spikes(
     return flanked.filter(F.col("at_home") & is_spike).drop("block", "at_home")
 
 
-def neighbour_disagreements(
-    readings: DataFrame,
-    stations: DataFrame,
-    radius_km: float = 50.0,
-    tolerance_c: float = 5.0,
-    min_neighbours: int = 2,
-) -> DataFrame:
-    """Temperatures far from the median of the other stations nearby at the same instant.
-
-    Readings are not paired with their neighbours. Each distinct neighbourhood is ranked once
-    per instant, and every station at its centre reads its median off that ranking by stepping
-    over its own place.
-    """
-    circles = find_neighbourhoods(stations, radius_km).circles()
-    measured = temperature_readings(readings)
-    pooled = lookup_join(measured, circles, ["station_id"], "instant", "inner", count_in=readings)
-
-    temperature, rank, others = F.col("temperature_c"), F.col("rank"), F.col("neighbours")
-    ranking = Window.partitionBy("circle", "instant").orderBy(temperature)
-    circle = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def nth_of_others(place: Column) -> Column:
-        at, after = (F.max(F.when(rank == n, temperature)).over(circle) for n in (place, place + 1))
-        return F.when(rank > place, at).otherwise(after)
-
-    middle = nth_of_others(F.floor((others + 1) / 2)) + nth_of_others(F.floor(others / 2) + 1)
-    return (
-        pooled.withColumns(
-            {"rank": F.row_number().over(ranking), "neighbours": F.count("*").over(circle) - 1}
-        )
-        .filter(others >= min_neighbours)
-        .withColumn("neighbour_median_c", middle / 2)
-        .filter("is_centre")
-        .filter(F.abs(temperature - F.col("neighbour_median_c")) > tolerance_c)
-        .select(*READING_KEY, "temperature_c", "neighbours", "neighbour_median_c")
-    )
-
-
 def inconsistent_readings(
     readings: DataFrame, measures: Sequence[str] = LINKED_MEASURES, limit: float = 25.0
 ) -> DataFrame:

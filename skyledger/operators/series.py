@@ -1,7 +1,8 @@
 """Looking along a station's readings without putting the station in one task.
 
-One station may send a large share of all rows, so windows here run over one day of a station
-at a time. What crosses midnight is either copied into the next block or stitched afterwards.
+One station may send a large share of all rows, so windows here run over one block of a
+station's time. What crosses a block's edge is either copied into the next one or stitched
+afterwards. The length of a block changes no result.
 """
 
 from collections.abc import Sequence
@@ -10,64 +11,71 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.time import epoch_day, seconds_between
+from skyledger.functions.time import epoch_micros, seconds_between
 
+# Pass a shorter block if one station's readings of a day are too many for a task.
+BLOCK = timedelta(days=1)
 
-def day_blocks(
-    series: DataFrame, look_back: timedelta, look_ahead: timedelta = timedelta(0)
+
+def time_blocks(
+    series: DataFrame, block: timedelta, look_back: timedelta, look_ahead: timedelta = timedelta(0)
 ) -> DataFrame:
-    """Put each reading into the ``block`` of every day whose readings may look at it.
+    """Put each reading into every ``block`` whose readings may look at it.
 
     Within ``block_window``, a reading that is ``at_home`` sees all readings in its reach. The
-    other rows are guests from the adjacent days; filter them out afterwards.
+    other rows are guests from the adjacent blocks; filter them out afterwards.
     """
     instant = F.col("instant")
-    days = F.sequence(epoch_day(instant - look_ahead), epoch_day(instant + look_back))
-    blocks = series.withColumn("block", F.explode(days))
-    return blocks.withColumn("at_home", F.col("block") == epoch_day(instant))
+    first, last = _number(instant - look_ahead, block), _number(instant + look_back, block)
+    blocks = series.withColumn("block", F.explode(F.sequence(first, last)))
+    return blocks.withColumn("at_home", F.col("block") == _number(instant, block))
 
 
 def block_window(order_by: str | Column = "instant") -> WindowSpec:
     return Window.partitionBy("station_id", "block").orderBy(order_by)
 
 
-def long_pauses(series: DataFrame, longer_than_seconds: Column) -> DataFrame:
+def long_pauses(
+    series: DataFrame, longer_than_seconds: Column, block: timedelta = BLOCK
+) -> DataFrame:
     """``gap_start`` and ``gap_end`` of consecutive instants of a station that are far apart."""
     instant, previous = F.col("instant"), F.col("previous")
     is_long = seconds_between(previous, instant) > longer_than_seconds
-    within_days = (
-        series.withColumn("block", epoch_day(instant))
+    within_blocks = (
+        series.withColumn("block", _number(instant, block))
         .withColumn("previous", F.lag(instant).over(block_window()))
         .withColumn("on_edge", previous.isNull() | F.lead(instant).over(block_window()).isNull())
         .filter(F.col("on_edge") | is_long)
     )
     return (
-        _pool_edges(within_days)
+        _pool_edges(within_blocks)
         .withColumn("previous", F.coalesce(previous, F.lag(instant).over(block_window())))
         .filter(is_long)
         .select("station_id", previous.alias("gap_start"), instant.alias("gap_end"))
     )
 
 
-def constant_runs(series: DataFrame, measures: Sequence[str], min_readings: int) -> DataFrame:
+def constant_runs(
+    series: DataFrame, measures: Sequence[str], min_readings: int, block: timedelta = BLOCK
+) -> DataFrame:
     """Stretches of consecutive readings in which a ``measure`` keeps one non-null ``value``.
 
-    Each day is cut into pieces of one value. A piece that opens a day then continues the piece
-    that closed the station's previous day, if their values agree.
+    Each block is cut into pieces of one value. A piece that opens a block then continues the
+    piece that closed the station's previous one, if their values agree.
     """
-    instant, day = F.col("instant"), block_window()
+    instant, along = F.col("instant"), block_window()
 
     def piece(measure: str) -> Column:
-        unchanged = F.coalesce(F.col(measure) == F.lag(measure).over(day), F.lit(False))
-        start = F.max(F.when(~unchanged, instant)).over(day)
+        unchanged = F.coalesce(F.col(measure) == F.lag(measure).over(along), F.lit(False))
+        start = F.max(F.when(~unchanged, instant)).over(along)
         return F.struct(
             F.lit(measure).alias("measure"), F.col(measure).alias("value"), start.alias("start")
         )
 
-    marked = series.withColumn("block", epoch_day(instant)).withColumns(
+    marked = series.withColumn("block", _number(instant, block)).withColumns(
         {
-            "opens": F.lag(instant).over(day).isNull(),
-            "closes": F.lead(instant).over(day).isNull(),
+            "opens": F.lag(instant).over(along).isNull(),
+            "closes": F.lead(instant).over(along).isNull(),
             "pieces": F.array(*map(piece, measures)),
         }
     )
@@ -84,11 +92,11 @@ def constant_runs(series: DataFrame, measures: Sequence[str], min_readings: int)
         .filter(F.col("on_edge") | (F.col("readings") >= min_readings))
     )
 
-    across_days = Window.partitionBy("station_id", "block", "measure").orderBy("start")
-    goes_on = F.col("opens") & F.col("value").eqNullSafe(F.lag("value").over(across_days))
+    across_blocks = Window.partitionBy("station_id", "block", "measure").orderBy("start")
+    goes_on = F.col("opens") & F.col("value").eqNullSafe(F.lag("value").over(across_blocks))
     return (
         _pool_edges(pieces)
-        .withColumn("run_start", F.max(F.when(~goes_on, F.col("start"))).over(across_days))
+        .withColumn("run_start", F.max(F.when(~goes_on, F.col("start"))).over(across_blocks))
         .filter(F.col("value").isNotNull())
         .groupBy("station_id", "block", "measure", "run_start")
         .agg(
@@ -112,6 +120,10 @@ def trailing_days(length: int) -> WindowSpec:
     return Window.partitionBy("station_id").orderBy(F.unix_date("day")).rangeBetween(1 - length, 0)
 
 
+def _number(instant: Column, block: timedelta) -> Column:
+    return F.call_function("div", epoch_micros(instant), F.lit(block // timedelta(microseconds=1)))
+
+
 def _pool_edges(rows: DataFrame) -> DataFrame:
-    """Move the rows ``on_edge`` of their days, two a day at most, into one common block."""
+    """Move the rows ``on_edge`` of their blocks, two of each at most, into one common block."""
     return rows.withColumn("block", F.when(~F.col("on_edge"), F.col("block")))

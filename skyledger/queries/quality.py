@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.monitoring import reporting, sensors
+from skyledger.monitoring import neighbours, reporting, sensors
 from skyledger.operators import validation
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.rollups import daily_table
@@ -78,7 +78,7 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures over 5 degrees from the median of the stations within 50 km."""
     readings, stations = read_readings(spark, data_dir), read_stations(spark, data_dir)
-    return sensors.neighbour_disagreements(readings, stations)
+    return neighbours.neighbour_disagreements(readings, stations)
 
 
 def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

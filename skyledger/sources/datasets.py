@@ -16,6 +16,16 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/weather_stations.parquet")
 
 
+def read_partner_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner network's readings, in the layout of our own. They have only temperatures."""
+    return spark.read.schema(READING).parquet(f"{data_dir}/partner_readings.parquet")
+
+
+def read_partner_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner network's register. Its ids have nothing to do with ours."""
+    return spark.read.parquet(f"{data_dir}/partner_stations.parquet")
+
+
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later replacements and withdrawals of readings."""
     return spark.read.parquet(f"{data_dir}/weather_revisions.parquet")

@@ -2,14 +2,17 @@
 
 import random
 import statistics as plain
+from datetime import timedelta
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.monitoring import sensors
 from skyledger.operators import lookup, statistics
 from skyledger.operators.numbering import number_rows
 from skyledger.queries.catalog import all_queries, expected_sql
+from skyledger.sources.datasets import read_readings
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
 
@@ -103,3 +106,12 @@ def test_queries_give_the_same_rows_without_small_case_shortcuts(spark, monkeypa
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 400)
     assert_matches_sql(all_queries()[name](spark, odd_dir), expected_sql()[name], odd_dir)
+
+
+@pytest.mark.parametrize(
+    "report, name",
+    [(sensors.spikes, "temperature_spikes"), (sensors.stuck_sensors, "stuck_sensor_runs")],
+)
+def test_short_blocks_of_time_change_no_result(spark, odd_dir, report, name):
+    result = report(read_readings(spark, odd_dir), block=timedelta(minutes=50))
+    assert_matches_sql(result, expected_sql()[name], odd_dir)
