@@ -5,14 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.climate import (
     clipping,
     estimates,
+    gridding,
     homogenization,
     network,
     patterns,
+    storms,
     summaries,
     temperature,
 )
 from skyledger.queries import CUTOFF
-from skyledger.sources.datasets import read_readings, read_stations
+from skyledger.sources.datasets import (
+    read_partner_readings,
+    read_partner_stations,
+    read_readings,
+    read_stations,
+)
 from skyledger.sources.tables import FolderTable
 from skyledger.storage import scratch_folder
 
@@ -120,6 +127,22 @@ def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return homogenization.find_breaks(readings, stations)
 
 
+def partner_station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting jumps in the partner network, which keeps no log of moves or new sensors."""
+    readings = read_partner_readings(spark, data_dir)
+    return homogenization.find_breaks(readings, read_partner_stations(spark, data_dir))
+
+
+def gridded_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperatures on a quarter-degree grid, wherever a station is within 50 km."""
+    return gridding.daily_grid(read_readings(spark, data_dir), read_stations(spark, data_dir))
+
+
+def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms of Near Gale or stronger wind, traced from station to station and through time."""
+    return storms.trace_storms(read_readings(spark, data_dir), read_stations(spark, data_dir))
+
+
 def next_day_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's forecast and actual mean temperature for the days from the cutoff on."""
     return patterns.forecast_next_day(read_readings(spark, data_dir), first_target=CUTOFF)

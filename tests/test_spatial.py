@@ -1,11 +1,13 @@
 """Neighbour searches in crowded places, against SQL that simply compares all pairs."""
 
 import random
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pytest
 
 from skyledger.imputation import nearest
+from skyledger.monitoring.neighbours import pooled_readings
 from skyledger.operators import spatial
 from skyledger.operators.components import connected_components
 from skyledger.queries.catalog import all_queries, expected_sql, with_shared_tables
@@ -16,7 +18,10 @@ from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory) -> str:
-    """A spread-out region on the date line, with a tight cluster and a shared spot inside it."""
+    """A spread-out region on the date line, with a tight cluster and a shared spot inside it.
+
+    Far from it are a lone cluster and a few stations at the poles.
+    """
     rng = random.Random(4)
 
     def around(latitude: float, longitude: float, degrees: float) -> tuple[float, float]:
@@ -25,6 +30,8 @@ def crowded_dir(tmp_path_factory) -> str:
 
     places = [around(-17, 180, 1.0) for _ in range(120)]
     places += [around(-17.2, 179.8, 0.05) for _ in range(60)] + [(-16.8, -179.9)] * 50
+    places += [(90.0, 0.0), (89.8, 170.0), (89.7, -20.0), (-89.5, 180.0)]
+    places += [around(40, 5, 0.02) for _ in range(20)]
     rng.shuffle(places)
     stations = [station(index, *place) for index, place in enumerate(places)]
     readings = [
@@ -37,6 +44,16 @@ def crowded_dir(tmp_path_factory) -> str:
         for index in range(len(places))
         for hour, gaps in enumerate([0.1, 0.5, 0.97])
     ]
+    gales = [
+        reading(
+            10_000 + number,
+            datetime(2023, 2, 1) + timedelta(minutes=30 * rng.randrange(400)),
+            rng.randrange(len(places)),
+            wind_speed_kmh=rng.choice([61.6, 70.0, 90.0]),
+        )
+        for number in range(600)
+    ]
+    readings += gales
     return write_network(tmp_path_factory.mktemp("crowded"), stations=stations, readings=readings)
 
 
@@ -56,7 +73,14 @@ def test_patches_cover_each_close_pair_exactly_once(spark, crowded_dir, low_limi
 
 
 @pytest.mark.parametrize(
-    "name", ["neighbour_temperature_check", "nearest_station_fill", "station_groups"]
+    "name",
+    [
+        "neighbour_temperature_check",
+        "nearest_station_fill",
+        "station_groups",
+        "gridded_daily_temperature",
+        "storm_systems",
+    ],
 )
 def test_queries_in_a_crowd(spark, crowded_dir, low_limits, name):
     result = all_queries()[name](spark, crowded_dir)
@@ -68,7 +92,18 @@ def test_a_tight_cluster_costs_work_in_proportion_to_its_size(spark):
     stations = [station(n, rng.gauss(0, 0.001), rng.gauss(0, 0.001)) for n in range(size)]
     nearby = spatial.find_neighbourhoods(frame(spark, stations, "stations"), 50)
     assert nearby.reach.count() <= 8 * size
-    assert nearby.circles().count() == size
+    assert shuffled_readings(spark, stations) <= 4 * size
+
+
+def shuffled_readings(spark, stations: list[dict]) -> int:
+    rows = frame(spark, [reading(n, "2023-01-01 00:00:00", n) for n in range(len(stations))])
+    return pooled_readings(rows, frame(spark, stations, "stations"), 50).count()
+
+
+def test_a_wide_crowd_shuffles_rows_in_proportion_to_its_size(spark):
+    rng = random.Random(8)
+    stations = [station(n, rng.uniform(45, 46.5), rng.uniform(8, 9.5)) for n in range(2000)]
+    assert shuffled_readings(spark, stations) < 4.6 * shuffled_readings(spark, stations[:500])
 
 
 def test_components_of_long_chains(spark):
