@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import day_of, month_label, month_of
+from skyledger.functions.wind import wind_strength
 from skyledger.operators.statistics import most_frequent
 from skyledger.schema import CONDITIONS, DAILY_MEANS, MONTHLY_MEANS
 from skyledger.storage import checkpoint
 
-FIRST_VALUES = (*CONDITIONS, "wind_strength")
-
 
 class MonthlyLayout(Enum):
     """How the monthly table names its month and its means."""
@@ -78,11 +77,12 @@ def daily_table(cleaned: DataFrame, *, by: Sequence[str] = (), dense: bool = Fal
     daily = (
         cleaned.filter(instant.isNotNull())
         .groupBy(*by, day_of(instant).alias("day"))
-        .agg(first_reading(cleaned, FIRST_VALUES), *means(DAILY_MEANS))
+        .agg(first_reading(cleaned, CONDITIONS), *means(DAILY_MEANS))
         .select(
             *by,
             F.col("day").alias("formatted_date"),
-            *[f"first.{name}" for name in FIRST_VALUES],
+            *[f"first.{name}" for name in CONDITIONS],
+            wind_strength(F.col("first.wind_speed_kmh")).alias("wind_strength"),
             *[f"avg_{name}" for name in DAILY_MEANS],
         )
     )

@@ -92,13 +92,17 @@ def approximate_medians(
 
 
 def split_large_groups(
-    rows: DataFrame, by: Sequence[str], spread_by: str
+    rows: DataFrame, by: Sequence[str], spread_by: str, counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that one task can hold, and those of larger groups if there are any.
 
     ``rows`` are read more than once, so stage them if they are costly to compute.
+
+    Args:
+        counts: Numbers of ``readings`` that add up to each group's size, which saves one read.
     """
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
+    counts = rows.select(*by, F.lit(1).alias("readings")) if counts is None else counts
+    sizes = counts.groupBy(*by).agg(F.sum("readings").alias("_size"))
     large = checkpoint(sizes.filter(F.col("_size") > MAX_VALUES_PER_TASK))
     if large.isEmpty():
         return rows, None
@@ -107,11 +111,16 @@ def split_large_groups(
     return marked.filter(~is_large).drop("_size"), marked.filter(is_large).drop("_size")
 
 
-def typical_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One row per group with each numeric column's median and each text column's mode."""
+def typical_values(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """One row per group with each numeric column's median and each text column's mode.
+
+    ``counts`` are those of ``split_large_groups``.
+    """
     texts = _text_columns(rows, columns)
     small, large = split_large_groups(
-        null_missing(rows.select(*by, *columns), columns), by, spread_by=columns[0]
+        null_missing(rows.select(*by, *columns), columns), by, columns[0], counts
     )
 
     def direct(name: str) -> Column:

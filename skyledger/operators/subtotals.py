@@ -17,15 +17,16 @@ from skyledger.schema import CONDITIONS, DAILY_MEANS, MEASURES
 Fills = Mapping[str, Column | float | str | None]
 
 
-def daily_subtotals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def daily_subtotals(rows: DataFrame, by: Sequence[str] = (), untimed: bool = False) -> DataFrame:
     """``readings``, the ``first`` of them and ``totals``, per ``day`` and ``precip_type``.
 
     ``formatted_date`` must hold instants, and gaps must be null. The result also has the
-    ``month`` that ``rollups.months_from_subtotals`` needs.
+    ``month`` that ``rollups.months_from_subtotals`` needs. With ``untimed``, the rows without an
+    instant are kept, under a null day.
     """
     instant = F.col("formatted_date")
     return (
-        rows.filter(instant.isNotNull())
+        rows.filter(instant.isNotNull() | F.lit(untimed))
         .groupBy(*by, day_of(instant).alias("day"), "precip_type")
         .agg(F.count("*").alias("readings"), first_reading(rows, CONDITIONS), *totals(MEASURES))
         .withColumn("month", month_of(F.col("day")))

@@ -13,7 +13,7 @@ from skyledger.operators.readings import (
 from skyledger.operators.rollups import means
 from skyledger.schema import DAILY_MEANS
 from skyledger.sources.tables import FolderTable
-from skyledger.storage import stage
+from skyledger.storage import stage, staging
 
 _DAY_KEY = ["station_id", "day"]
 
@@ -32,6 +32,10 @@ class IncrementalDaily:
 
     def merge(self, batch: DataFrame) -> None:
         """Take in raw readings. Those seen before, or superseded already, change nothing."""
+        with staging(batch.sparkSession):
+            self._merge(batch)
+
+    def _merge(self, batch: DataFrame) -> None:
         day = day_of(F.col("instant")).alias("day")
         arrived = stage(valid_readings(batch).select(*READING_KEY, day, "obs_id", *DAILY_MEANS))
         self.log.create(arrived.schema)

@@ -16,7 +16,7 @@ from skyledger.operators.readings import (
 from skyledger.operators.rollups import means
 from skyledger.schema import CONDITIONS
 from skyledger.sources.tables import FolderTable
-from skyledger.storage import stage
+from skyledger.storage import stage, staging
 
 CHANGE_KINDS = ("replace", "withdraw")
 
@@ -51,10 +51,10 @@ class RevisedReadings:
         judged = with_instant(revisions).withColumn("reason", _why_unusable())
         self._set_aside(judged.filter(F.col("reason").isNotNull()).drop("instant"))
 
-        decisions = stage(_decisions(judged.filter(F.col("reason").isNull())))
-        months = self.table.partitions_of(decisions)
-        if months:
-            self.table.replace_partitions(_apply(self.table.read(months), decisions))
+        with staging(revisions.sparkSession):
+            decisions = stage(_decisions(judged.filter(F.col("reason").isNull())))
+            if months := self.table.partitions_of(decisions):
+                self.table.replace_partitions(_apply(self.table.read(months), decisions))
         return months
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
@@ -83,7 +83,8 @@ class RevisedMonths:
         months = self.readings.merge(revisions)
         if months:
             restated = _station_months(self.readings.read(months), rewritten=True)
-            self.table.replace_partitions(restated, also_empty=months)
+            with staging(revisions.sparkSession):
+                self.table.replace_partitions(restated, also_empty=months)
         return months
 
 

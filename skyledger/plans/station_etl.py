@@ -12,7 +12,7 @@ from skyledger.operators.subtotals import daily_subtotals, days_from_subtotals,
 from skyledger.operators.validation import STRICT_RULES, Rule, count_broken
 from skyledger.plans.etl import DAILY, MONTHLY, Target
 from skyledger.schema import CONDITIONS
-from skyledger.storage import stage
+from skyledger.storage import stage, staging
 
 QUARANTINE = "quarantined_daily_weather"
 
@@ -27,21 +27,24 @@ def run_per_station(
     The days of the other stations go to the quarantine table with their station's
     ``first_failure``, so one broken station does not hold up the network.
     """
-    subtotals = stage(_filled_subtotals(readings.filter(F.col("station_id").isNotNull())))
-    daily = stage(days_from_subtotals(subtotals, by=_STATION))
-    verdicts = count_broken(daily, rules, by=_STATION).select(*_STATION, "first_failure")
-    failing = stage(verdicts.filter(F.col("first_failure").isNotNull()))
+    with staging(readings.sparkSession):
+        subtotals = _filled_subtotals(readings.filter(F.col("station_id").isNotNull()))
+        daily = stage(days_from_subtotals(subtotals, by=_STATION))
+        verdicts = count_broken(daily, rules, by=_STATION).select(*_STATION, "first_failure")
+        failing = stage(verdicts.filter(F.col("first_failure").isNotNull()))
 
-    monthly = months_from_subtotals(subtotals, by=_STATION)
-    target.table(QUARANTINE).replace(daily.join(failing, _STATION))
-    target.table(DAILY).replace(daily.join(failing, _STATION, "left_anti"))
-    target.table(MONTHLY).replace(monthly.join(failing, _STATION, "left_anti"))
+        monthly = months_from_subtotals(subtotals, by=_STATION)
+        target.table(QUARANTINE).replace(daily.join(failing, _STATION))
+        target.table(DAILY).replace(daily.join(failing, _STATION, "left_anti"))
+        target.table(MONTHLY).replace(monthly.join(failing, _STATION, "left_anti"))
 
 
 def _filled_subtotals(readings: DataFrame) -> DataFrame:
     """Reduce to days first, so that the fill values are joined to days rather than to readings."""
-    unfilled = daily_subtotals(null_missing(with_instant(readings, "formatted_date")), _STATION)
-    typical = typical_values(readings, CONDITIONS, _STATION)
-    joined = unfilled.join(typical.select(*_STATION, F.struct(*CONDITIONS).alias("fill")), _STATION)
+    parsed = null_missing(with_instant(readings, "formatted_date"))
+    unfilled = stage(daily_subtotals(parsed, _STATION, untimed=True))
+    typical = typical_values(readings, CONDITIONS, _STATION, counts=unfilled)
+    typical = stage(typical.select(*_STATION, F.struct(*CONDITIONS).alias("fill")))
+    joined = unfilled.filter(F.col("day").isNotNull()).join(typical, _STATION)
     fills = {name: F.col("fill")[name] for name in CONDITIONS}
     return fill_daily_subtotals(joined, fills).drop("fill")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import day_of
-from skyledger.operators.cleaning import clean_readings
+from skyledger.operators.cleaning import clean_readings, drop_duplicates, fill_missing
 from skyledger.operators.readings import null_missing, with_instant
 from skyledger.operators.rollups import (
     MonthlyLayout,
@@ -14,10 +14,11 @@ from skyledger.operators.rollups import (
     means,
     monthly_table,
 )
+from skyledger.operators.statistics import exact_fill_values
 from skyledger.plans.etl import export_periods
-from skyledger.schema import CONDITIONS, DAILY_MEANS
+from skyledger.schema import CONDITIONS, DAILY_MEANS, MONTHLY_MEANS
 from skyledger.sources.datasets import read_readings
-from skyledger.storage import checkpoint, scratch_folder
+from skyledger.storage import checkpoint, scratch_folder, stage
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,11 @@ def monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_weather_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly table of the deduplicated readings, by year and month number."""
-    cleaned = clean_readings(read_readings(spark, data_dir), deduplicate=True)
-    return monthly_table(cleaned, layout=MonthlyLayout.YEAR_MONTH)
+    needed = ["precip_type", *MONTHLY_MEANS]
+    timed = with_instant(read_readings(spark, data_dir), "formatted_date")
+    distinct = stage(drop_duplicates(timed).select("formatted_date", *needed))
+    filled = fill_missing(distinct, exact_fill_values(distinct, needed))
+    return monthly_table(filled, layout=MonthlyLayout.YEAR_MONTH)
 
 
 def monthly_weather_plain(spark: SparkSession, data_dir: str) -> DataFrame:
