@@ -4,6 +4,7 @@ An *instant* is a ``timestamp_ntz`` that holds UTC. Nothing here reads the sessi
 """
 
 import re
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -48,16 +49,23 @@ def add_zone(instant: Column) -> Column:
     return F.timestamp_micros(epoch_micros(instant))
 
 
-def parse_instant(text: Column) -> Column:
-    """The instant that ``text`` states, or null."""
+def parse_instant(text: Column, formats: Sequence[str] = ()) -> Column:
+    """The instant that ``text`` states, or null.
+
+    ``formats`` are Spark datetime patterns that replace the usual form. The first that fits counts.
+    """
+    if formats:
+        return F.coalesce(*[parse_instant_as(text, pattern) for pattern in formats])
     return drop_zone(parse_utc(text))
 
 
 def parse_instant_as(text: Column, pattern: str) -> Column:
-    """Like ``parse_instant``, for text in one other Spark datetime ``pattern``."""
+    """The instant of text that, outer spaces aside, fits one ``pattern`` in full; else null."""
+    text = F.trim(text)
     if not set(re.sub("'[^']*'", "", pattern)) & set(_ZONE_LETTERS):
         text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
-    return drop_zone(F.try_to_timestamp(text, F.lit(pattern)))
+    instant = drop_zone(F.try_to_timestamp(text, F.lit(pattern)))
+    return F.when(F.year(instant).between(1, 9999), instant)
 
 
 def is_malformed(text: Column, instant: Column) -> Column:
@@ -65,9 +73,9 @@ def is_malformed(text: Column, instant: Column) -> Column:
     return instant.isNull() & token_to_null(text).isNotNull()
 
 
-def parse_instant_strict(text: Column) -> Column:
+def parse_instant_strict(text: Column, formats: Sequence[str] = ()) -> Column:
     """Like ``parse_instant``, but a malformed time fails the query."""
-    instant = parse_instant(text)
+    instant = parse_instant(text, formats)
     failure = F.raise_error(F.concat(F.lit("Malformed time: "), text))
     return F.when(is_malformed(text, instant), failure).otherwise(instant)
 

@@ -14,9 +14,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import storage
+from skyledger.functions.time import is_malformed, parse_instant
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.rollups import MonthlyLayout, fill_calendar, months_from_subtotals
 from skyledger.operators.subtotals import daily_subtotals, days_from_subtotals
@@ -36,11 +38,28 @@ UNREADABLE = "unreadable_archives"
 
 APPEND_STAGES = ("extract", "transform", "validate", "load_daily", "load_monthly")
 
+# Holds, among a run's stored records, the text of each time that could not be read.
+_BAD_TIME = "_bad_time"
+
 
 class NoDeliveriesError(FileNotFoundError):
     """The source folder holds nothing that the job could read."""
 
 
+class BadTimeError(ValueError):
+    """A run that is strict about times has met one that it cannot read."""
+
+
+@dataclass(frozen=True)
+class Times:
+    """How the delivered files write their times."""
+
+    formats: tuple[str, ...] = ()
+    """Spark datetime patterns, such as ``dd/MM/yyyy HH:mm``, in place of the usual form."""
+    strict: bool = False
+    """Stop at a time that fits none. Otherwise its record counts only towards fill values."""
+
+
 @dataclass(frozen=True)
 class Target:
     """Where a job publishes: exports in ``folder``, tables there too or in a catalog database."""
@@ -65,15 +84,21 @@ def run_append(
     run_name: str | None = None,
     stop_after: str = APPEND_STAGES[-1],
     schema: StructType = RECORD,
+    times: Times = Times(),
+    plain: bool = False,
 ) -> None:
     """Check the daily table strictly, then append it and the monthly table under running ids.
 
-    Each finished stage leaves a marker in ``<target>/runs/<run_name>``. Calling again with the
-    same name, from any process, goes on after the last one; a new name is a new run, which
-    appends the whole history again.
+    Each finished stage leaves its result and a marker in ``<target>/runs/<run_name>``. Calling
+    again with the same name, from any process, goes on after the last one and needs nothing
+    else; a new name is a new run, which appends the whole history again.
+
+    Args:
+        plain: Read the plain CSV files in ``source`` instead of its archives.
 
     Raises:
-        NoDeliveriesError: ``source`` holds no archive.
+        NoDeliveriesError: ``source`` holds no such file.
+        BadTimeError: ``times`` are strict and one is bad. Nothing is exported or loaded.
         ValidationError: The daily table breaks a rule. The exports are there to inspect, but
             neither table has been touched.
     """
@@ -81,116 +106,153 @@ def run_append(
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_name):
         raise ValueError(f"Not usable as a folder name: {run_name!r}")
     spark, run_folder = target.spark, f"{target.folder}/runs/{run_name}"
-    daily = FolderTable(spark, f"{run_folder}/{DAILY}")
-    monthly = FolderTable(spark, f"{run_folder}/{MONTHLY}")
-    notes: dict[str, str] = {}
+    prepared = {name: FolderTable(spark, f"{run_folder}/{name}") for name in (DAILY, MONTHLY)}
+    extracted = storage.OwnFolder(spark, run_folder, "records")
+
+    def note_of(stage: str) -> str | None:
+        return storage.read_marker(spark, f"{run_folder}/{stage}.done")
+
+    def extract() -> str:
+        (files,) = _deliveries(spark, source, "csv" if plain else "zip")
+        try:
+            if plain:
+                records = _with_instants(read_plain_records(files, schema), times)
+                _check_times(extracted.store(records), times)
+            else:
+                _unpack(files, target, schema, times, extracted.store)
+        except Exception:
+            extracted.release()
+            raise
+        return extracted.name
 
     def transform() -> None:
-        records = Unpacked(spark.read.parquet(notes["extract"])).records
-        for table, rows in zip((daily, monthly), _transform(records, target, MonthlyLayout.LABEL)):
-            table.replace(rows)
+        stored = spark.read.parquet(f"{run_folder}/{note_of('extract')}")
+        records = Unpacked(stored).records if "is_record" in stored.columns else stored
+        for name, rows in _transform(records, target, MonthlyLayout.LABEL).items():
+            prepared[name].replace(rows)
+            export_periods(prepared[name].read(), target.export_folder(name))
 
     # A load is also named after the run, in case the process ends before its marker is written.
-    def load(name: str, prepared: Table, period: str) -> None:
-        append_with_ids(target.table(name), prepared.read(), [period], load=run_name)
+    def load(name: str, period: str) -> None:
+        append_with_ids(target.table(name), prepared[name].read(), [period], load=run_name)
 
     actions = {
-        "extract": lambda: _extract(_required_archives(spark, source), target, schema),
+        "extract": extract,
         "transform": transform,
-        "validate": lambda: require(daily.read()).status,
-        "load_daily": lambda: load(DAILY, daily, "formatted_date"),
-        "load_monthly": lambda: load(MONTHLY, monthly, "month"),
+        "validate": lambda: require(prepared[DAILY].read()).status,
+        "load_daily": lambda: load(DAILY, "formatted_date"),
+        "load_monthly": lambda: load(MONTHLY, "month"),
     }
-    for name in APPEND_STAGES[: APPEND_STAGES.index(stop_after) + 1]:
-        notes[name] = _once(spark, f"{run_folder}/{name}.done", actions[name])
+    for stage in APPEND_STAGES[: APPEND_STAGES.index(stop_after) + 1]:
+        if note_of(stage) is None:
+            with storage.staging(spark):
+                storage.write_marker(spark, f"{run_folder}/{stage}.done", actions[stage]() or "")
+            log.info("Run %s has finished its stage %s", run_name, stage)
+        if stage == "transform":
+            extracted.release()
 
 
-def run_replace(source: str, target: Target, *, schema: StructType = RECORD) -> Verdict:
-    """Replace both tables if the daily one passes the lenient rules; never raise on bad data.
+def run_replace(
+    source: str, target: Target, *, schema: StructType = RECORD, times: Times = Times()
+) -> Verdict:
+    """Replace both tables if the daily one passes the lenient rules; a failure does not raise.
 
     A delivery without a readable archive is taken from its plain CSV file, if it has one.
 
     Raises:
         NoDeliveriesError: ``source`` holds no delivery of either kind.
+        BadTimeError: ``times`` are strict and one is bad.
     """
-    spark = target.spark
-    _require_files(spark, source, "zip", "csv")
-    staged = _extract(read_files(spark, source, "zip"), target, schema)
-    unpacked = Unpacked(spark.read.parquet(staged))
-    spares = read_files(spark, source, "csv").join(unpacked.readable, "delivery_id", "left_anti")
-    spare_records = storage.stage(read_plain_records(spares, schema))
-    records = unpacked.records.unionByName(spare_records, allowMissingColumns=True)
-
-    daily, monthly = _transform(records, target, MonthlyLayout.PLAIN)
-    verdict = replace_or_skip(target.table(DAILY), daily)
-    if verdict.passed:
-        target.table(MONTHLY).replace(monthly)
+    with storage.staging(target.spark):
+        archives, plain_files = _deliveries(target.spark, source, "zip", "csv")
+        unpacked = _unpack(archives, target, schema, times, storage.stage)
+        spares = plain_files.join(unpacked.readable, "delivery_id", "left_anti")
+        spare_records = storage.stage(_with_instants(read_plain_records(spares, schema), times))
+        _check_times(spare_records, times)
+        records = unpacked.records.unionByName(spare_records, allowMissingColumns=True)
+
+        periods = _transform(records, target, MonthlyLayout.PLAIN)
+        for name, rows in periods.items():
+            export_periods(rows, target.export_folder(name))
+        verdict = replace_or_skip(target.table(DAILY), periods[DAILY])
+        if verdict.passed:
+            target.table(MONTHLY).replace(periods[MONTHLY])
     return verdict
 
 
-def run_export(source: str, target: Target, *, schema: StructType = RECORD) -> None:
+def run_export(
+    source: str, target: Target, *, schema: StructType = RECORD, times: Times = Times()
+) -> None:
     """Export deduplicated readings, a gap-free daily calendar and the months, without checks.
 
     Raises:
         NoDeliveriesError: ``source`` holds no archive.
+        BadTimeError: ``times`` are strict and one is bad.
     """
-    staged = _extract(_required_archives(target.spark, source), target, schema)
-    records = Unpacked(target.spark.read.parquet(staged)).records
-    _transform(records, target, MonthlyLayout.YEAR_MONTH, deduplicate=True, dense=True)
-
-
-def _require_files(spark: SparkSession, source: str, *extensions: str) -> None:
-    if not storage.exists(spark, source) or all(
-        read_files(spark, source, extension).isEmpty() for extension in extensions
-    ):
+    with storage.staging(target.spark):
+        (archives,) = _deliveries(target.spark, source, "zip")
+        records = _unpack(archives, target, schema, times, storage.stage).records
+        periods = _transform(records, target, MonthlyLayout.YEAR_MONTH, deduplicate=True)
+        export_periods(fill_calendar(periods[DAILY], "formatted_date"), target.export_folder(DAILY))
+        export_periods(periods[MONTHLY], target.export_folder(MONTHLY))
+
+
+def _deliveries(spark: SparkSession, source: str, *extensions: str) -> list[DataFrame]:
+    """The files of each kind, listed once. There must be at least one of some kind."""
+    found = extensions if storage.exists(spark, source) else ()
+    kinds = [read_files(spark, source, extension) for extension in found]
+    if all(files.isEmpty() for files in kinds):
         raise NoDeliveriesError(f"No {' or '.join(extensions)} file in {source}")
+    return kinds
 
 
-def _required_archives(spark: SparkSession, source: str) -> DataFrame:
-    _require_files(spark, source, "zip")
-    return read_files(spark, source, "zip")
-
-
-def _extract(archives: DataFrame, target: Target, schema: StructType) -> str:
-    """Unpack the archives once, list the unreadable ones, and return where the rows are."""
-    staged = storage.scratch_folder(target.spark, "unpacked")
-    unpack_archives(archives, schema).rows.write.parquet(staged)
-    target.table(UNREADABLE).replace(Unpacked(target.spark.read.parquet(staged)).unreadable)
-    return staged
+def _unpack(
+    archives: DataFrame,
+    target: Target,
+    schema: StructType,
+    times: Times,
+    store: Callable[[DataFrame], DataFrame],
+) -> Unpacked:
+    """Unpack the archives once into ``store``, and list the unreadable ones."""
+    unpacked = Unpacked(store(_with_instants(unpack_archives(archives, schema).rows, times)))
+    _check_times(unpacked.rows, times)
+    target.table(UNREADABLE).replace(unpacked.unreadable)
+    return unpacked
+
+
+def _with_instants(records: DataFrame, times: Times) -> DataFrame:
+    """Parse the times once, before the records are stored for the passes that follow."""
+    written = F.col(_BAD_TIME)
+    return (
+        records.withColumn(_BAD_TIME, F.col("formatted_date"))
+        .withColumn("formatted_date", parse_instant(written, times.formats))
+        .withColumn(_BAD_TIME, F.when(is_malformed(written, F.col("formatted_date")), written))
+    )
+
+
+def _check_times(stored: DataFrame, times: Times) -> None:
+    count, example = stored.agg(F.count(_BAD_TIME), F.min(_BAD_TIME)).first()
+    if count and times.strict:
+        raise BadTimeError(f"{count} records have a bad time, such as {example!r}")
+    if count:
+        log.warning("%d records are in no day, having a bad time such as %r", count, example)
 
 
 def _transform(
-    records: DataFrame,
-    target: Target,
-    layout: MonthlyLayout,
-    *,
-    deduplicate: bool = False,
-    dense: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """Write the three exports and return the daily and the monthly rows."""
-    cleaned = clean_readings(records.drop("delivery_id", "member_name"), deduplicate=deduplicate)
+    records: DataFrame, target: Target, layout: MonthlyLayout, *, deduplicate: bool = False
+) -> dict[str, DataFrame]:
+    """Export the cleaned readings, and return the daily and the monthly rows by table name."""
+    readings = records.drop("delivery_id", "member_name", _BAD_TIME)
+    cleaned = clean_readings(readings, deduplicate=deduplicate)
     write_export(cleaned, target.export_folder(CLEANED))
-
     subtotals = storage.checkpoint(daily_subtotals(cleaned))
-    days = days_from_subtotals(subtotals)
-    daily = storage.checkpoint(fill_calendar(days, "formatted_date") if dense else days)
-    monthly = storage.checkpoint(months_from_subtotals(subtotals, layout=layout))
-    export_periods(daily, target.export_folder(DAILY))
-    export_periods(monthly, target.export_folder(MONTHLY))
-    return daily, monthly
+    return {
+        DAILY: days_from_subtotals(subtotals),
+        MONTHLY: months_from_subtotals(subtotals, layout=layout),
+    }
 
 
 def export_periods(periods: DataFrame, folder: str) -> None:
     """Export a daily or monthly table in calendar order."""
     calendar = [name for name in ("formatted_date", "year", "month") if name in periods.columns]
     write_export(periods.orderBy(calendar), folder)
-
-
-def _once(spark: SparkSession, marker: str, action: Callable[[], str | None]) -> str:
-    """Run ``action`` unless its marker exists, and return the note that it left there."""
-    note = storage.read_marker(spark, marker)
-    if note is None:
-        note = action() or ""
-        storage.write_marker(spark, marker, note)
-        log.info("Reached %s", marker)
-    return note

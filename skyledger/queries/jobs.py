@@ -1,6 +1,7 @@
 """The batch jobs, each run from end to end on a fresh target."""
 
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.time import instant_literal, month_label
+from skyledger.monitoring.tables import COLUMN_SUMMARY, summarize_columns
 from skyledger.operators.arrivals import arrival_batches, received_before
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.readings import by_station_day, timed_readings
@@ -26,6 +28,7 @@ from skyledger.plans.etl import (
 )
 from skyledger.plans.incremental import IncrementalDaily
 from skyledger.plans.loading import append_with_ids, with_id
+from skyledger.plans.reconciliation import HISTORY, reconcile_sources
 from skyledger.plans.reruns import rerun_changes
 from skyledger.plans.revisions import RevisedMonths, RevisedReadings
 from skyledger.plans.station_etl import run_per_station
@@ -34,7 +37,7 @@ from skyledger.schema import RECORD
 from skyledger.sources import datasets
 from skyledger.sources.csv_export import read_export
 from skyledger.sources.deliveries import land_files
-from skyledger.sources.tables import no_rows
+from skyledger.sources.tables import no_rows, quoted
 from skyledger.storage import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -76,8 +79,7 @@ def weather_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_etl_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly table after a lenient run over the archives and their stand-in CSV files."""
-    source, target = _landed_archives(spark, data_dir), _new_target(spark)
-    land_files(datasets.read_stored_csv_files(spark, data_dir), source, "csv")
+    source, target = _landed_deliveries(spark, data_dir), _new_target(spark)
     with _refusal_logged():
         run_replace(source, target)
     layout = monthly_table(_no_readings(spark), layout=MonthlyLayout.PLAIN)
@@ -94,6 +96,36 @@ def weather_etl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return days
 
 
+def weather_etl_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL users find in the catalog's tables after two runs of each loading job.
+
+    The second appending run is stopped between its loads and then resumed.
+    """
+    source = _landed_deliveries(spark, data_dir)
+    targets = {mode: _new_catalog_target(spark) for mode in ("append", "replace")}
+    _attempt_append(source, targets["append"], run_name="first")
+    for last_stage in ("load_daily", "load_monthly"):
+        _attempt_append(source, targets["append"], run_name="second", stop_after=last_stage)
+        with _refusal_logged():
+            run_replace(source, targets["replace"])
+
+    layout = StructType.fromDDL(f"mode string, table_name string, {COLUMN_SUMMARY}")
+    described = no_rows(spark, layout)
+    for mode, target in targets.items():
+        for name in (DAILY, MONTHLY):
+            if target.table(name).exists():
+                summary = summarize_columns(spark.sql(f"SELECT * FROM {target.database}.{name}"))
+                described = described.union(summary.select(F.lit(mode), F.lit(name), "*"))
+    return described
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history from the feed, the archives and the plain files, with their conflicts marked."""
+    feed, target = datasets.read_readings(spark, data_dir), _new_target(spark)
+    reconcile_sources(feed, _landed_deliveries(spark, data_dir), target)
+    return target.table(HISTORY).read()
+
+
 def station_weather_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table of the stations that pass the strict checks on their own."""
     target = _new_target(spark)
@@ -171,6 +203,18 @@ def _new_target(spark: SparkSession) -> Target:
     return Target(spark, scratch_folder(spark, "target"))
 
 
+def _new_catalog_target(spark: SparkSession) -> Target:
+    target = Target(spark, scratch_folder(spark, "target"), f"weather_{uuid.uuid4().hex}")
+    spark.sql(f"CREATE NAMESPACE {target.database} LOCATION {quoted(f'{target.folder}/tables')}")
+    return target
+
+
+def _landed_deliveries(spark: SparkSession, data_dir: str) -> str:
+    folder = _landed_archives(spark, data_dir)
+    land_files(datasets.read_stored_csv_files(spark, data_dir), folder, "csv")
+    return folder
+
+
 def _landed_archives(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "landing")
     land_files(datasets.read_stored_archives(spark, data_dir), folder, "zip")
