@@ -9,17 +9,18 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.operators.statistics import exact_fill_values
 from skyledger.operators.validation import ValidationError
 from skyledger.plans import etl
+from skyledger.plans.reconciliation import reconcile_sources
 from skyledger.plans.station_etl import run_per_station
 from skyledger.queries.catalog import all_queries
-from skyledger.schema import CONDITIONS, RECORD
+from skyledger.schema import RECORD
 from skyledger.session import build_session
 from skyledger.sources.csv_export import write_export
 from skyledger.sources.datasets import read_readings, read_stations
-from skyledger.sources.deliveries import delivered_schema, stream_files
+from skyledger.sources.deliveries import delivered_schema
 from skyledger.sources.tables import FolderTable
+from skyledger.storage import staging
 from skyledger.streaming import ingest, rollups, watch
 from skyledger.streaming.running import catch_up, keep_running, read_feed
 
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"the {options.name} stream needs --data")
     try:
         options.run(options)
-    except (etl.NoDeliveriesError, ValidationError) as refusal:
+    except (etl.NoDeliveriesError, etl.BadTimeError, ValidationError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -57,17 +58,27 @@ def _parser() -> argparse.ArgumentParser:
     replace = command("replace", _replace, "replace both tables unless the check fails")
     export = command("export", _export, "drop duplicates and write CSV exports only")
     stream = command("stream", _stream, "run a streaming job over the files that land")
-    for job in (append, replace, export, stream):
+    reconcile = command("reconcile", _reconcile, "combine the feed's history with the deliveries")
+    for job in (append, replace, export, stream, reconcile):
         job.add_argument("--source", required=True, help="folder in which the input lands")
         job.add_argument("--target", required=True, help="folder for exports, tables and progress")
     for job in (append, replace, export):
         job.add_argument("--all-columns", action="store_true", help="also keep unknown columns")
         job.add_argument("--database", help="keep the tables in this database of the catalog")
+        job.add_argument(
+            "--time-format",
+            action="append",
+            default=[],
+            help="a pattern such as 'dd/MM/yyyy HH:mm', in place of the usual form; repeatable",
+        )
+        job.add_argument("--strict-times", action="store_true", help="stop at a bad time")
+    append.add_argument("--plain", action="store_true", help="read plain CSV files, not archives")
     append.add_argument("--run-name", help="use the same name again to resume a stopped run")
     append.add_argument("--stop-after", choices=etl.APPEND_STAGES, default=etl.APPEND_STAGES[-1])
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--data", help="data folder with the history and the station register")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    reconcile.add_argument("--data", required=True, help="folder of the raw Parquet tables")
 
     stations = command("stations", _stations, "run the full job for each station on its own")
     stations.add_argument("--data", required=True, help="folder of the raw Parquet tables")
@@ -83,7 +94,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _append(options: argparse.Namespace) -> None:
-    etl.run_append(**_job(options), run_name=options.run_name, stop_after=options.stop_after)
+    stages = {"run_name": options.run_name, "stop_after": options.stop_after}
+    etl.run_append(**_job(options), **stages, plain=options.plain)
 
 
 def _replace(options: argparse.Namespace) -> None:
@@ -101,9 +113,16 @@ def _job(options: argparse.Namespace) -> dict:
         "source": options.source,
         "target": etl.Target(spark, options.target, options.database),
         "schema": delivered_schema(spark, options.source) if options.all_columns else RECORD,
+        "times": etl.Times(tuple(options.time_format), options.strict_times),
     }
 
 
+def _reconcile(options: argparse.Namespace) -> None:
+    spark = build_session()
+    target = etl.Target(spark, options.target)
+    reconcile_sources(read_readings(spark, options.data), options.source, target)
+
+
 def _stations(options: argparse.Namespace) -> None:
     spark = build_session()
     run_per_station(read_readings(spark, options.data), etl.Target(spark, options.target))
@@ -111,25 +130,28 @@ def _stations(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     spark = build_session()
-    job, progress = _streaming_job(spark, options), f"{options.target}/progress/{options.name}"
+    progress = f"{options.target}/progress/{options.name}"
+    job = _streaming_job(spark, options, progress)
     if options.every:
         keep_running(spark, job, progress, options.every).awaitTermination()
     else:
         catch_up(spark, job, progress)
 
 
-def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> DataStreamWriter:
+def _streaming_job(
+    spark: SparkSession, options: argparse.Namespace, progress: str
+) -> DataStreamWriter:
     def table(name: str, partition_by: Column | None = None) -> FolderTable:
         return FolderTable(spark, f"{options.target}/tables/{name}", partition_by)
 
     if options.name == "archives":
-        files = stream_files(spark, options.source, "zip")
-        return ingest.ingest_archives(files, table("records"), table("unreadable_deliveries"))
+        unreadable = table("unreadable_deliveries")
+        return ingest.ingest_archives(options.source, table("records"), unreadable)
 
     feed = read_feed(spark, options.source)
     match options.name:
         case "clean":
-            fill_values = exact_fill_values(read_readings(spark, options.data), CONDITIONS)
+            fill_values = ingest.frozen_fill_values(read_readings(spark, options.data), progress)
             return ingest.clean_feed(feed, fill_values, table("cleaned"), table("untimed"))
         case "distinct":
             return ingest.deduplicate_feed(feed, table("distinct"))
@@ -141,19 +163,21 @@ def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> DataStre
         case "conditions":
             return watch.track_conditions(feed, table("conditions"))
         case "gales":
-            return watch.track_gales(feed, table("gales"))
+            return watch.track_gales(feed, watch.episode_table(spark, table("gales").folder))
         case _:
             return watch.watch_quality(feed, read_stations(spark, options.data), table("quality"))
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](build_session(), options.data)
-    if options.output is None:
-        result.show()
-    elif options.format == "csv":
-        write_export(result, options.output)
-    else:
-        result.write.parquet(options.output)
+    spark = build_session()
+    with staging(spark):
+        result = all_queries()[options.name](spark, options.data)
+        if options.output is None:
+            result.show()
+        elif options.format == "csv":
+            write_export(result, options.output)
+        else:
+            result.write.parquet(options.output)
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -9,11 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.time import month_label
 from skyledger.operators.arrivals import arrival_batches, received_before
 from skyledger.operators.readings import with_instant
-from skyledger.operators.statistics import exact_fill_values
 from skyledger.queries import CUTOFF
-from skyledger.schema import CONDITIONS
 from skyledger.sources.datasets import read_readings, read_stations, read_stored_archives
-from skyledger.sources.deliveries import land_files, stream_files
+from skyledger.sources.deliveries import land_files
 from skyledger.sources.tables import FolderTable
 from skyledger.storage import scratch_folder
 from skyledger.streaming import ingest, rollups, watch
@@ -28,8 +26,8 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     records, unreadable = _new_table(spark), _new_table(spark)
     for batch in arrival_batches(read_stored_archives(spark, data_dir), BATCHES):
         land_files(batch, f"{folder}/landing", "zip")
-        files = stream_files(spark, f"{folder}/landing", "zip")
-        catch_up(spark, ingest.ingest_archives(files, records, unreadable), f"{folder}/progress")
+        job = ingest.ingest_archives(f"{folder}/landing", records, unreadable)
+        catch_up(spark, job, f"{folder}/progress")
     return (
         with_instant(records.read())
         .groupBy("delivery_id")
@@ -44,10 +42,15 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed, cleaned with the fill values of what was received before the cutoff."""
-    history = read_readings(spark, data_dir).filter(received_before(CUTOFF))
-    fill_values = exact_fill_values(history, CONDITIONS)
+    readings, folder = read_readings(spark, data_dir), scratch_folder(spark, "stream")
+    history = readings.filter(received_before(CUTOFF))
     cleaned, quarantine = _new_table(spark), _new_table(spark)
-    _replay(spark, data_dir, lambda feed: ingest.clean_feed(feed, fill_values, cleaned, quarantine))
+
+    def job(feed: DataFrame) -> DataStreamWriter:
+        fill_values = ingest.frozen_fill_values(history, f"{folder}/progress")
+        return ingest.clean_feed(feed, fill_values, cleaned, quarantine)
+
+    replay(arrival_batches(readings, BATCHES), folder, job)
     return cleaned.read()
 
 
@@ -76,10 +79,7 @@ def stream_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour windows of arrival time in which an area sent faulty readings."""
     stations, alerts = read_stations(spark, data_dir), _new_table(spark)
-    # The history is replayed in order of arrival, so no row ever falls behind the watermark.
-    _replay(
-        spark, data_dir, lambda feed: watch.watch_quality(feed, stations, alerts, watermark="1 day")
-    )
+    _replay(spark, data_dir, lambda feed: watch.watch_quality(feed, stations, alerts))
     return alerts.read()
 
 
@@ -92,7 +92,7 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gale_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's episodes of Near Gale or stronger wind."""
-    episodes = _new_table(spark)
+    episodes = watch.episode_table(spark, scratch_folder(spark, "table"))
     _replay(spark, data_dir, lambda feed: watch.track_gales(feed, episodes))
     return episodes.read()
 

@@ -1,23 +1,26 @@
 """Streams that pass rows on: unpacked, cleaned or freed of repeats. Each row is stored once."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.readings import READING_KEY, null_missing, timed_readings, with_instant
-from skyledger.operators.statistics import FillValues
+from skyledger.operators.statistics import FillValues, exact_fill_values
 from skyledger.schema import CONDITIONS
-from skyledger.sources.deliveries import Unpacked, unpack_archives
+from skyledger.sources.deliveries import Unpacked, empty_archives, stream_files, unpack_archives
 from skyledger.sources.tables import FolderTable
-from skyledger.streaming.running import batch_load
+from skyledger.storage import checkpoint, read_marker, write_marker
+from skyledger.streaming.running import batch_load, for_each_batch
 
+_EMPTY_ARCHIVES_LOAD = "empty-archives"
 
-def ingest_archives(
-    files: DataFrame, records: FolderTable, unreadable: FolderTable
-) -> DataStreamWriter:
-    """Append the typed records of each archive from ``stream_files``, and list the broken ones."""
-    incoming = unpack_archives(files)
+
+def ingest_archives(folder: str, records: FolderTable, unreadable: FolderTable) -> DataStreamWriter:
+    """Append the typed records of each archive that lands in ``folder``; list the broken ones."""
+    incoming = unpack_archives(stream_files(records.spark, folder, "zip"))
     records.create(incoming.records.schema)
     unreadable.create(incoming.unreadable.schema)
 
@@ -28,8 +31,21 @@ def ingest_archives(
             unreadable.append(unpacked.unreadable, batch_load(batch_id))
         finally:
             batch.unpersist()
+        listed = unreadable.read([_EMPTY_ARCHIVES_LOAD])
+        new = checkpoint(empty_archives(records.spark, folder).join(listed, "path", "left_anti"))
+        if not new.isEmpty():
+            receipts = listed.unionByName(unpack_archives(new).unreadable)
+            unreadable.append(checkpoint(receipts), _EMPTY_ARCHIVES_LOAD)
+
+    return for_each_batch(incoming.rows, store)
+
 
-    return incoming.rows.writeStream.foreachBatch(store)
+def frozen_fill_values(history: DataFrame, progress_folder: str) -> FillValues:
+    """The fill values of the history as it was when the stream with this progress first started."""
+    spark, path = history.sparkSession, f"{progress_folder}/fill_values.json"
+    if read_marker(spark, path) is None:
+        write_marker(spark, path, json.dumps(exact_fill_values(history, CONDITIONS)))
+    return json.loads(read_marker(spark, path))
 
 
 def clean_feed(
@@ -47,7 +63,7 @@ def clean_feed(
         cleaned.append(rows.filter(timed), batch_load(batch_id))
         quarantine.append(with_instant(batch).filter(~timed).drop("instant"), batch_load(batch_id))
 
-    return feed.writeStream.foreachBatch(store)
+    return for_each_batch(feed, store)
 
 
 def deduplicate_feed(feed: DataFrame, distinct: FolderTable) -> DataStreamWriter:

@@ -1,20 +1,32 @@
 """Streams that keep the daily and the monthly table current."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions.time import month_of
 from skyledger.operators.readings import by_station_day, null_missing, timed_readings, with_instant
-from skyledger.operators.rollups import merged_mean, merged_totals, months_from_subtotals, totals
-from skyledger.operators.statistics import as_fill_values, summarize_counts
+from skyledger.operators.rollups import (
+    merged_mean,
+    merged_totals,
+    monthly_subtotals,
+    months_from_subtotals,
+    totals,
+)
+from skyledger.operators.statistics import (
+    FillValues,
+    as_fill_values,
+    summarize_counts,
+    value_counts,
+)
 from skyledger.operators.subtotals import fill_totals
 from skyledger.schema import DAILY_MEANS, MONTHLY_MEANS
 from skyledger.sources.tables import FolderTable
 from skyledger.storage import checkpoint
-from skyledger.streaming.running import batch_load
+from skyledger.streaming.running import batch_load, for_each_batch
+from skyledger.streaming.tally import Tally
 
 DAILY_COLUMNS = (
     "station_id",
@@ -25,6 +37,8 @@ DAILY_COLUMNS = (
 )
 
 _DAY_KEY = ["station_id", "day"]
+# Values within about one part in so many of each other form a range.
+_RANGE_PRECISION = 2048
 
 
 def maintain_daily(
@@ -52,32 +66,39 @@ def maintain_daily(
         fresh = increments.join(absorbed, _DAY_KEY, "left_anti")
         daily.replace_partitions(_merge_days(stored.unionByName(fresh)))
 
-    return feed.writeStream.foreachBatch(store)
+    return for_each_batch(feed, store)
 
 
 def maintain_monthly(feed: DataFrame, monthly: FolderTable) -> DataStreamWriter:
     """Keep the monthly table equal to a full recompute over everything received so far.
 
-    New rows move the medians and so the filled values of every month. The state therefore
-    holds unfilled totals per month and a count per distinct value, and the gaps are filled anew
-    from those after each batch. No reading is read twice.
+    New rows move the medians and so the filled values of every month. Three tallies beside the
+    table make that cheap: unfilled totals per month, a count per distinct value, and a count per
+    range of values. Only the second grows with the feed, and of that a batch reads just the
+    ranges that hold a median. No reading is read twice.
     """
-    # Each reading is counted once for its month and once for the value of each measure.
-    rows = null_missing(with_instant(feed)).select(
-        "*", F.posexplode(F.array(*MONTHLY_MEANS, F.lit(None))).alias("index", "number")
+    months, values, ranges = (
+        Tally(monthly.spark, f"{monthly.folder}/tallies/{name}", keys)
+        for name, keys in {
+            "months": ["month", "precip_type"],
+            "values": ["column_name", "range", "number"],
+            "ranges": ["column_name", "range", "text"],
+        }.items()
     )
-    for_month = F.col("index") == len(MONTHLY_MEANS)
-    tallies = rows.groupBy(
-        "index",
-        "number",
-        F.when(for_month, month_of(F.col("instant"))).alias("month"),
-        F.when(for_month, F.col("precip_type")).alias("precip_type"),
-    ).agg(F.count("*").alias("readings"), *totals(MONTHLY_MEANS))
+    number = F.col("number")
+    its_range = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _RANGE_PRECISION)
 
-    def store(state: DataFrame, _: int) -> None:
-        monthly.upsert(_filled_months(checkpoint(state)), ["month"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counts = value_counts(batch, ["precip_type", *MONTHLY_MEANS])
+        counts = checkpoint(counts.withColumn("range", its_range))
+        fills = _fill_values(
+            ranges.add(batch_id, counts.drop("number")), values.add(batch_id, counts.drop("text"))
+        )
+        subtotals = monthly_subtotals(null_missing(with_instant(batch)), "instant")
+        filled = fill_totals(months.add(batch_id, subtotals), fills)
+        monthly.upsert(months_from_subtotals(filled, counted=True), ["month"])
 
-    return tallies.writeStream.outputMode("complete").foreachBatch(store)
+    return for_each_batch(feed, store)
 
 
 def _day_totals(timed: DataFrame, batch_id: int) -> DataFrame:
@@ -100,11 +121,19 @@ def _merge_days(parts: DataFrame) -> DataFrame:
     )
 
 
-def _filled_months(tallies: DataFrame) -> DataFrame:
-    column_name = F.lit([*MONTHLY_MEANS, "precip_type"])[F.col("index")].alias("column_name")
-    counts = tallies.groupBy(column_name, "number", F.col("precip_type").alias("text")).agg(
-        F.sum("readings").alias("n")
-    )
-    fills = as_fill_values(summarize_counts(counts))
-    subtotals = fill_totals(tallies.filter(F.col("month").isNotNull()), fills)
-    return months_from_subtotals(subtotals, counted=True)
+def _fill_values(ranges: DataFrame, values: DataFrame) -> FillValues:
+    """The exact medians and the mode, from the values of the middle ranges alone."""
+    n, column = F.col("n"), Window.partitionBy("column_name")
+    sizes = ranges.dropna(subset="range").groupBy("column_name", "range").agg(F.sum(n).alias("n"))
+    through, total = F.sum(n).over(column.orderBy("range")), F.sum(n).over(column)
+    # To the median, the values on either side of the middle might as well be infinite.
+    side = F.when(2 * through < total, -math.inf).when(2 * (through - n) > total, math.inf)
+    sides = checkpoint(sizes.withColumn("number", side))
+
+    in_middle = F.lit(False)
+    for row in sides.filter(F.col("number").isNull()).collect():
+        in_middle |= (F.col("column_name") == row.column_name) & (F.col("range") == row.range)
+    numbers = values.filter(in_middle).unionByName(sides.dropna(subset="number"))
+    counts = numbers.unionByName(ranges.dropna(subset="text"), allowMissingColumns=True)
+    merged = counts.groupBy("column_name", "number", "text").agg(F.sum(n).alias("n"))
+    return as_fill_values(summarize_counts(merged))

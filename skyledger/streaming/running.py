@@ -1,14 +1,14 @@
 """Feeding streams and running them."""
 
 import threading
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.schema import READING
 from skyledger.sources.deliveries import file_stream
+from skyledger.storage import default_settings, staging
 
 _STARTING = threading.Lock()
 
@@ -49,37 +49,36 @@ def replay(
         catch_up(spark, job(read_feed(spark, f"{folder}/feed")), f"{folder}/progress")
 
 
+def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A job that hands each batch and its id to ``store``, and then releases what that staged."""
+
+    def tidily(batch: DataFrame, batch_id: int) -> None:
+        with staging(batch.sparkSession):
+            store(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(tidily)
+
+
 def batch_load(batch_id: int) -> str:
     """The name under which a batch is appended, so that a repeated batch replaces itself."""
     return f"batch-{batch_id}"
 
 
 def _start(spark: SparkSession, job: DataStreamWriter, progress_folder: str) -> StreamingQuery:
-    with _STARTING, _state_defaults(spark):
+    with _STARTING, default_settings(spark, _state_defaults(spark)):
         return job.option("checkpointLocation", progress_folder).start()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query copies as it starts. Those that the session has set are left alone."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings that a query copies as it starts."""
     defaults = {
         # State that may outgrow the heap is kept on disk, and only its changes are uploaded.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # A busy station's rows are merged into sessions before they are shuffled to one task.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never coalesced, and Spark's 200 would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return defaults

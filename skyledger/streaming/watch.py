@@ -2,17 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions.time import add_zone, drop_zone
+from skyledger.functions.time import add_zone, drop_zone, epoch_micros, month_label
 from skyledger.functions.wind import wind_strength
 from skyledger.operators.lookup import with_area
 from skyledger.operators.readings import null_missing, timed_readings, with_instant
 from skyledger.operators.validation import HUMIDITY_IN_RANGE, TEMPERATURE_IN_RANGE
 from skyledger.schema import CONDITIONS, WIND_CLASSES
 from skyledger.sources.tables import FolderTable
+from skyledger.storage import checkpoint
+from skyledger.streaming.running import batch_load, for_each_batch
 
 
 def track_conditions(feed: DataFrame, conditions: FolderTable) -> DataStreamWriter:
@@ -24,9 +26,12 @@ def track_conditions(feed: DataFrame, conditions: FolderTable) -> DataStreamWrit
         .select("station_id", "latest.*")
         .withColumn("wind_strength", wind_strength(F.col("wind_speed_kmh")))
     )
-    return latest.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: conditions.upsert(changed, ["station_id"])
-    )
+    return _upserting(latest, conditions, ["station_id"])
+
+
+def episode_table(spark: SparkSession, folder: str) -> FolderTable:
+    """The table that ``track_gales`` keeps, stored by the month in which an episode ends."""
+    return FolderTable(spark, folder, partition_by=month_label(F.col("episode_end")))
 
 
 def track_gales(
@@ -37,25 +42,64 @@ def track_gales(
 ) -> DataStreamWriter:
     """Keep one row per episode of high wind at a station, open episodes included.
 
-    There is no watermark, because a reading that is months late may still join two episodes.
-    The state is one row per episode.
+    A reading that is months late may still join two episodes, so nothing is ever final. Instead
+    of holding state, each batch merges its own episodes with the stored ones that they can touch,
+    and rewrites only the months that change. ``episodes`` must be an ``episode_table``.
     """
-    speed = F.col("wind_speed_kmh")
-    lull = F.session_window("instant", f"{max_lull.total_seconds()} seconds")
-    sessions = (
-        timed_readings(null_missing(feed).filter(speed > above_kmh))
-        .groupBy("station_id", lull)
-        .agg(
-            F.min("instant").alias("episode_start"),
-            F.max("instant").alias("episode_end"),
-            F.count("*").alias("readings"),
-            F.max(speed).alias("peak_wind_kmh"),
-            wind_strength(F.max(speed)).alias("peak_strength"),
+    start, end, speed = F.col("episode_start"), F.col("episode_end"), F.col("wind_speed_kmh")
+    # The readings of one slot belong together, so a busy station shrinks before the shuffle.
+    slot = F.floor(epoch_micros(F.col("instant")) / max(max_lull // timedelta(microseconds=1), 1))
+
+    def revised(batch: DataFrame) -> tuple[DataFrame, list[str]]:
+        gusts = timed_readings(null_missing(batch).filter(speed > above_kmh))
+        pieces = checkpoint(
+            gusts.groupBy("station_id", slot.alias("slot")).agg(
+                F.min("instant").alias("episode_start"),
+                F.max("instant").alias("episode_end"),
+                F.count("*").alias("readings"),
+                F.max(speed).alias("peak_wind_kmh"),
+                wind_strength(F.max(speed)).alias("peak_strength"),
+            )
+        ).drop("slot")
+        episodes.create(pieces.schema)
+        (earliest,) = pieces.agg(month_label(F.min(start) - max_lull)).first()
+        in_reach = [month for month in episodes.partitions() if earliest and month >= earliest]
+        stored = episodes.read(in_reach).join(pieces, "station_id", "left_semi")
+
+        parts = pieces.withColumn("stored_in", F.lit(None).cast("string")).unionByName(
+            stored.withColumn("stored_in", month_label(end))
         )
-        .drop("session_window")
+        changed = checkpoint(_joined_episodes(parts, max_lull).filter("is_changed"))
+        concerned = F.explode(F.array_append("stored_in", month_label(end)))
+        months = [month for (month,) in changed.select(concerned).distinct().collect()]
+        replaced = changed.select("station_id", F.explode("stored_starts").alias("episode_start"))
+        others = episodes.read(months).join(replaced, replaced.columns, "left_anti")
+        return others.unionByName(changed.select(pieces.columns)), months
+
+    return for_each_batch(
+        feed, lambda batch, number: episodes.revise_once(batch_load(number), lambda: revised(batch))
     )
-    return sessions.writeStream.outputMode("complete").foreachBatch(
-        lambda state, _: episodes.replace(state)
+
+
+def _joined_episodes(parts: DataFrame, max_lull: timedelta) -> DataFrame:
+    """Merge a station's parts of episodes, of which the calendar allows only a few for each day."""
+    start, is_stored = F.col("episode_start"), F.col("stored_in").isNotNull()
+    in_order = Window.partitionBy("station_id").orderBy(start)
+    blew_until = F.max("episode_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        parts.withColumn("after_lull", start - blew_until > max_lull)
+        .withColumn("episode", F.count_if("after_lull").over(in_order))
+        .groupBy("station_id", "episode")
+        .agg(
+            F.min(start).alias("episode_start"),
+            F.max("episode_end").alias("episode_end"),
+            F.sum("readings").alias("readings"),
+            F.max("peak_wind_kmh").alias("peak_wind_kmh"),
+            wind_strength(F.max("peak_wind_kmh")).alias("peak_strength"),
+            F.bool_or(~is_stored).alias("is_changed"),
+            F.collect_set("stored_in").alias("stored_in"),
+            F.collect_list(F.when(is_stored, start)).alias("stored_starts"),
+        )
     )
 
 
@@ -65,18 +109,14 @@ def watch_quality(
     alerts: FolderTable,
     length: str = "24 hours",
     step: str = "6 hours",
-    watermark: str | None = None,
 ) -> DataStreamWriter:
     """Keep a row per area and sliding window of arrival time in which a check has failed.
 
-    The state is a few counters per area and window. Pass a ``watermark`` to retire old windows
-    if the feed is known to be in order of arrival to within that delay. The register is read
-    once, when the stream starts.
+    The state is a few counters per area and window, so no window is ever retired and every row
+    counts, in whatever order the files land. The register is read once, when the stream starts.
     """
     rows = with_area(with_instant(feed), stations, spread_by="obs_id")
     rows = rows.withColumn("arrival", add_zone(F.col("received_at")))
-    if watermark is not None:
-        rows = rows.withWatermark("arrival", watermark)
     faults = {
         "bad_times": F.col("instant").isNull(),
         "bad_temperatures": TEMPERATURE_IN_RANGE.is_broken(rows),
@@ -91,6 +131,9 @@ def watch_quality(
         .filter(F.greatest(*faults) > 0)
         .select("area", drop_zone(F.col("window.start")).alias("window_start"), "readings", *faults)
     )
-    return windows.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: alerts.upsert(changed, ["area", "window_start"])
-    )
+    return _upserting(windows, alerts, ["area", "window_start"])
+
+
+def _upserting(aggregates: DataFrame, table: FolderTable, keys: list[str]) -> DataStreamWriter:
+    job = for_each_batch(aggregates, lambda changed, _: table.upsert(changed, keys))
+    return job.outputMode("update")

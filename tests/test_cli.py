@@ -52,7 +52,7 @@ def test_a_stream_that_needs_the_data_folder_says_so(capsys):
 
 
 def test_a_stream_that_keeps_running_picks_up_new_files(spark, tmp_path):
-    feed, gales = str(tmp_path / "feed"), FolderTable(spark, str(tmp_path / "gales"))
+    feed, gales = str(tmp_path / "feed"), watch.episode_table(spark, str(tmp_path / "gales"))
     frame(spark, [FAULTY_GALE]).write.parquet(feed)
     job = watch.track_gales(running.read_feed(spark, feed, max_batch_bytes=10**6), gales)
     query = running.keep_running(spark, job, str(tmp_path / "progress"), "100 milliseconds")

@@ -1,15 +1,20 @@
 """The full job. Expected tables come from the SQL, over records that the standard library read."""
 
+from collections import Counter
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from skyledger import cli, storage
+from skyledger.operators.readings import null_missing
 from skyledger.operators.validation import ValidationError
 from skyledger.plans import etl
-from skyledger.queries import jobs
+from skyledger.plans.reconciliation import HISTORY, UNPLACED
+from skyledger.queries import cleaning, jobs, rollups
 from skyledger.queries.catalog import expected_sql, with_shared_tables
 from skyledger.schema import SOURCE_HEADERS
+from skyledger.sources.csv_export import read_export
 from tests.building import (
     csv_members_in,
     csv_text,
@@ -135,6 +140,98 @@ def test_a_run_resumes_even_if_it_died_between_a_load_and_its_marker(source, tar
     assert files_in(target.folder) == finished
 
 
+def test_a_run_resumes_without_the_shared_folder(spark, source, target, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "expiring"))
+        etl.run_append(str(source), target, run_name="night", stop_after="extract")
+    assert not files_in(tmp_path / "expiring")
+    etl.run_append(str(tmp_path / "nowhere"), target, run_name="night", stop_after="load_daily")
+    assert target.table(etl.DAILY).read().count() == 2
+
+
+@pytest.mark.parametrize("job", [etl.run_append, etl.run_replace, etl.run_export])
+def test_a_finished_job_leaves_no_staged_copy(spark, source, target, job):
+    before = files_in(storage.shared_folder(spark).removeprefix("file:"))
+    job(str(source), target)
+    assert files_in(storage.shared_folder(spark).removeprefix("file:")).keys() <= before.keys()
+    assert not [path for path in files_in(target.folder) if "/records-" in path]
+
+
+def test_other_time_formats_leniently_and_strictly(spark, tmp_path, target, monkeypatch, caplog):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    good = ["2023-01-31", " 01/02/2023 23:59 "]
+    bad = ["1/2/2023 10:00", "2023-02-30", "2023-03-01 10:00:00", "01/03/2023 24:00", "0000-01-01"]
+    rows = [reading(number, time) for number, time in enumerate([*good, *bad, None])]
+    (tmp_path / "1.csv").write_text(csv_text(rows))
+    command = ["append", "--plain", "--source", str(tmp_path), "--target", target.folder]
+    command += ["--time-format", "yyyy-MM-dd", "--time-format", "dd/MM/yyyy HH:mm"]
+
+    assert cli.main([*command, "--strict-times"]) == 1
+    assert "5 records have a bad time, such as '0000-01-01'" in caplog.text
+    assert not files_in(target.folder)
+    assert cli.main(command) == 0
+    days = target.table(etl.DAILY).read().select("id", "formatted_date")
+    assert_same_rows(days, [(1, date(2023, 1, 31)), (2, date(2023, 2, 1))])
+
+
+def test_catalog_tables_have_exactly_the_declared_columns(spark, tmp_path):
+    archive = {"delivery_id": 1, "zip_bytes": zipped({"a.csv": csv_text(TWO_DAYS)})}
+    found = jobs.weather_etl_catalog(spark, write_network(tmp_path, archives=[archive])).collect()
+    assert Counter((row.mode, row.table_name, row.row_count) for row in found) == {
+        ("append", etl.DAILY, 4): 13,
+        ("append", etl.MONTHLY, 4): 8,
+        ("replace", etl.DAILY, 2): 12,
+        ("replace", etl.MONTHLY, 2): 8,
+    }
+    assert sorted(found)[:2] == [
+        ("append", etl.DAILY, 1, "id", "bigint", 4, 2.5, None, None),
+        ("append", etl.DAILY, 2, "formatted_date", "date", 4, None, "2023-01-31", "2023-02-01"),
+    ]
+
+
+def test_sources_close_each_others_gaps(spark, source, target, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    feed = [
+        reading(7, "2023-01-31 10:00:00", temperature_c=3.0),
+        reading(8, "2023-01-31 11:00:00+01:00", temperature_c=11.0, humidity=55, precip_type="NA"),
+        reading(9, "soon"),
+    ]
+    in_files = [
+        reading(None, "2023-02-01 10:00:00", temperature_c=10.0),
+        reading(1, "2023-02-01 10:00:00", temperature_c=11.5),
+        reading(None, "2023-02-02 10:00:00", temperature_c=85.0, precip_type=None),
+        reading(2, "2023-02-02 10:00:00", station_id=None),
+    ]
+    (source / "1.csv").write_text(csv_text(in_files))
+    (source / "2.zip").write_bytes(b"")
+    folders = ["--source", str(source), "--data", write_network(tmp_path / "data", readings=feed)]
+    assert cli.main(["reconcile", *folders, "--target", target.folder]) == 0
+
+    columns = ["instant", "precip_type", "temperature_c", "humidity", "sources", "conflict"]
+    assert_same_rows(
+        target.table(HISTORY).read().select(columns),
+        [
+            (datetime(2023, 1, 31, 10), "rain", 11.0, 0.5, "feed,archive", False),
+            (datetime(2023, 2, 1, 10), "rain", 10.0, 0.5, "archive,file", True),
+            (datetime(2023, 2, 2, 10), None, None, 0.5, "file", False),
+        ],
+    )
+    unplaced = target.table(UNPLACED).read().select("source", "obs_id")
+    assert_same_rows(unplaced, [("feed", 9), ("file", 2)])
+    assert_same_rows(target.table(etl.UNREADABLE).read().select("delivery_id"), [(2,)])
+
+
+@pytest.mark.parametrize(
+    "topic, name",
+    [(cleaning, "clean_weather"), (rollups, "daily_weather"), (rollups, "monthly_weather")],
+)
+def test_the_exports_of_queries_read_back(spark, odd_dir, tmp_path, monkeypatch, topic, name):
+    monkeypatch.setattr(topic, "scratch_folder", lambda *_: str(tmp_path))
+    result = getattr(topic, name)(spark, odd_dir)
+    exported = read_export(spark, str(tmp_path), result.schema)
+    assert_same_rows(exported, null_missing(result, result.columns))
+
+
 def test_a_run_name_cannot_leave_the_target(source, target):
     with pytest.raises(ValueError, match="folder name"):
         etl.run_append(str(source), target, run_name="../elsewhere")

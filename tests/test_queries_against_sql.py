@@ -28,6 +28,8 @@ NETWORKS = {
         "station_groups",
         "monthly_backfill",
         "stream_monthly_upsert",
+        "stream_gale_episodes",
+        "storm_systems",
     ],
 }
 CASES = [(network, name) for network, names in NETWORKS.items() for name in names]
@@ -66,6 +68,21 @@ def test_query_matches_its_sql(comparisons, network, name):
     assert rows > 0 or network == "empty", "the comparison proves nothing"
 
 
+@pytest.mark.parametrize(
+    "name, exchanges",
+    [
+        ("join_daily", 1),
+        ("drop_duplicates", 1),
+        ("temperature_spikes", 2),
+        ("pressure_tendency", 2),
+        ("hourly_interpolation", 2),
+        ("precip_forward_fill", 2),
+    ],
+)
+def test_plans_shuffle_no_more_than_they_did(spark, odd_dir, name, exchanges):
+    assert physical_plan(QUERIES[name](spark, odd_dir)).count("Exchange ") == exchanges
+
+
 def test_every_statement_belongs_to_a_documented_query():
     assert set(SQL) <= set(QUERIES)
     assert all(query.__doc__ for query in QUERIES.values())

@@ -12,8 +12,17 @@ from skyledger import cli
 from skyledger.queries import streams
 from skyledger.queries.catalog import expected_sql, with_shared_tables
 from skyledger.sources.tables import FolderTable
-from skyledger.streaming import ingest, rollups, running
-from tests.building import MILD, csv_members_in, frame, reading, stored_rows, write_network
+from skyledger.streaming import ingest, rollups, running, watch
+from skyledger.streaming.tally import Tally
+from tests.building import (
+    MILD,
+    csv_members_in,
+    files_in,
+    frame,
+    reading,
+    stored_rows,
+    write_network,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 INGESTED = with_shared_tables("""
@@ -70,6 +79,7 @@ def rough_feed(monkeypatch):
         "stream_monthly_upsert",
         "stream_latest_conditions",
         "stream_gale_episodes",
+        "stream_quality_windows",
     ],
 )
 def test_no_reading_is_lost_or_counted_twice(spark, odd_dir, rough_feed, name):
@@ -140,3 +150,35 @@ def test_the_command_line_sets_late_rows_aside(spark, tmp_path, monkeypatch):
     assert [row.readings for row in daily.read().collect()] == [1]
     assert [row.obs_id for row in late.read().collect()] == [2]
     assert spark.conf.getAll == settings
+
+
+def test_a_late_gust_joins_two_episodes_and_leaves_other_months_alone(spark, tmp_path):
+    def gusts(*times: str):
+        return frame(spark, [reading(1, f"2023-{time}:00:00", wind_speed_kmh=70.0) for time in times])
+
+    episodes = watch.episode_table(spark, str(tmp_path / "episodes"))
+    job = partial(watch.track_gales, episodes=episodes)
+    running.replay([gusts("01-05 00", "02-28 22", "03-01 04", "04-09 00")], str(tmp_path), job)
+    before = files_in(episodes.folder).items()
+    untouched = {(path, time) for path, time in before if "-01/" in path or "-04/" in path}
+
+    running.replay([gusts("03-01 01")], str(tmp_path), job)
+    stored = episodes.read().select(F.month("episode_start"), F.month("episode_end"), "readings")
+    assert_same_rows(stored, [(1, 1, 1), (2, 3, 3), (4, 4, 1)])
+    assert untouched and untouched <= files_in(episodes.folder).items()
+
+
+def test_a_tally_counts_a_repeated_batch_once_and_leaves_its_history_alone(spark, tmp_path):
+    tally = Tally(spark, str(tmp_path), ["key"])
+    for batch_id in (0, 1, 2, 3, 3, 4, 5):
+        history = files_in(tmp_path / "level-2")
+        rows = spark.range(1, numPartitions=1).select(F.lit("a"), F.lit(10**batch_id))
+        sums = tally.add(batch_id, rows.toDF("key", "n"))
+    assert_same_rows(sums, [("a", 1111), ("a", 110_000)])
+    assert history and history == files_in(tmp_path / "level-2")
+
+
+def test_fill_values_stay_frozen_when_the_history_grows(spark, tmp_path):
+    for humidity in (0.25, 0.75):
+        history = frame(spark, [reading(1, None, humidity=humidity)])
+        assert ingest.frozen_fill_values(history, str(tmp_path)) == {**MILD, "humidity": 0.25}
