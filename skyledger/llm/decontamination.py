@@ -9,7 +9,6 @@ benchmark makes it let more through, but it never holds back a true seed.
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np

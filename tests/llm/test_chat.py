@@ -33,7 +33,7 @@ def table(spark, turns):
 
 def plain_audit(turns) -> list[tuple]:
     """All columns but ``formatted_chars``, straight from the rows."""
-    said = [(key, turn is None, turn or 0, role or "", text or "") for key, turn, role, text in turns]
+    said = [(key, at is None, at or 0, role or "", text or "") for key, at, role, text in turns]
     audits = []
     for key, own in groupby(sorted(said, key=lambda row: (str(row[0]), row[1:])), lambda r: r[0]):
         own = [row[-2:] for row in own]

@@ -77,8 +77,9 @@ def test_odd_rows_score_alike_whichever_words_are_broadcast(spark, monkeypatch):
 
 def test_a_single_state_is_a_model_of_smoothed_word_counts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "WORD_SYMBOLS", 1)
+    monkeypatch.setattr(language_model, "_PRIOR_TOKENS", 1e12)
     docs = corpus(spark, [(1, "a a a b"), (2, "a b c")])
-    scored = language_model.score_texts(docs, F.col("doc_id") == 2, states=1, passes=0)
+    scored = language_model.score_texts(docs, F.col("doc_id") == 2, states=1, passes=1)
     mass = 5 + 0.1 * (3 + language_model.SUFFIX_SYMBOLS)
     expected = math.log10(3.1 * 1.1 * 0.1 * 1.1 / mass**4)
     assert scored.filter("held_out").first().score == pytest.approx(expected)

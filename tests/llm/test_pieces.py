@@ -70,7 +70,8 @@ def test_odd_rows_through_spark(spark):
     assert pieces.round_trip_pieces(corpus(spark, []), MODEL).isEmpty()
 
     holes = spark.createDataFrame(pa.table({"ids": [None, [], [None, *LIBRARY.encode("rain")]]}))
-    assert rows_of(pieces.decode_pieces(holes, MODEL).select("decoded")) == [("",), ("",), ("rain",)]
+    decoded = pieces.decode_pieces(holes, MODEL).select("decoded")
+    assert rows_of(decoded) == [("",), ("",), ("rain",)]
 
 
 def test_the_query_gives_the_digests_of_the_library(spark, small_dir):

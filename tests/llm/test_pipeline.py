@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +21,7 @@ def with_documents(medium_dir, tmp_path, monkeypatch):
             pq.write_table(pq.read_table(f"{medium_dir}/{name}"), tmp_path / name)
         schema = pq.read_table(f"{medium_dir}/documents.parquet").schema
         schema = pa.schema([*schema, *((name, pa.string()) for name in ("n_lines", "row", "a.b"))])
-        rows = [{"doc_id": key, "text": text, "n_chars": len(text or "")} for key, text in documents]
+        rows = [{"doc_id": n, "text": text, "n_chars": len(text or "")} for n, text in documents]
         pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / "documents.parquet")
         return str(tmp_path)
 
@@ -30,7 +32,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_dir, with_docum
     sample = dict(stored(medium_dir, "documents", "doc_id", "text"))
     labels = dict(stored(medium_dir, "labels", "doc_id", "quality"))
     good = sorted((key for key in labels if labels[key]), key=lambda key: len(sample[key]))
-    words = sample[good[-1]].split()[::-1]
+    words = sample[good[-1]].split()
+    random.Random(12).shuffle(words)
     item = max((text for (text,) in stored(medium_dir, "benchmark", "text")), key=len)
     # Made-up cases. The second is the first in other lines, which only SimHash can tell.
     planted = {

@@ -23,7 +23,7 @@ def test_the_query_places_every_document_in_one_exchange(spark, medium_dir):
     rows = to_pandas(result)
     assert_balanced(rows, 40)
     documents = stored(medium_dir, "documents", "doc_id", "text")
-    expected = [(key, len(text.encode()) + 16, zlib.crc32(text.encode())) for key, text in documents]
+    expected = [(n, len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in documents]
     assert_same_rows(rows[["doc_id", "size", "text_crc32"]].itertuples(index=False), expected)
 
 

@@ -89,7 +89,8 @@ def test_odd_rows_and_a_drifting_family_over_many_tasks(spark, monkeypatch):
 
     monkeypatch.undo()
     firsts = {row for row, (key, _, first) in zip(documents, expected) if key == first}
-    assert_same_rows(simhash.keep_one_per_group(docs), [(*row, *docs.columns[2:]) for row in firsts])
+    kept = simhash.keep_one_per_group(docs)
+    assert_same_rows(kept, [(*row, *docs.columns[2:]) for row in firsts])
 
 
 def test_an_empty_corpus(spark):
