@@ -9,13 +9,12 @@ word, is broadcast; the other words find their counts in a join.
 """
 
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +27,18 @@ from skyledger.storage import stage
 SMOOTHING = 0.1
 WORD_SYMBOLS = 16_384
 SUFFIX_SYMBOLS = 4_096
-# So many of the commonest words are looked up in the tasks. This changes no result.
+# So many of the commonest short words are looked up in the tasks; all others in the join.
 HEAD_WORDS = 262_144
+HEAD_WORD_BYTES = 64
 # Training takes every token of a long text, in stretches of this length. Scoring does not cut.
 TRAINING_STRETCH = 1_024
-WORDS_COUNTED_AT_ONCE = 500_000
+WORDS_COUNTED_AT_ONCE = 1_000_000
 
 # No word holds white space, so none can be mistaken for the end.
 _END = b"\n"
 _SUFFIX_BYTES = 3
 _SYMBOL = np.dtype("<u2")
+_PORTION_BYTES = 8 * 1024 * 1024
 _TRAINING_PORTION_BYTES = 1024 * 1024
 # Each state emits as if it had also seen so many tokens of the corpus at large.
 _PRIOR_TOKENS = 2_000
@@ -74,8 +75,7 @@ def score_texts(
     texts = docs.select("doc_id", flag, utf8_text().alias("text"))
 
     vocabulary = stage(_word_counts(texts.filter(~F.col("held_out"))))
-    commonest = vocabulary.orderBy(F.desc("count"), "word").limit(max(HEAD_WORDS, WORD_SYMBOLS))
-    head = commonest.toArrow()
+    head = _commonest(vocabulary, max(HEAD_WORDS, WORD_SYMBOLS))
     tokens, words = _symbol_totals(vocabulary, head.slice(0, WORD_SYMBOLS))
     # Each suffix symbol keeps one share of the smoothing for the words that were never seen.
     masses = tokens + SMOOTHING * (words + (np.arange(len(words)) < SUFFIX_SYMBOLS))
@@ -105,12 +105,22 @@ def score_texts(
     )
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), _END]
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens, all tokens as indices of those, and where each text's tokens start."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
+    parts = split.flatten().view(pa.binary())
+    is_word = pc.binary_length(parts).to_numpy() > 0
+    words, bounds = parts.filter(is_word).dictionary_encode(), np.r_[0, is_word.cumsum()]
+    bounds = bounds[split.offsets.to_numpy()]
+    indices = np.insert(words.indices.to_numpy(), bounds[1:], len(words.dictionary))
+    distinct = pa.concat_arrays([words.dictionary, pa.array([_END])])
+    return distinct, indices, bounds + np.arange(len(bounds))
 
 
-def _suffix_symbol(word: bytes) -> int:
-    return zlib.crc32(word[-_SUFFIX_BYTES:]) % SUFFIX_SYMBOLS
+def _suffix_symbols(words: pa.Array) -> np.ndarray:
+    suffixes = pc.binary_slice(words, -_SUFFIX_BYTES, 1 << 31).dictionary_encode()
+    checksums = np.fromiter(map(zlib.crc32, suffixes.dictionary.to_pylist()), np.int64)
+    return checksums[suffixes.indices.to_numpy()] % SUFFIX_SYMBOLS
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -119,16 +129,30 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts = (text for batch in portions(batches) for text in batch["text"].to_pylist())
-    while True:
-        counts = Counter()
-        for text in texts:
-            counts.update(_tokens(text))
-            if len(counts) >= WORDS_COUNTED_AT_ONCE:
-                break
-        if not counts:
-            return
-        yield pa.record_batch({"word": list(counts), "count": list(counts.values())})
+    held = []
+
+    def added_up() -> list[pa.RecordBatch]:
+        by_word = pa.concat_tables(held).group_by("word", use_threads=False)
+        return by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
+
+    for batch in portions(batches, _PORTION_BYTES):
+        distinct, indices, _ = _tokens(batch["text"])
+        held.append(pa.table({"word": distinct, "count": np.bincount(indices)}))
+        if sum(map(len, held)) >= WORDS_COUNTED_AT_ONCE:
+            yield from added_up()
+            held.clear()
+    if held:
+        yield from added_up()
+
+
+def _commonest(vocabulary: DataFrame, wanted: int) -> pa.Table:
+    """The head of the vocabulary. A histogram first keeps the rare words out of the ranking."""
+    short = vocabulary.filter(F.length("word") <= HEAD_WORD_BYTES)
+    grade, lowest, found = F.floor(F.log2("count")), 0, 0
+    for lowest, words in sorted(short.groupBy(grade).count().collect(), reverse=True):
+        if (found := found + words) >= wanted:
+            break
+    return short.filter(grade >= lowest).orderBy(F.desc("count"), "word").limit(wanted).toArrow()
 
 
 def _symbol_totals(vocabulary: DataFrame, own: pa.Table) -> np.ndarray:
@@ -137,35 +161,30 @@ def _symbol_totals(vocabulary: DataFrame, own: pa.Table) -> np.ndarray:
     totals = np.zeros((SUFFIX_SYMBOLS + len(own), 2), np.int64)
     for suffix, *sums in vocabulary.groupBy(symbol).agg(F.sum("count"), F.count("*")).collect():
         totals[suffix] = sums
-    for rank, entry in enumerate(own.to_pylist()):
-        totals[SUFFIX_SYMBOLS + rank] = entry["count"], 1
-        totals[_suffix_symbol(entry["word"])] -= entry["count"], 1
+    totals[SUFFIX_SYMBOLS:, 0], totals[SUFFIX_SYMBOLS:, 1] = own["count"].to_numpy(), 1
+    taken = totals[SUFFIX_SYMBOLS:].copy()
+    np.subtract.at(totals, _suffix_symbols(own["word"].combine_chunks()), taken)
     return totals.T
 
 
 def _encode(head: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn texts into symbols. Words beyond the head count as unseen, and are listed."""
-    ranks = {word: rank for rank, word in enumerate(head.value["word"].to_pylist())}
     log_counts = np.log10(np.append(head.value["count"].to_numpy(), 0) + SMOOTHING)
-
-    def encode(text: bytes) -> dict:
-        tokens = _tokens(text)
-        rank = np.fromiter(map(ranks.get, tokens, repeat(-1)), np.int64, len(tokens))
-        symbols = (rank + SUFFIX_SYMBOLS).astype(_SYMBOL)
-        rare = np.flatnonzero((rank < 0) | (rank >= WORD_SYMBOLS))
-        symbols[rare] = [_suffix_symbol(tokens[at]) for at in rare.tolist()]
-        tail = [tokens[at] for at in np.flatnonzero(rank < 0).tolist()]
-        return {
-            "symbols": symbols.tobytes(),
-            "n_known": len(tokens) - len(tail),
-            "log_counts": log_counts[rank].sum(),
-            "tail": tail,
-        }
-
-    for batch in portions(batches):
-        found = pa.RecordBatch.from_pylist(list(map(encode, batch["text"].to_pylist())), _ENCODED)
+    for batch in portions(batches, _PORTION_BYTES):
+        distinct, indices, bounds = _tokens(batch["text"])
+        rank = pc.index_in(distinct, head.value["word"]).fill_null(-1).to_numpy()
+        is_own = (rank >= 0) & (rank < WORD_SYMBOLS)
+        symbol = np.where(is_own, rank + SUFFIX_SYMBOLS, _suffix_symbols(distinct)).astype(_SYMBOL)
+        tail = np.flatnonzero((rank < 0)[indices])
+        tail_bounds = np.searchsorted(tail, bounds).astype(np.int32)
+        found = [
+            pa.array([own.tobytes() for own in np.split(symbol[indices], bounds[1:-1])]),
+            np.diff(bounds) - np.diff(tail_bounds),
+            np.add.reduceat(log_counts[rank][indices], bounds[:-1]),
+            pa.ListArray.from_arrays(tail_bounds, distinct.take(indices[tail])),
+        ]
         kept = batch.drop_columns("text")
-        yield pa.record_batch([*kept.columns, *found.columns], kept.column_names + _ENCODED.names)
+        yield pa.record_batch([*kept.columns, *found], kept.column_names + _ENCODED.names)
 
 
 def _tail_sums(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -230,7 +249,7 @@ def _score(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     """``log_chain`` lacks only the words' own counts to be the text's log probability."""
     matrix, log_masses = model.value
     chain = Chain.from_matrix(matrix)
-    for batch in portions(batches, 8 * _TRAINING_PORTION_BYTES):
+    for batch in portions(batches, _PORTION_BYTES):
         sequences = _sequences(batch)
         divisors = [log_masses[symbols].sum() for symbols in sequences]
         yield (
