@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.piece_model import Kind, parse_piece_model
 from skyledger.llm.texts import built_once, in_portions, ship_tokenizer, utf8_text
 
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 170_000
 _MEMO_WORD_CHARACTERS = 64
 _SPACE_MARK = "▁"
 _FIRST_SPACE = re.compile("(?<! ) ")
@@ -71,14 +71,19 @@ def _codec_loader(rows: DataFrame, model_path: str) -> Callable[[], "PieceCodec"
 
 
 class _Memo(dict):
-    """Remembers a function's results for short keys, and starts afresh when it is full."""
+    """Remembers a function's results for short keys, in two generations of bounded size.
+
+    What is not asked for during a whole generation is forgotten.
+    """
 
     def __init__(self, compute: Callable):
-        self._compute = compute
+        self._compute, self._older = compute, {}
 
     def __missing__(self, key):
-        value = self._compute(key)
+        if (value := self._older.pop(key, None)) is None:
+            value = self._compute(key)
         if len(self) >= MEMO_ENTRIES:
+            self._older = self.copy()
             self.clear()
         if len(key) <= _MEMO_WORD_CHARACTERS:
             self[key] = value

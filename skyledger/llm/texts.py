@@ -1,5 +1,6 @@
 """Handing texts to Python in bounded portions, and finding a document's row again."""
 
+import gc
 import os
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -83,5 +84,7 @@ def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 def built_once(shipped: Broadcast, build: Callable[[bytes], T]) -> T:
     """What ``build`` makes of a broadcast. A worker keeps both from one task to the next."""
     if not hasattr(shipped, "built"):
+        # What an earlier job built may still hold its memory in a reference cycle.
+        gc.collect()
         shipped.built = build(shipped.value)
     return shipped.built
