@@ -17,7 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.texts import DOCUMENT_KEY, beside_documents, document_key, in_portions, utf8_text
+from skyledger.llm.texts import (
+    DOCUMENT_KEY,
+    beside_documents,
+    document_key,
+    in_portions,
+    keep_batches_small,
+    utf8_text,
+)
 from skyledger.llm.tiling import Tile, Tokens, greedy_tiles
 from skyledger.operators.lookup import lookup_join
 from skyledger.storage import stage
@@ -86,6 +93,7 @@ def drop_contaminated(
 def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, threshold: float) -> DataFrame:
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("min_match must be positive, and threshold above 0 and at most 1")
+    keep_batches_small(docs.sparkSession)
     corpus, items = docs.select("doc_id", "text"), stage(_items(benchmark, min_match))
     seeds, size = items.agg(F.sum(F.size("seeds")), F.sum(F.length("item_text"))).first()
     index = stage(_seed_index(items, min_match, threshold))

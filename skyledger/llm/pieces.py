@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.piece_model import Kind, parse_piece_model
-from skyledger.llm.texts import built_once, in_portions, ship_tokenizer, utf8_text
+from skyledger.llm.texts import (
+    built_once,
+    in_portions,
+    keep_batches_small,
+    ship_tokenizer,
+    utf8_text,
+)
 
 MEMO_ENTRIES = 170_000
 _MEMO_WORD_CHARACTERS = 64
@@ -65,6 +71,7 @@ def round_trip_pieces(docs: DataFrame, model_path: str, packed: bool = False) ->
 
 
 def _codec_loader(rows: DataFrame, model_path: str) -> Callable[[], "PieceCodec"]:
+    keep_batches_small(rows.sparkSession)
     shipped = ship_tokenizer(rows.sparkSession, model_path)
     parse_piece_model(shipped.value)
     return partial(built_once, shipped, PieceCodec)

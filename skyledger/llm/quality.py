@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.texts import in_portions, portions, utf8_text
+from skyledger.llm.texts import in_portions, keep_batches_small, portions, utf8_text
 from skyledger.operators.lookup import lookup_join
 
 GOOD_FROM = 0.5
@@ -93,6 +93,7 @@ def fit_quality(
     """
     if not (0 <= pooling <= 1 and 0 <= shrinkage <= 1):
         raise ValueError("pooling and shrinkage must be from 0 to 1")
+    keep_batches_small(docs.sparkSession)
     marks = labels.select("doc_id", F.col("quality").cast("int")).dropna().distinct()
     texts = docs.select("doc_id", utf8_text().alias("text"))
     examples = lookup_join(
@@ -110,13 +111,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Nothing but the text is looked at. Null and blank texts are scored as having no words.
     """
-    scored = docs.withColumn("score", _score(model))
+    scored = docs.withColumn("score", _score(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that ``score_quality`` predicts to be good, unchanged."""
-    return docs.filter(_score(model) >= GOOD_FROM)
+    return docs.filter(_score(docs, model) >= GOOD_FROM)
 
 
 def text_statistics(texts: list[bytes]) -> np.ndarray:
@@ -125,10 +126,11 @@ def text_statistics(texts: list[bytes]) -> np.ndarray:
     return np.hstack([np.log1p(raw[:, :3]), np.arcsin(np.sqrt(raw[:, 3:]))])
 
 
-def _score(model: QualityModel) -> Column:
+def _score(docs: DataFrame, model: QualityModel) -> Column:
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(model.probability(text_statistics(texts.to_pylist())))
 
+    keep_batches_small(docs.sparkSession)
     return in_portions(utf8_text(), "double", lambda: scores)
 
 

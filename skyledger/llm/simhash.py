@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.values import array_literal
 from skyledger.llm.linking import LINKS, Links, contract, with_component_id
-from skyledger.llm.texts import DOCUMENT_KEY, beside_documents, document_key, in_portions, utf8_text
+from skyledger.llm.texts import (
+    DOCUMENT_KEY,
+    beside_documents,
+    document_key,
+    in_portions,
+    keep_batches_small,
+    utf8_text,
+)
 from skyledger.operators.lookup import lookup_join
 from skyledger.storage import stage
 
@@ -96,6 +103,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("shingle_words must be positive and max_distance must not be negative")
+    keep_batches_small(docs.sparkSession)
     node = in_portions(utf8_text(), "bigint", lambda: partial(_fingerprints, shingle_words))
     prints = stage(docs.select(*document_key(), node.alias("node")))
     links = stage(hamming_links(prints.select("node"), max_distance))

@@ -15,6 +15,7 @@ from skyledger.functions.values import column_named
 from skyledger.operators.lookup import lookup_join
 
 PORTION_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 2 * PORTION_BYTES
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 
 # Tells documents apart even where ids are null or repeated.
@@ -47,6 +48,17 @@ def beside_documents(docs: DataFrame, findings: DataFrame, how: str = "left") ->
     return lookup_join(packed, findings, DOCUMENT_KEY, spread_by="doc_id", how=how)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the bytes of the session's Arrow batches, unless it has a limit of its own.
+
+    With texts, Spark's default ties up hundreds of megabytes outside each executor's heap. The
+    limit is read when a plan runs, so it has to stay set.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def portions(batches: Iterable, limit: int = PORTION_BYTES) -> Iterator:
     """Halve Arrow arrays or batches until each has at most ``limit`` bytes, or a single row."""
     for batch in batches:

@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from skyledger.llm.texts import built_once, in_portions, ship_tokenizer, utf8_text
+from skyledger.llm.texts import (
+    built_once,
+    in_portions,
+    keep_batches_small,
+    ship_tokenizer,
+    utf8_text,
+)
 
 MEMO_CHARACTERS = 12_000_000
 
@@ -34,6 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     from a word into the white space after it. A special string inside a text is one token. Null
     and empty texts have none.
     """
+    keep_batches_small(docs.sparkSession)
     shipped = ship_tokenizer(docs.sparkSession, tokenizer_path)
     _require_supported(json.loads(shipped.value))
     counts = in_portions(utf8_text(), "bigint", lambda: built_once(shipped, TokenCounter).count)
