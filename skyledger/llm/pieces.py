@@ -10,7 +10,7 @@ All of it is a narrow map over the corpus: nothing is shuffled.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import pairwise
 
@@ -33,7 +33,6 @@ from skyledger.llm.texts import (
 MEMO_ENTRIES = 170_000
 _MEMO_WORD_CHARACTERS = 64
 _SPACE_MARK = "▁"
-_FIRST_SPACE = re.compile("(?<! ) ")
 _ID = np.dtype("<i4")
 # Python reads each byte that is not valid UTF-8 as one of these lone surrogates.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -126,9 +125,8 @@ class PieceCodec:
         self._automaton.make_automaton()
         self._shorter = _Memo(self._longest_proper_prefix)
         self._compatible = _Memo(self._survive_merging)
-        self._encoded = _Memo(lambda word: self._backtrack(f" {word}"))
-        # If no piece reaches from a word into the next spaces, words can be encoded one by one.
-        self._by_words = not any(" " in piece.lstrip(" ") for piece in self._scores)
+        self._encoded = _Memo(self._backtrack)
+        self._words = _word_pattern(self._scores).findall
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of UTF-8 texts."""
@@ -162,17 +160,11 @@ class PieceCodec:
 
     def _encode_text(self, text: bytes) -> bytes:
         spaced = self._prefix + _as_text(text).replace(_SPACE_MARK, " ") if text else ""
-        if not self._by_words:
-            lead, words = spaced, []
-        else:
-            lead, *words = _FIRST_SPACE.split(spaced) if "  " in spaced else spaced.split(" ")
-        encoded = map(self._encoded.__getitem__, words)
-        return b"".join([self._begin, self._backtrack(lead), *encoded, self._end])
+        words = map(self._encoded.__getitem__, self._words(spaced))
+        return b"".join([self._begin, *words, self._end])
 
     def _backtrack(self, word: str) -> bytes:
         """The packed ids of the only chain of compatible pieces that spells ``word``."""
-        if not word:
-            return b""
         last = len(word) - 1
         longest = dict(reversed(list(self._automaton.iter(word[::-1]))))
         shorter, compatible = self._shorter, self._compatible
@@ -214,6 +206,22 @@ class PieceCodec:
         return symbols == [piece for piece in pair if piece]
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text into words that no piece reaches across, so that each is encoded on its own.
+
+    The cuts lie before spaces and around punctuation. Whatever shares a piece with punctuation
+    counts as such.
+    """
+    bare = [set(piece.lstrip(" ")) for piece in pieces]
+    if any(" " in characters for characters in bare):
+        return re.compile("(?s).+")
+    marks, grown = set(), set(".,\n")
+    while grown != marks:
+        marks, grown = grown, grown.union(*(own for own in bare if not grown.isdisjoint(own)))
+    escaped = re.escape("".join(sorted(marks)))
+    return re.compile(f" *+[^ {escaped}]++| *+[{escaped}]++| +")
+
+
 def _packed(number: int) -> bytes:
     return number.to_bytes(_ID.itemsize, "little")
 
