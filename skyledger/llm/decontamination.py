@@ -72,14 +72,16 @@ def flag_contaminated(
             F.max("coverage").alias("coverage"),
         )
     )
-    doc = (
-        F.col("doc")
-        .withField("contaminated", F.col("n_items").isNotNull())
-        .withField("n_items", F.coalesce("n_items", F.lit(0)))
-        .withField("item_id", F.col("item_id"))
-        .withField("coverage", F.col("coverage"))
-    )
-    return beside_documents(docs, findings).select(doc.alias("doc")).select("doc.*")
+    added = {
+        "contaminated": F.col("n_items").isNotNull(),
+        "n_items": F.coalesce("n_items", F.lit(0)),
+        "item_id": F.col("item_id"),
+        "coverage": F.col("coverage"),
+    }
+    # Field by field, so that a text which nobody reads later is pruned before the join.
+    own = {name: F.col("doc")[name] for name in docs.columns if name.lower() not in added}
+    columns = [column.alias(name) for name, column in (own | added).items()]
+    return beside_documents(docs, findings).select(columns)
 
 
 def drop_contaminated(
