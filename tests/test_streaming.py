@@ -154,7 +154,7 @@ def test_the_command_line_sets_late_rows_aside(spark, tmp_path, monkeypatch):
 
 def test_a_late_gust_joins_two_episodes_and_leaves_other_months_alone(spark, tmp_path):
     def gusts(*times: str):
-        return frame(spark, [reading(1, f"2023-{time}:00:00", wind_speed_kmh=70.0) for time in times])
+        return frame(spark, [reading(1, f"2023-{at}:00:00", wind_speed_kmh=70.0) for at in times])
 
     episodes = watch.episode_table(spark, str(tmp_path / "episodes"))
     job = partial(watch.track_gales, episodes=episodes)
