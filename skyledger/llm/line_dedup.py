@@ -7,8 +7,9 @@ be of similar length. Two more exact filters thin out chance encounters: a parit
 2012). What is left is verified on the words themselves.
 
 A line only needs one earlier match. So where many lines crowd on a word, each is first tried
-against the earliest of them, and those that match take no further part in the search, except
-as matches for others. A large family of near copies therefore never meets pair by pair.
+against the earliest of them and the most repeated, which is usually their original. Those that
+match take no further part in the search, except as matches for others. A large family of near
+copies therefore does not meet pair by pair.
 
 Everything here is a built-in expression; no Python runs on the executors.
 """
@@ -38,6 +39,9 @@ WORDS_PER_EXTRA_MATCH = 48
 _GRADES_PER_DOUBLING = 2
 # From this many words on, 64 bits of signature tell too little, and a line gets 64 more.
 _LONG_LINE_WORDS = 72
+# A family crowds on all its words at once, so its model is offered under the rarest few only.
+_MODEL_TOKENS = 3
+_SKETCH = ("line_id", "size", "signature", "half_signature")
 _SPACES = " \t\v\f\r"
 
 
@@ -154,8 +158,10 @@ def _distinct_lines(corpus: DataFrame, jaccard: _Jaccard) -> DataFrame:
         F.slice(tokens, 1, jaccard.prefix_length(size)).alias("prefix"),
     )
     described = hashed.filter(size > 0).select("hash_1", "hash_2", line.alias("line"))
-    firsts = described.groupBy("hash_1", "hash_2").agg(F.min("line").alias("line")).select("line.*")
-    in_order = firsts.orderBy(*DOCUMENT_KEY, "line_no")
+    firsts = described.groupBy("hash_1", "hash_2").agg(
+        F.min("line").alias("line"), F.count("*").alias("copies")
+    )
+    in_order = firsts.select("line.*", "copies").orderBy(*DOCUMENT_KEY, "line_no")
     return in_order.withColumn("line_id", F.monotonically_increasing_id())
 
 
@@ -167,35 +173,45 @@ def _parities(hashes: Column) -> Column:
     )
 
 
-def _unshared_at_least() -> Column:
-    """Each bit in which two signatures differ takes a word that only one of the lines has.
+def _sketches_allow(jaccard: _Jaccard) -> Column:
+    """The length filter and the signature filter, between a line and an ``other_`` one.
 
-    Long lines also have the signature of half their words, so the two halves count separately.
+    Each bit in which two signatures differ takes a word that only one of the lines has. Long
+    lines also have the signature of half their words, so the two halves count separately.
     """
+    size, other = F.col("size"), F.col("other_size")
     whole = F.col("signature").bitwiseXOR(F.col("other_signature"))
     half = F.coalesce(F.col("half_signature").bitwiseXOR(F.col("other_half_signature")), F.lit(0))
-    return F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
+    unshared = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
+    return jaccard.allows_lengths(size, other) & jaccard.allows_difference(unshared, size, other)
 
 
 def _entries(lines: DataFrame, prefix: Column, *more: str) -> DataFrame:
     """An inverted index: a row for each token of each line's ``prefix``."""
     tokens = F.posexplode(prefix).alias("position", "token")
-    return lines.select("line_id", "size", "signature", "half_signature", *more, tokens)
+    return lines.select(*_SKETCH, *more, tokens)
 
 
 def _pairs_in_crowds(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Each line of a crowd with the crowd's earliest line, if the two may be similar."""
+    """Each line with the earliest and the most repeated line of the crowds on its prefix."""
     grade = int(math.log2(CROWD_WORD_COUNT) * _GRADES_PER_DOUBLING)
-    entries = _entries(lines, F.col("prefix")).filter(F.col("token") >= (grade << 32) - (1 << 31))
+    is_frequent = F.col("token") >= (grade << 32) - (1 << 31)
+    entries = _entries(lines, F.col("prefix"), "copies").filter(is_frequent)
     crowds = entries.groupBy("token", "size").agg(
-        F.count("*").alias("members"), F.min("line_id").alias("other_line_id")
+        F.count("*").alias("members"),
+        F.array(F.min("line_id"), F.max_by("line_id", "copies")).alias("models"),
+    )
+    models = (
+        crowds.filter(F.col("members") >= CROWD_LINES)
+        .select("token", F.explode(F.array_distinct("models")).alias("other_line_id"))
+        .groupBy("other_line_id")
+        .agg(F.slice(F.sort_array(F.collect_list("token")), 1, _MODEL_TOKENS).alias("token"))
+        .join(_as_other(lines.select(*_SKETCH)), "other_line_id")
+        .withColumn("token", F.explode("token"))
     )
-    firsts = _as_other(lines.select("line_id", "signature", "half_signature"))
-    crowds = crowds.filter(F.col("members") >= CROWD_LINES).join(firsts, "other_line_id")
-    met = lookup_join(entries, crowds, ["token", "size"], spread_by="line_id", how="inner")
-    close = jaccard.allows_difference(_unshared_at_least(), F.col("size"), F.col("size"))
-    later = F.col("line_id") > F.col("other_line_id")
-    return met.filter(later & close).select("line_id", "other_line_id").distinct()
+    met = lookup_join(entries, models, ["token"], spread_by="line_id", how="inner")
+    possible = (F.col("line_id") > F.col("other_line_id")) & _sketches_allow(jaccard)
+    return met.filter(possible).select("line_id", "other_line_id").distinct()
 
 
 def _candidate_pairs(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -217,8 +233,7 @@ def _candidate_pairs(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     possible = (
         (F.col("token") == F.col("other_token"))
         & sought
-        & jaccard.allows_lengths(size, other)
-        & jaccard.allows_difference(_unshared_at_least(), size, other)
+        & _sketches_allow(jaccard)
         & (words_left > overlap - matches)
     )
     met = probes.join(index.hint("merge"), possible)
