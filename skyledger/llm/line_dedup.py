@@ -120,15 +120,19 @@ def _prefix_matches(size: Column) -> Column:
     return _divide_up(size, WORDS_PER_EXTRA_MATCH)
 
 
-def _rarity_table(hashed: DataFrame) -> bytes:
-    """One byte for each bucket of words, which grows with the logarithm of their lines."""
+def _rarity_table(hashed: DataFrame) -> Column:
+    """One byte for each bucket of words, which grows with the logarithm of their lines.
+
+    It is a subquery, because a literal of this size would be printed into every copy of the plan.
+    """
     words = hashed.select(F.explode_outer("hashes").alias("word")).dropna()
     every_bucket = hashed.sparkSession.range(RARITY_BUCKETS).select(F.col("id").cast("int"))
     buckets = words.select(_bucket(F.col("word")).alias("bucket")).union(every_bucket)
     grade = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
     graded = buckets.groupBy("bucket").count().select((F.col("bucket") * 256 + grade).alias("both"))
     in_order = F.sort_array(F.collect_list("both"))
-    return graded.agg(F.array_join(F.transform(in_order, F.char), "")).first()[0].encode()
+    table = F.array_join(F.transform(in_order, F.char), "").cast("binary")
+    return stage(graded.agg(table.alias("rarity"))).scalar()
 
 
 def _distinct_lines(corpus: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -141,10 +145,9 @@ def _distinct_lines(corpus: DataFrame, jaccard: _Jaccard) -> DataFrame:
     )
     hashes = F.transform(_word_set("line"), lambda word: F.hash(word)).alias("hashes")
     hashed = stage(numbered.select(*DOCUMENT_KEY, "line_no", *wide_hash("line"), hashes))
-    rarity = F.lit(_rarity_table(hashed))
 
     def token(word: Column) -> Column:
-        grade = F.ascii(F.substring(rarity, _bucket(word) + 1, 1).cast("string"))
+        grade = F.ascii(F.substring("rarity", _bucket(word) + 1, 1).cast("string"))
         return F.shiftleft(grade.cast("bigint"), 32) + word
 
     size, tokens = F.size("hashes").cast("bigint"), F.sort_array(F.transform("hashes", token))
@@ -157,7 +160,8 @@ def _distinct_lines(corpus: DataFrame, jaccard: _Jaccard) -> DataFrame:
         half.alias("half_signature"),
         F.slice(tokens, 1, jaccard.prefix_length(size)).alias("prefix"),
     )
-    described = hashed.filter(size > 0).select("hash_1", "hash_2", line.alias("line"))
+    worded = hashed.filter(size > 0).withColumn("rarity", _rarity_table(hashed))
+    described = worded.select("hash_1", "hash_2", line.alias("line"))
     firsts = described.groupBy("hash_1", "hash_2").agg(
         F.min("line").alias("line"), F.count("*").alias("copies")
     )

@@ -6,7 +6,7 @@ import pytest
 
 from skyledger.llm import line_dedup
 from skyledger.operators import lookup
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpora import Document, corpus, odd_documents, prose
 
 
@@ -77,3 +77,9 @@ def test_a_large_family_of_near_copies_does_not_meet_pair_by_pair(spark, monkeyp
 def test_an_empty_corpus(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "RARITY_BUCKETS", 256)
     assert line_dedup.remove_similar_lines(corpus(spark, [])).isEmpty()
+
+
+def test_the_table_of_rarities_is_neither_printed_nor_copied_into_rows(spark):
+    lines = line_dedup._distinct_lines(corpus(spark, [(1, "a b")]), line_dedup._Jaccard(4, 5))
+    plan = physical_plan(lines)
+    assert "substring(Subquery" in plan and "Python" not in plan and len(plan) < 20_000
