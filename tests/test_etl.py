@@ -1,5 +1,6 @@
 """The full job. Expected tables come from the SQL, over records that the standard library read."""
 
+import os
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -151,9 +152,13 @@ def test_a_run_resumes_without_the_shared_folder(spark, source, target, tmp_path
 
 @pytest.mark.parametrize("job", [etl.run_append, etl.run_replace, etl.run_export])
 def test_a_finished_job_leaves_no_staged_copy(spark, source, target, job):
-    before = files_in(storage.shared_folder(spark).removeprefix("file:"))
+    def staged() -> set[str]:
+        folders = os.walk(storage.shared_folder(spark).removeprefix("file:"))
+        return {f"{folder}/{name}" for folder, _, names in folders for name in names}
+
+    before = staged()
     job(str(source), target)
-    assert files_in(storage.shared_folder(spark).removeprefix("file:")).keys() <= before.keys()
+    assert staged() <= before
     assert not [path for path in files_in(target.folder) if "/records-" in path]
 
 
