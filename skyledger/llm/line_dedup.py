@@ -40,7 +40,7 @@ _GRADES_PER_DOUBLING = 2
 # From this many words on, 64 bits of signature tell too little, and a line gets 64 more.
 _LONG_LINE_WORDS = 72
 # A family crowds on all its words at once, so its model is offered under the rarest few only.
-_MODEL_TOKENS = 3
+_MODEL_TOKENS = 2
 _SKETCH = ("line_id", "size", "signature", "half_signature")
 _SPACES = " \t\v\f\r"
 
