@@ -14,25 +14,23 @@ copies therefore does not meet pair by pair.
 Everything here is a built-in expression; no Python runs on the executors.
 """
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.texts import DOCUMENT_KEY, beside_documents, document_key, wide_hash
 from skyledger.operators.lookup import lookup_join
-from skyledger.storage import stage, stage_result
+from skyledger.storage import default_settings, stage, stage_result
 
 # Words are counted in this many hash buckets, so the table of rarities has a fixed size. Words
 # that share a bucket seem more common than they are, which costs time but never a match.
-RARITY_BUCKETS = 1 << 20
-# So many lines of one length with the same prefix word are a crowd. Crowds are only looked for
-# on words that occur CROWD_WORD_COUNT times. Neither number changes the result.
+RARITY_BUCKETS = 1 << 18
+# So many lines of one length with the same prefix word are a crowd. The result is the same for any.
 CROWD_LINES = 8
-CROWD_WORD_COUNT = 64
 # For every so many words of a line, its prefix must share one word more.
 WORDS_PER_EXTRA_MATCH = 48
 
@@ -41,8 +39,15 @@ _GRADES_PER_DOUBLING = 2
 _LONG_LINE_WORDS = 72
 # A family crowds on all its words at once, so its model is offered under the rarest few only.
 _MODEL_TOKENS = 2
+_BITS = [1 << number for number in range(63)] + [-1 << 63]
 _SKETCH = ("line_id", "size", "signature", "half_signature")
-_SPACES = " \t\v\f\r"
+_OTHER_SPACES = "\t\v\f\r"
+_HASHING_SETTINGS = {
+    # Room for all buckets in the generated hash map, which is the faster of an aggregate's two.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+    # Hashes of rare words would only overflow a dictionary.
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -93,7 +98,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _kept_lines(corpus: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The numbers of the lines that each document has ``kept``, apart from those without words."""
     spark = corpus.sparkSession
-    lines = stage_result(spark, partial(_distinct_lines, corpus, jaccard))
+    with default_settings(spark, _HASHING_SETTINGS):
+        lines = stage_result(spark, partial(_distinct_lines, corpus, jaccard))
     verified = partial(_verified, lines=lines, corpus=corpus, jaccard=jaccard)
 
     settled = verified(_pairs_in_crowds(lines, jaccard)).withColumn("settled", F.lit(True))
@@ -104,8 +110,29 @@ def _kept_lines(corpus: DataFrame, jaccard: _Jaccard) -> DataFrame:
     return kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
 
 
-def _word_set(line: str) -> Column:
-    return F.array_remove(F.array_distinct(F.split(F.lower(line), r"\s")), "")
+def _plain_lines(text: Column) -> Column:
+    """A text's lines, with plain spaces only. Most texts need no regular expression for that."""
+    has_others = reduce(or_, (text.contains(space) for space in _OTHER_SPACES))
+    plain = F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
+    return F.split(plain, "\n")
+
+
+def _worded_lines(corpus: DataFrame) -> DataFrame:
+    """Each ``line`` that has words, with its place."""
+    lines = _plain_lines(F.col("text"))
+    keyed = corpus.select(*document_key(), "text")
+    numbered = keyed.select(*DOCUMENT_KEY, F.posexplode(lines).alias("line_no", "line"))
+    return numbered.filter(F.ltrim("line") != "")
+
+
+def _words(line: Column) -> Column:
+    return F.split(F.lower(line), " ")
+
+
+def _word_hashes(line: Column) -> Column:
+    """The 64-bit hashes of a line's distinct words."""
+    hashes = F.transform(_words(line), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _bucket(word_hash: Column) -> Column:
@@ -120,18 +147,19 @@ def _prefix_matches(size: Column) -> Column:
     return _divide_up(size, WORDS_PER_EXTRA_MATCH)
 
 
-def _rarity_table(hashed: DataFrame) -> Column:
-    """One byte for each bucket of words, which grows with the logarithm of their lines.
+def _rarity_table(lines: DataFrame) -> Column:
+    """For each bucket of words a grade, which grows with the logarithm of their count.
 
     It is a subquery, because a literal of this size would be printed into every copy of the plan.
     """
-    words = hashed.select(F.explode_outer("hashes").alias("word")).dropna()
-    every_bucket = hashed.sparkSession.range(RARITY_BUCKETS).select(F.col("id").cast("int"))
-    buckets = words.select(_bucket(F.col("word")).alias("bucket")).union(every_bucket)
-    grade = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
-    graded = buckets.groupBy("bucket").count().select((F.col("bucket") * 256 + grade).alias("both"))
+    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
+    every_bucket = lines.sparkSession.range(RARITY_BUCKETS).select("id", F.lit(1))
+    grade = F.floor(F.log2(F.sum("count")) * _GRADES_PER_DOUBLING)
+    both = (F.col("bucket") * 256 + grade).alias("both")
+    graded = counts.union(every_bucket).groupBy("bucket").agg(both)
     in_order = F.sort_array(F.collect_list("both"))
-    table = F.array_join(F.transform(in_order, F.char), "").cast("binary")
+    table = F.transform(in_order, lambda packed: F.shiftleft(packed % 256, 32))
     return stage(graded.agg(table.alias("rarity"))).scalar()
 
 
@@ -140,28 +168,26 @@ def _distinct_lines(corpus: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
     A token is a word's hash below its grade of rarity, so sorted tokens run from rare to common.
     """
-    numbered = corpus.select(*document_key(), "text").select(
-        *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    hashes = F.transform(_word_set("line"), lambda word: F.hash(word)).alias("hashes")
-    hashed = stage(numbered.select(*DOCUMENT_KEY, "line_no", *wide_hash("line"), hashes))
+    worded = _worded_lines(corpus)
 
     def token(word: Column) -> Column:
-        grade = F.ascii(F.substring("rarity", _bucket(word) + 1, 1).cast("string"))
-        return F.shiftleft(grade.cast("bigint"), 32) + word
+        # Tokens that cannot be null are sorted as primitives, without a comparator.
+        grade = F.coalesce(F.col("rarity")[_bucket(word)], F.lit(0).cast("bigint"))
+        return grade.bitwiseOR(F.shiftrightunsigned(word, 32))
 
-    size, tokens = F.size("hashes").cast("bigint"), F.sort_array(F.transform("hashes", token))
-    half = F.when(size >= _LONG_LINE_WORDS, _parities(F.filter("hashes", lambda word: word < 0)))
+    tokens = F.sort_array(F.transform(_word_hashes(F.col("line")), token))
+    size = F.size("tokens").cast("bigint")
+    half = F.when(size >= _LONG_LINE_WORDS, _parities(_BITS + [0] * len(_BITS)))
     line = F.struct(
         *DOCUMENT_KEY,
         "line_no",
         size.alias("size"),
-        _parities(F.col("hashes")).alias("signature"),
+        _parities(_BITS).alias("signature"),
         half.alias("half_signature"),
-        F.slice(tokens, 1, jaccard.prefix_length(size)).alias("prefix"),
+        F.slice("tokens", 1, jaccard.prefix_length(size)).alias("prefix"),
     )
-    worded = hashed.filter(size > 0).withColumn("rarity", _rarity_table(hashed))
-    described = worded.select("hash_1", "hash_2", line.alias("line"))
+    hashed = worded.withColumn("rarity", _rarity_table(worded)).withColumn("tokens", tokens)
+    described = hashed.select(*wide_hash("line"), line.alias("line"))
     firsts = described.groupBy("hash_1", "hash_2").agg(
         F.min("line").alias("line"), F.count("*").alias("copies")
     )
@@ -169,12 +195,14 @@ def _distinct_lines(corpus: DataFrame, jaccard: _Jaccard) -> DataFrame:
     return in_order.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _parities(hashes: Column) -> Column:
-    """64 bits, each flipped by every word whose hash ends in its number."""
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    return F.aggregate(
-        hashes, zero, lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", one, word))
-    )
+def _parities(bits: list[int]) -> Column:
+    """A signature in which each of the ``tokens`` flips the one of ``bits`` that it ends in."""
+    table = F.expr(f"array({', '.join(map(str, bits))})").cast("array<bigint>")
+
+    def flip(signature: Column, token: Column) -> Column:
+        return signature.bitwiseXOR(table[token.bitwiseAND(len(bits) - 1)])
+
+    return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
 
 
 def _sketches_allow(jaccard: _Jaccard) -> Column:
@@ -187,7 +215,7 @@ def _sketches_allow(jaccard: _Jaccard) -> Column:
     whole = F.col("signature").bitwiseXOR(F.col("other_signature"))
     half = F.coalesce(F.col("half_signature").bitwiseXOR(F.col("other_half_signature")), F.lit(0))
     unshared = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
-    return jaccard.allows_lengths(size, other) & jaccard.allows_difference(unshared, size, other)
+    return jaccard.allows_difference(unshared, size, other) & jaccard.allows_lengths(size, other)
 
 
 def _entries(lines: DataFrame, prefix: Column, *more: str) -> DataFrame:
@@ -196,24 +224,34 @@ def _entries(lines: DataFrame, prefix: Column, *more: str) -> DataFrame:
     return lines.select(*_SKETCH, *more, tokens)
 
 
+def _likely_relatives(lines: DataFrame) -> DataFrame:
+    """The lines whose prefix ends in the same two tokens as that of half a crowd.
+
+    A near copy's own words are rare and come first, so the prefixes of a family end in few ways.
+    """
+    ending = F.xxhash64(*(F.try_element_at("prefix", F.lit(place)) for place in (-1, -2)))
+    ended = lines.withColumn("ending", ending)
+    shared = ended.groupBy("ending").count().filter(F.col("count") * 2 >= CROWD_LINES)
+    return lookup_join(ended, shared.select("ending"), ["ending"], "line_id", "inner")
+
+
 def _pairs_in_crowds(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Each line with the earliest and the most repeated line of the crowds on its prefix."""
-    grade = int(math.log2(CROWD_WORD_COUNT) * _GRADES_PER_DOUBLING)
-    is_frequent = F.col("token") >= (grade << 32) - (1 << 31)
-    entries = _entries(lines, F.col("prefix"), "copies").filter(is_frequent)
-    crowds = entries.groupBy("token", "size").agg(
+    relatives = _entries(_likely_relatives(lines), F.col("prefix"), "copies")
+    crowds = relatives.groupBy("token", "size").agg(
         F.count("*").alias("members"),
         F.array(F.min("line_id"), F.max_by("line_id", "copies")).alias("models"),
     )
-    models = (
+    offers = (
         crowds.filter(F.col("members") >= CROWD_LINES)
         .select("token", F.explode(F.array_distinct("models")).alias("other_line_id"))
         .groupBy("other_line_id")
         .agg(F.slice(F.sort_array(F.collect_list("token")), 1, _MODEL_TOKENS).alias("token"))
-        .join(_as_other(lines.select(*_SKETCH)), "other_line_id")
-        .withColumn("token", F.explode("token"))
     )
-    met = lookup_join(entries, models, ["token"], spread_by="line_id", how="inner")
+    others = _as_other(lines.select(*_SKETCH))
+    models = lookup_join(others, offers, ["other_line_id"], "other_line_id", "inner")
+    offered = models.withColumn("token", F.explode("token"))
+    met = lookup_join(_entries(lines, F.col("prefix")), offered, ["token"], "line_id", "inner")
     possible = (F.col("line_id") > F.col("other_line_id")) & _sketches_allow(jaccard)
     return met.filter(possible).select("line_id", "other_line_id").distinct()
 
@@ -236,8 +274,8 @@ def _candidate_pairs(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     words_left = F.least(size - F.col("position"), other - F.col("other_position"))
     possible = (
         (F.col("token") == F.col("other_token"))
-        & sought
         & _sketches_allow(jaccard)
+        & sought
         & (words_left > overlap - matches)
     )
     met = probes.join(index.hint("merge"), possible)
@@ -256,26 +294,20 @@ def _verified(
     pairs = stage(pairs)
     involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("line_id")).distinct()
     texts = stage(_texts_of(lookup_join(lines, involved, ["line_id"], "line_id", "inner"), corpus))
-    both = (
-        pairs.join(texts, "line_id")
-        .join(_as_other(texts), "other_line_id")
-        .select(
-            F.greatest(*pairs.columns).alias("line_id"),
-            # Through a generator, so that the filter does not split each line again.
-            F.inline(F.array(F.struct(*map(_word_set, ("line", "other_line"))))).alias("a", "b"),
-        )
-    )
-    needed = jaccard.overlap(F.size("a").cast("bigint"), F.size("b"))
-    return both.filter(F.size(F.array_intersect("a", "b")) >= needed).select("line_id").distinct()
+    both = pairs.join(texts, "line_id").join(_as_other(texts), "other_line_id")
+    shared = F.array_intersect(_words(F.col("line")), _words(F.col("other_line")))
+    needed = jaccard.overlap(F.col("size"), F.col("other_size"))
+    similar = both.filter(F.size(F.array_remove(shared, "")) >= needed)
+    return similar.select(F.greatest(*pairs.columns).alias("line_id")).distinct()
 
 
 def _texts_of(lines: DataFrame, corpus: DataFrame) -> DataFrame:
     """Read the given lines from the corpus again."""
     wanted = lines.groupBy(*DOCUMENT_KEY).agg(
-        F.collect_list(F.struct("line_id", "line_no")).alias("wanted")
+        F.collect_list(F.struct("line_id", "line_no", "size")).alias("wanted")
     )
     found = beside_documents(corpus, wanted, "inner")
-    split = found.select("wanted", F.split("doc.text", "\n").alias("lines"))
+    split = found.select("wanted", _plain_lines(F.col("doc.text")).alias("lines"))
 
     def with_text(place: Column) -> Column:
         return place.withField("line", F.col("lines")[place["line_no"]]).dropFields("line_no")
@@ -287,7 +319,7 @@ def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Put each text together from its kept lines and those without words."""
 
     def if_blank(line: Column, number: Column) -> Column:
-        return F.when(F.ltrim(line, F.lit(_SPACES)) == "", number)
+        return F.when(F.ltrim(line, F.lit(" " + _OTHER_SPACES)) == "", number)
 
     split = beside_documents(docs, kept).select(
         "doc",

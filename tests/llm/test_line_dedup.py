@@ -45,7 +45,6 @@ def test_the_join_equals_comparing_all_lines(spark, monkeypatch, threshold, crow
     if crowded:
         monkeypatch.setattr(line_dedup, "RARITY_BUCKETS", 256)
         monkeypatch.setattr(line_dedup, "CROWD_LINES", 2)
-        monkeypatch.setattr(line_dedup, "CROWD_WORD_COUNT", 2)
     if threshold == "0.55":
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     lines = edited_lines(random.Random(2))
@@ -82,4 +81,4 @@ def test_an_empty_corpus(spark, monkeypatch):
 def test_the_table_of_rarities_is_neither_printed_nor_copied_into_rows(spark):
     lines = line_dedup._distinct_lines(corpus(spark, [(1, "a b")]), line_dedup._Jaccard(4, 5))
     plan = physical_plan(lines)
-    assert "substring(Subquery" in plan and "Python" not in plan and len(plan) < 20_000
+    assert "coalesce(Subquery" in plan and "Python" not in plan and len(plan) < 20_000
