@@ -73,6 +73,15 @@ def test_a_large_family_of_near_copies_does_not_meet_pair_by_pair(spark, monkeyp
     assert sum(pair_counts) < 2 * 3000
 
 
+def test_every_ascii_space_parts_words_and_no_other_does(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "RARITY_BUCKETS", 256)
+    spaced = [f"{space}Été{space * 2}sec{space}" for space in " \t\v\f\r"]
+    documents = [(1, "été sec"), (2, "\n".join([*spaced, "\v\f"])), (3, "été\xa0sec")]
+    result = line_dedup.remove_similar_lines(corpus(spark, documents))
+    expected = [(1, "été sec", 0), (2, "\v\f", 5), (3, "été\xa0sec", 0)]
+    assert_same_rows(result.select("doc_id", "text", "n_removed"), expected)
+
+
 def test_an_empty_corpus(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "RARITY_BUCKETS", 256)
     assert line_dedup.remove_similar_lines(corpus(spark, [])).isEmpty()
