@@ -26,7 +26,13 @@ from skyledger.operators.validation import Verdict, require
 from skyledger.plans.loading import append_with_ids, replace_or_skip
 from skyledger.schema import RECORD
 from skyledger.sources.csv_export import write_export
-from skyledger.sources.deliveries import Unpacked, read_files, read_plain_records, unpack_archives
+from skyledger.sources.deliveries import (
+    Unpacked,
+    bulk_reading,
+    read_files,
+    read_plain_records,
+    unpack_archives,
+)
 from skyledger.sources.tables import CatalogTable, FolderTable, Table
 
 log = logging.getLogger(__name__)
@@ -116,8 +122,7 @@ def run_append(
         (files,) = _deliveries(spark, source, "csv" if plain else "zip")
         try:
             if plain:
-                records = _with_instants(read_plain_records(files, schema), times)
-                _check_times(extracted.store(records), times)
+                _read_plain(files, schema, times, extracted.store)
             else:
                 _unpack(files, target, schema, times, extracted.store)
         except Exception:
@@ -167,8 +172,7 @@ def run_replace(
         archives, plain_files = _deliveries(target.spark, source, "zip", "csv")
         unpacked = _unpack(archives, target, schema, times, storage.stage)
         spares = plain_files.join(unpacked.readable, "delivery_id", "left_anti")
-        spare_records = storage.stage(_with_instants(read_plain_records(spares, schema), times))
-        _check_times(spare_records, times)
+        spare_records = _read_plain(spares, schema, times, storage.stage)
         records = unpacked.records.unionByName(spare_records, allowMissingColumns=True)
 
         periods = _transform(records, target, MonthlyLayout.PLAIN)
@@ -200,9 +204,10 @@ def run_export(
 def _deliveries(spark: SparkSession, source: str, *extensions: str) -> list[DataFrame]:
     """The files of each kind, listed once. There must be at least one of some kind."""
     found = extensions if storage.exists(spark, source) else ()
-    kinds = [read_files(spark, source, extension) for extension in found]
-    if all(files.isEmpty() for files in kinds):
-        raise NoDeliveriesError(f"No {' or '.join(extensions)} file in {source}")
+    with bulk_reading(spark):
+        kinds = [read_files(spark, source, extension) for extension in found]
+        if all(files.isEmpty() for files in kinds):
+            raise NoDeliveriesError(f"No {' or '.join(extensions)} file in {source}")
     return kinds
 
 
@@ -214,12 +219,23 @@ def _unpack(
     store: Callable[[DataFrame], DataFrame],
 ) -> Unpacked:
     """Unpack the archives once into ``store``, and list the unreadable ones."""
-    unpacked = Unpacked(store(_with_instants(unpack_archives(archives, schema).rows, times)))
+    with bulk_reading(target.spark):
+        unpacked = Unpacked(store(_with_instants(unpack_archives(archives, schema).rows, times)))
     _check_times(unpacked.rows, times)
     target.table(UNREADABLE).replace(unpacked.unreadable)
     return unpacked
 
 
+def _read_plain(
+    files: DataFrame, schema: StructType, times: Times, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Parse the plain CSV files once into ``store``."""
+    with bulk_reading(files.sparkSession):
+        records = store(_with_instants(read_plain_records(files, schema), times))
+    _check_times(records, times)
+    return records
+
+
 def _with_instants(records: DataFrame, times: Times) -> DataFrame:
     """Parse the times once, before the records are stored for the passes that follow."""
     written = F.col(_BAD_TIME)

@@ -5,6 +5,7 @@ it is the ``delivery_id``; any other name is hashed to one.
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +19,7 @@ from skyledger.functions.values import parse_whole
 from skyledger.schema import RECORD
 from skyledger.sources import file_tasks
 from skyledger.sources.csv_records import discover_schema, only_records, parse_records
-from skyledger.storage import checkpoint, make_folder
+from skyledger.storage import checkpoint, default_settings, make_folder
 
 # A large file is only cut into blocks by the task that reads it, and the whole cluster parses
 # those. Large means over LARGE_FILE_BYTES, or over one core's share of all that is to be read.
@@ -29,6 +30,15 @@ BLOCK_CHARACTERS = 1024 * 1024
 _BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _RECEIPT_COLUMNS = ("path", "csv_members", "error")
 
+_BULK_READING = {
+    # By default each file counts as 4 MB more than it is, which gives a task 32 files at most.
+    "spark.sql.files.openCostInBytes": "2k",
+    # A megabyte of archives holds tens of thousands of records.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    # The JVM never compiles a longer method, and the parser of a whole record can become one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 @dataclass(frozen=True)
 class Unpacked:
@@ -65,6 +75,11 @@ def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     return files.unionByName(checkpoint(_passed_over(files)))
 
 
+def bulk_reading(spark: SparkSession) -> AbstractContextManager[None]:
+    """A scope in which the tasks that read deliveries are cut by bytes, not by number of files."""
+    return default_settings(spark, _BULK_READING)
+
+
 def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The archives of zero bytes, which a stream never sees, in the layout of ``read_files``."""
     return _passed_over(_load_files(spark.read, folder, "zip"))

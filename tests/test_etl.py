@@ -266,3 +266,16 @@ def test_the_command_line_loads_catalog_tables(spark, source, target, monkeypatc
     assert cli.main(["append", "--source", str(source), *options]) == 0
     months = spark.sql("SELECT id, month FROM weather.monthly_weather")
     assert_same_rows(months, [(1, "2023-01"), (2, "2023-02")])
+
+
+def test_many_small_archives_share_a_task(spark, source, tmp_path):
+    for number in range(2, 201):
+        (source / f"{number}.zip").write_bytes(zipped({"a.csv": csv_text(TWO_DAYS)}))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    etl.run_append(str(source), etl.Target(session, str(tmp_path / "out")), stop_after="extract")
+
+    stored = [str(path) for path in (tmp_path / "out" / "runs").rglob("*.parquet")]
+    assert len(stored) <= 3
+    assert spark.read.parquet(*stored).filter("is_record").count() == 400
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
