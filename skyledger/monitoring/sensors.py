@@ -58,7 +58,8 @@ def stuck_sensors(
     block: timedelta = BLOCK,
 ) -> DataFrame:
     """Runs in which a sensor repeats one value. A missing value ends a run; a pause does not."""
-    runs = constant_runs(current_readings(readings), measures, min_readings, block)
+    current = current_readings(readings)
+    runs = constant_runs(current, measures, min_readings, block, count_in=readings)
     return runs.withColumnRenamed("value", "stuck_value")
 
 

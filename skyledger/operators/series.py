@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import epoch_micros, seconds_between
+from skyledger.operators.sizing import task_count
 
 # Pass a shorter block if one station's readings of a day are too many for a task.
 BLOCK = timedelta(days=1)
@@ -56,56 +57,70 @@ def long_pauses(
 
 
 def constant_runs(
-    series: DataFrame, measures: Sequence[str], min_readings: int, block: timedelta = BLOCK
+    series: DataFrame,
+    measures: Sequence[str],
+    min_readings: int,
+    block: timedelta = BLOCK,
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Stretches of consecutive readings in which a ``measure`` keeps one non-null ``value``.
 
     Each block is cut into pieces of one value. A piece that opens a block then continues the
-    piece that closed the station's previous one, if their values agree.
+    piece that closed the station's previous one, if their values agree. Pieces and runs are
+    read off their last rows, so a task holds nothing but one sort of a bounded number of rows.
+
+    Args:
+        count_in: Size the tasks by this table, if it is cheaper to count than ``series``.
     """
-    instant, along = F.col("instant"), block_window()
+    tasks = task_count(series.sparkSession, (series if count_in is None else count_in).count())
+    instant, rank, along = F.col("instant"), F.col("rank"), block_window()
 
     def piece(measure: str) -> Column:
-        unchanged = F.coalesce(F.col(measure) == F.lag(measure).over(along), F.lit(False))
-        start = F.max(F.when(~unchanged, instant)).over(along)
-        return F.struct(
-            F.lit(measure).alias("measure"), F.col(measure).alias("value"), start.alias("start")
+        value, closes = F.col(measure), F.lead(instant).over(along).isNull()
+        begins = (rank == 1) | ~value.eqNullSafe(F.lag(value).over(along))
+        ends = closes | ~value.eqNullSafe(F.lead(value).over(along))
+        first = _latest(begins, rank, along)
+        readings, on_edge = (rank - first + 1).cast("bigint"), (first == 1) | closes
+        described = F.struct(
+            F.lit(measure).alias("measure"),
+            F.when(value.isNotNull(), _latest(begins, value, along)).alias("value"),
+            _latest(begins, instant, along).alias("start"),
+            instant.alias("end"),
+            readings.alias("readings"),
+            (first == 1).alias("opens"),
+            on_edge.alias("on_edge"),
         )
+        is_run = value.isNotNull() & (readings >= min_readings)
+        return F.when(ends & (on_edge | is_run), described)
 
-    marked = series.withColumn("block", _number(instant, block)).withColumns(
-        {
-            "opens": F.lag(instant).over(along).isNull(),
-            "closes": F.lead(instant).over(along).isNull(),
-            "pieces": F.array(*map(piece, measures)),
-        }
-    )
     pieces = (
-        marked.select("*", F.inline("pieces"))
-        .groupBy("station_id", "block", "measure", "start")
-        .agg(
-            F.max("value").alias("value"),
-            F.max(instant).alias("end"),
-            F.count("*").alias("readings"),
-            F.bool_or("opens").alias("opens"),
-            F.bool_or(F.col("opens") | F.col("closes")).alias("on_edge"),
-        )
-        .filter(F.col("on_edge") | (F.col("readings") >= min_readings))
+        series.withColumn("block", _number(instant, block))
+        .repartition(tasks, "station_id", "block")
+        .withColumn("rank", F.row_number().over(along))
+        .withColumn("pieces", F.array(*map(piece, measures)))
+        .select("station_id", "block", F.inline("pieces"))
+        .filter(F.col("measure").isNotNull())
     )
 
-    across_blocks = Window.partitionBy("station_id", "block", "measure").orderBy("start")
-    goes_on = F.col("opens") & F.col("value").eqNullSafe(F.lag("value").over(across_blocks))
+    keys, value = ["station_id", "block", "measure"], F.col("value")
+    across = Window.partitionBy(keys).orderBy("start")
+    begins = ~(F.col("opens") & value.eqNullSafe(F.lag(value).over(across)))
+    goes_on = F.lead("opens", 1, False).over(across) & value.eqNullSafe(F.lead(value).over(across))
+    so_far = F.sum("readings").over(_up_to_here(across))
     return (
         _pool_edges(pieces)
-        .withColumn("run_start", F.max(F.when(~goes_on, F.col("start"))).over(across_blocks))
-        .filter(F.col("value").isNotNull())
-        .groupBy("station_id", "block", "measure", "run_start")
-        .agg(
-            F.max("end").alias("run_end"),
-            F.max("value").alias("value"),
-            F.sum("readings").alias("readings"),
+        .repartition(tasks, *keys)
+        .select(
+            "station_id",
+            "measure",
+            _latest(begins, F.col("start"), across).alias("run_start"),
+            F.col("end").alias("run_end"),
+            _latest(begins, value, across).alias("value"),
+            (so_far - _latest(begins, so_far - F.col("readings"), across)).alias("readings"),
+            (value.isNotNull() & ~goes_on).alias("is_whole"),
         )
-        .filter(F.col("readings") >= min_readings)
-        .drop("block")
+        .filter(F.col("is_whole") & (F.col("readings") >= min_readings))
+        .drop("is_whole")
     )
 
 
@@ -124,6 +139,15 @@ def _number(instant: Column, block: timedelta) -> Column:
     return F.call_function("div", epoch_micros(instant), F.lit(block // timedelta(microseconds=1)))
 
 
+def _up_to_here(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _latest(condition: Column, value: Column, window: WindowSpec) -> Column:
+    """The last ``value`` so far of a row that meets ``condition``."""
+    return F.last(F.when(condition, value), ignorenulls=True).over(_up_to_here(window))
+
+
 def _pool_edges(rows: DataFrame) -> DataFrame:
     """Move the rows ``on_edge`` of their blocks, two of each at most, into one common block."""
     return rows.withColumn("block", F.when(~F.col("on_edge"), F.col("block")))

@@ -2,17 +2,18 @@
 
 import random
 import statistics as plain
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.monitoring import sensors
-from skyledger.operators import lookup, statistics
+from skyledger.operators import lookup, sizing, statistics
 from skyledger.operators.numbering import number_rows
 from skyledger.queries.catalog import all_queries, expected_sql
 from skyledger.sources.datasets import read_readings
+from tests.building import frame, reading
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
 
@@ -115,3 +116,17 @@ def test_queries_give_the_same_rows_without_small_case_shortcuts(spark, monkeypa
 def test_short_blocks_of_time_change_no_result(spark, odd_dir, report, name):
     result = report(read_readings(spark, odd_dir), block=timedelta(minutes=50))
     assert_matches_sql(result, expected_sql()[name], odd_dir)
+
+
+def test_more_readings_are_searched_for_runs_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    times = [datetime(2023, 1, 1) + timedelta(hours=n) for n in range(200)]
+    rows = [
+        reading(n, time, temperature_c=n // 50, pressure_millibars=None)
+        for n, time in enumerate(times)
+    ]
+    runs = sensors.stuck_sensors(frame(spark, rows))
+    assert runs.rdd.getNumPartitions() >= 20
+    assert_same_rows(
+        runs, [(1, "temperature_c", times[50 * n], times[50 * n + 49], n, 50) for n in range(4)]
+    )
