@@ -3,17 +3,24 @@
 Readings are never paired across a shuffle. Each goes to the few grid cells within its reach, so
 that a cell holds, for each instant, all neighbours of its own stations in order of temperature.
 That order rules out most readings at a glance, and only the rest look for their exact neighbours.
+
+The copies for those cells are made only after the shuffle. A station's readings travel in packs,
+which state its position once, and once to each *region* of many cells.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import AXES, chord_km, distance_km
+from skyledger.functions.geo import AXES, chord_km, distance_km, grid_cell
+from skyledger.functions.time import epoch_hour
 from skyledger.operators.lookup import lookup_join
 from skyledger.operators.readings import READING_KEY, temperature_readings
+from skyledger.operators.sizing import task_count
 from skyledger.operators.spatial import gridded_stations
+from skyledger.storage import checkpoint
 
 _OCTANTS = 2 ** len(AXES)
+_CELLS_ACROSS_REGION = 8
 
 
 def neighbour_disagreements(
@@ -27,8 +34,7 @@ def neighbour_disagreements(
     member = F.struct("temperature_c", "station_id", "position", "octant")
     pools = (
         pooled_readings(readings, stations, radius_km)
-        .repartition("pool", "instant")
-        .groupBy("pool", "instant")
+        .groupBy("region", "slot", "pool", "instant")
         .agg(
             F.sort_array(F.collect_list(member)).alias("members"),
             F.array(*[F.count_if(F.col("octant") == n) for n in range(_OCTANTS)]).alias("octants"),
@@ -55,17 +61,50 @@ def pooled_readings(readings: DataFrame, stations: DataFrame, radius_km: float)
     """Each temperature once for the ``pool`` of every cell in its reach, 27 at the very most.
 
     In its own cell's pool it has an ``octant``. An eighth of a cell is so small that all its
-    stations are neighbours.
+    stations are neighbours. The rows are partitioned by their pool's ``region`` and their
+    instant's ``slot``, of which there are enough to spread the most crowded region.
     """
-    edge = chord_km(radius_km)
-    halves = [F.pmod(F.floor(F.col("position")[axis] / edge * 2), F.lit(2)) for axis in AXES]
+    spark, reach = readings.sparkSession, checkpoint(_pools_by_region(stations, radius_km))
+    sent = readings.groupBy("station_id").count().join(reach, "station_id")
+    loads = sent.groupBy("region").agg(F.sum(F.col("count") * F.size("pools")).alias("rows"))
+    total, heaviest = loads.agg(F.sum("rows"), F.max("rows")).first()
+
+    instant = F.col("instant")
+    hour = F.pmod(F.xxhash64(epoch_hour(instant)), F.lit(2 * task_count(spark, heaviest)))
+    packs = (
+        temperature_readings(readings)
+        .withColumn("slot", hour * 60 + F.minute(instant))
+        .repartition(task_count(spark, readings.count()), "station_id", "slot")
+        .groupBy("station_id", "slot")
+        .agg(F.collect_list(F.struct(instant, "temperature_c")).alias("pack"))
+        .select("station_id", "slot", "pack.instant", "pack.temperature_c")
+    )
+    octant = F.when(F.col("pool") == F.col("cell"), F.col("octant")).alias("octant")
+    unpacked = F.inline(F.arrays_zip(instant, "temperature_c"))
+    return (
+        lookup_join(packs, reach, ["station_id"], "slot", "inner", count_in=readings)
+        .repartition(task_count(spark, total), "region", "slot")
+        .withColumn("pool", F.explode("pools"))
+        .select("region", "slot", "pool", "station_id", "position", octant, unpacked)
+    )
+
+
+def _pools_by_region(stations: DataFrame, radius_km: float) -> DataFrame:
+    """Each station's ``pools`` in each ``region``, with its own ``cell`` and ``octant``."""
+    edge, point = chord_km(radius_km), F.col("position")
+    halves = [F.pmod(F.floor(point[axis] / edge * 2), F.lit(2)) for axis in AXES]
     octant = sum(half * 2**bit for bit, half in enumerate(halves)).cast("int")
-    cells = gridded_stations(stations, edge, radius_km).withColumn("octant", octant)
-    measured = temperature_readings(readings)
+    cells = gridded_stations(stations, edge, radius_km)
+    regions = cells.filter(F.col("station_id") == F.col("cell")).select(
+        F.col("cell").alias("pool"),
+        F.xxhash64(grid_cell(point, _CELLS_ACROSS_REGION * edge)).alias("region"),
+    )
+    visits = cells.withColumn("pool", F.explode("around"))
     return (
-        lookup_join(measured, cells, ["station_id"], "instant", "inner", count_in=readings)
-        .withColumn("pool", F.explode("around"))
-        .withColumn("octant", F.when(F.col("pool") == F.col("cell"), F.col("octant")))
+        lookup_join(visits, regions, ["pool"], "station_id", "inner")
+        .groupBy("station_id", "region")
+        .agg(F.collect_set("pool").alias("pools"))
+        .join(cells.select("station_id", point, "cell", octant.alias("octant")), "station_id")
     )
 
 

@@ -1,6 +1,7 @@
 """Neighbour searches in crowded places, against SQL that simply compares all pairs."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -113,3 +114,23 @@ def test_components_of_long_chains(spark):
     links = [{"a": a, "b": b} for chain in chains for a, b in zip(chain, chain[1:])]
     found = connected_components(spark.createDataFrame(pa.Table.from_pylist(links)))
     assert_same_rows(found, [(node, min(c)) for c in chains for node in c if node != min(c)])
+
+
+def largest_shuffle(spark, name: str, folder, capsys) -> float:
+    """The rows of a query's largest shuffle for each reading, of stations that report daily."""
+    stations = [station(n, 45 + n // 3 * 0.35, 8 + n % 3 * 0.5) for n in range(9)]
+    readings = [
+        reading(100 * n + day, datetime(2023, 1, 1) + timedelta(day), n, temperature_c=n * day % 17)
+        for n in range(9)
+        for day in range(100)
+    ]
+    data_dir = write_network(folder, stations=stations, readings=readings)
+    result = all_queries()[name](spark, data_dir)
+    assert_same_rows(result.collect(), sql_rows(expected_sql()[name], data_dir))
+    result.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    return max(map(float, counts)) / len(readings)
+
+
+def test_readings_are_copied_to_their_pools_after_the_shuffle(spark, tmp_path, capsys):
+    assert largest_shuffle(spark, "neighbour_temperature_check", tmp_path, capsys) <= 1
