@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, position
+from skyledger.functions.time import month_of
 from skyledger.operators.lookup import lookup_join
 from skyledger.operators.readings import by_station_day, temperature_readings
+from skyledger.operators.sizing import task_count
 from skyledger.operators.spatial import located_stations
+from skyledger.storage import stage
 
 # A station that is nearer than this to a cell's centre weighs as if it were this far.
 _LEAST_KM = 1.0
+_CELLS_ACROSS_TILE = 16
 
 
 def daily_grid(
@@ -21,18 +25,33 @@ def daily_grid(
 
     Rows count from the South Pole and columns from 180 degrees west. A cell without a station
     within ``radius_km`` of its centre has no row. Elevation is ignored.
+
+    A station's means are shuffled once for each tile of the grid that it reaches, a month to a
+    row. Only the task that sums a tile's month copies them to the cells.
     """
     days = by_station_day(temperature_readings(readings)).agg(F.avg("temperature_c").alias("mean"))
-    cells = _cells_in_reach(stations, cells_per_degree, radius_km)
+    by_month = days.groupBy("station_id", month_of(F.col("day")).alias("month"))
+    months = stage(by_month.agg(F.collect_list(F.struct("day", "mean")).alias("days")))
+    corner = [F.floor(F.col(name) / _CELLS_ACROSS_TILE) for name in ("grid_row", "grid_column")]
+    tiles = (
+        _cells_in_reach(stations, cells_per_degree, radius_km)
+        .groupBy("station_id", F.xxhash64(*corner).alias("tile"))
+        .agg(F.collect_list(F.struct("grid_row", "grid_column", "km")).alias("cells"))
+    )
+    packs = lookup_join(months, tiles, ["station_id"], "month", "inner", count_in=stations)
+    (contributions,) = packs.agg(F.sum(F.size("days") * F.size("cells"))).first()
     weight = F.pow(F.greatest("km", F.lit(_LEAST_KM)), -2)
     return (
-        lookup_join(days, cells, ["station_id"], "day", "inner", count_in=stations)
-        .groupBy("day", "grid_row", "grid_column")
+        packs.repartition(task_count(readings.sparkSession, contributions), "tile", "month")
+        .select("tile", "month", "days", F.inline("cells"))
+        .select("*", F.inline("days"))
+        .groupBy("tile", "month", "day", "grid_row", "grid_column")
         .agg(
             F.count("*").alias("stations"),
             F.min("km").alias("nearest_km"),
             (F.sum(weight * F.col("mean")) / F.sum(weight)).alias("temperature_c"),
         )
+        .drop("tile", "month")
     )
 
 

@@ -134,3 +134,7 @@ def largest_shuffle(spark, name: str, folder, capsys) -> float:
 
 def test_readings_are_copied_to_their_pools_after_the_shuffle(spark, tmp_path, capsys):
     assert largest_shuffle(spark, "neighbour_temperature_check", tmp_path, capsys) <= 1
+
+
+def test_daily_means_are_copied_to_their_cells_after_the_shuffle(spark, tmp_path, capsys):
+    assert largest_shuffle(spark, "gridded_daily_temperature", tmp_path, capsys) <= 1
