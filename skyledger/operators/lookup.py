@@ -13,6 +13,8 @@ ROWS_PER_SALT = 1_000_000
 MAX_HOT_KEYS = 10_000
 # A stream's keys cannot be counted in advance, so all of them get this many salts.
 STREAM_SALTS = 16
+# A sieve has at most so many words of 64 bits, however many keys it stands for.
+SIEVE_WORDS = 2**19
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
@@ -52,6 +54,27 @@ def lookup_join(
     return _join(rows, lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may be among the ``wanted``, and those whose keys surely are not.
+
+    ``rows`` do not move: each wanted key sets two bits in a broadcast of bounded size. The more
+    keys there are, the more others slip in with them.
+    """
+    # Equal numbers of different types have different hashes.
+    wanted = wanted.select([F.col(k).try_cast(rows.schema[k].dataType).alias(k) for k in keys])
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 12), F.lit(SIEVE_WORDS))
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+        for place in (code, F.shiftright(code, 6))
+    )
+    bits = one.bitwiseOR(other)
+    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks"))
+    marked = rows.join(F.broadcast(marks), word == F.col("_word"), "left")
+    passes = F.col("_marks").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.filter(passes).drop(*marks.columns), marked.filter(~passes).drop(*marks.columns)
+
+
 def with_area(rows: DataFrame, stations: DataFrame, spread_by: str) -> DataFrame:
     """Add each station's ``area``: ``unknown`` where the register has none."""
     placed = lookup_join(rows, stations.select("station_id", "area"), ["station_id"], spread_by)

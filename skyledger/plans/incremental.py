@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import day_of, month_label
+from skyledger.operators.lookup import sieve
 from skyledger.operators.readings import (
     READING_KEY,
     by_station_day,
     latest_versions,
-    valid_readings,
+    null_invalid,
+    timed_readings,
 )
 from skyledger.operators.rollups import means
 from skyledger.schema import DAILY_MEANS
@@ -28,7 +30,7 @@ class IncrementalDaily:
     def __init__(self, spark: SparkSession, folder: str):
         month = month_label(F.col("day"))
         self.days = FolderTable(spark, f"{folder}/days", partition_by=month)
-        self.log = FolderTable(spark, f"{folder}/readings", partition_by=month)
+        self.log = FolderTable(spark, f"{folder}/readings", month, grouped_appends=True)
 
     def merge(self, batch: DataFrame) -> None:
         """Take in raw readings. Those seen before, or superseded already, change nothing."""
@@ -36,19 +38,24 @@ class IncrementalDaily:
             self._merge(batch)
 
     def _merge(self, batch: DataFrame) -> None:
-        day = day_of(F.col("instant")).alias("day")
-        arrived = stage(valid_readings(batch).select(*READING_KEY, day, "obs_id", *DAILY_MEANS))
+        day = day_of(F.col("instant"))
+        timed = null_invalid(timed_readings(batch))
+        arrived = stage(timed.select(*READING_KEY, day.alias("day"), "obs_id", *DAILY_MEANS))
         self.log.create(arrived.schema)
-        known = self.log.read(self.log.partitions_of(arrived))
+        # A day that slips through the sieve does so whole, and is then found unchanged.
+        known, _ = sieve(self.log.read(self.log.partitions_of(arrived)), arrived, _DAY_KEY)
 
         # The log's copy of a reading wins a tie, so a replayed one does not count as new.
-        versions = known.join(arrived.select(_DAY_KEY).distinct(), _DAY_KEY, "left_semi")
-        tagged = versions.withColumn("known_id", F.col("obs_id")).unionByName(arrived, True)
+        tagged = known.withColumn("known_id", F.col("obs_id")).unionByName(arrived, True)
+        # Stored by week, the readings need no further shuffle for their days or for the log.
         current = stage(
-            latest_versions(tagged, known_id=F.max("known_id")).withColumn(
-                "is_new", ~F.col("obs_id").eqNullSafe(F.col("known_id"))
-            )
-        )
+            latest_versions(tagged.drop("day"), known_id=F.max("known_id"))
+            .withColumn("is_new", ~F.col("obs_id").eqNullSafe(F.col("known_id")))
+            .withColumn("week", F.trunc(day, "week"))
+            .drop("known_id")
+            .hint("rebalance", "week")
+            .drop("week")
+        ).withColumn("day", day)
         days = by_station_day(current).agg(
             F.count("*").alias("readings"),
             F.max("obs_id").alias("last_obs_id"),

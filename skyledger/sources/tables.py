@@ -19,6 +19,9 @@ PART = "part"
 _LOADED = "skyledger.loaded."
 _LOADING = "skyledger.loading"
 
+# With a file open for each of its partitions, a task need not sort its rows before writing them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class Table(Protocol):
     """What a job needs from the table that it loads."""
@@ -50,12 +53,21 @@ class FolderTable:
     Args:
         partition_by: A text label, such as the month, by which rows are stored and later
             replaced. It must have few values. Without it, rows are stored by load.
+        grouped_appends: Appended rows come with each partition's in few tasks already, so they
+            are written without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: Column | None = None,
+        grouped_appends: bool = False,
+    ):
         self.spark = spark
         self.folder = folder
         self.partition_by = partition_by
+        self.grouped_appends = grouped_appends
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -80,7 +92,7 @@ class FolderTable:
         self.create(rows.schema)
         location, schema = self._require()
         mode = "overwrite" if self.partition_by is None else "append"
-        self._write(_conform(rows, schema), location, mode, load)
+        self._write(_conform(rows, schema), location, mode, load, grouped=self.grouped_appends)
 
     def has_load(self, load: str) -> bool:
         return self.exists() and not self.read([load]).isEmpty()
@@ -160,14 +172,17 @@ class FolderTable:
         mode: str,
         load: str | None = None,
         scope: str = "dynamic",
+        grouped: bool = False,
     ) -> None:
         if self.partition_by is None:
-            labelled = _label_load(rows, load)
+            labelled, settings = _label_load(rows, load), {}
         else:
+            labelled, settings = rows.withColumn(PART, self.partition_by), _UNSORTED_WRITES
             # Few files per partition, while a crowded partition is still written by many tasks.
-            labelled = rows.withColumn(PART, self.partition_by).hint("rebalance", PART)
+            labelled = labelled if grouped else labelled.hint("rebalance", PART)
         writer = labelled.write.mode(mode).option("partitionOverwriteMode", scope)
-        writer.partitionBy(PART).parquet(location)
+        with storage.default_settings(rows.sparkSession, settings):
+            writer.partitionBy(PART).parquet(location)
 
     def _folders(self, location: str, labels: Collection[str]) -> list[str]:
         """The folders of those of the named partitions that exist."""

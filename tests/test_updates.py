@@ -1,10 +1,13 @@
 """Jobs that update stored tables must not care about the order or repetition of their input."""
 
+import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from skyledger.operators import lookup
 from skyledger.plans.etl import DAILY, MONTHLY, Target
 from skyledger.plans.incremental import IncrementalDaily
 from skyledger.plans.quarantine import split_readings
@@ -13,7 +16,7 @@ from skyledger.plans.station_etl import QUARANTINE, run_per_station
 from skyledger.queries.catalog import expected_sql, with_shared_tables
 from skyledger.sources.datasets import read_readings, read_revisions, read_stations
 from tests.building import MILD, files_in, frame, reading
-from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, sql_rows
 
 
 def test_a_correction_updates_its_day_and_a_replay_writes_nothing(spark, tmp_path, monkeypatch):
@@ -100,3 +103,28 @@ def test_accepted_and_quarantined_rows_add_up(spark, odd_dir, tmp_path):
     split_readings(readings, read_stations(spark, odd_dir), accepted, quarantine)
     rejected = quarantine.read().agg(F.sum("copies")).first()[0]
     assert 0 < rejected == readings.count() - accepted.read().count()
+
+
+def test_a_batch_of_readings_is_shuffled_only_twice(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        if "instant" in writer._df.columns:
+            plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    daily = IncrementalDaily(spark, str(tmp_path))
+    daily.merge(frame(spark, [reading(n, datetime(2023, 1, 1, n)) for n in range(24)]))
+    assert len(re.findall(r"hashpartitioning\((station_id|week|part)#", "".join(plans))) == 2
+    assert_same_rows(daily.days.read().select("readings", "last_obs_id"), [(24, 23)])
+
+
+@pytest.mark.parametrize("words, most", [(1, 1000), (1024, 60)])
+def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(lookup, "SIEVE_WORDS", words)
+    wanted = spark.range(50).select(F.col("id").cast("int"))
+    sides = lookup.sieve(spark.range(1000), wanted, ["id"])
+    passed, rest = ([row.id for row in side.collect()] for side in sides)
+    assert sorted(passed + rest) == list(range(1000))
+    assert set(range(50)) <= set(passed) and len(passed) <= most
