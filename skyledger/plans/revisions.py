@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import month_label, month_of
+from skyledger.operators.lookup import sieve
 from skyledger.operators.readings import (
     READING_KEY,
     current_readings,
@@ -54,7 +55,8 @@ class RevisedReadings:
         with staging(revisions.sparkSession):
             decisions = stage(_decisions(judged.filter(F.col("reason").isNull())))
             if months := self.table.partitions_of(decisions):
-                self.table.replace_partitions(_apply(self.table.read(months), decisions))
+                candidates, untouched = sieve(self.table.read(months), decisions, READING_KEY)
+                self.table.amend_partitions(untouched, _apply(candidates, decisions))
         return months
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:

@@ -133,6 +133,16 @@ class FolderTable:
                 rows.limit(0).write.mode("overwrite").parquet(folder)
         self._write(rows, location, "overwrite")
 
+    def amend_partitions(self, kept: DataFrame, changed: DataFrame) -> None:
+        """``replace_partitions`` by ``changed`` rows and the stored rows that are ``kept``.
+
+        The latter come straight from their partitions' files, so only the former are shuffled.
+        """
+        location, schema = self._require()
+        gathered = changed.withColumn(PART, self.partition_by).hint("rebalance", PART).drop(PART)
+        rows = _conform(kept.unionByName(gathered), schema)
+        self._write(rows, location, "overwrite", grouped=True)
+
     def revise_once(self, change: str, compute: Callable[[], tuple[DataFrame, list[str]]]) -> None:
         """``replace_partitions`` by what ``compute`` derives from the stored rows, exactly once.
 

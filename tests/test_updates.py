@@ -11,7 +11,7 @@ from skyledger.operators import lookup
 from skyledger.plans.etl import DAILY, MONTHLY, Target
 from skyledger.plans.incremental import IncrementalDaily
 from skyledger.plans.quarantine import split_readings
-from skyledger.plans.revisions import RevisedMonths, RevisedReadings
+from skyledger.plans.revisions import RevisedMonths, RevisedReadings, _apply
 from skyledger.plans.station_etl import QUARANTINE, run_per_station
 from skyledger.queries.catalog import expected_sql, with_shared_tables
 from skyledger.sources.datasets import read_readings, read_revisions, read_stations
@@ -128,3 +128,19 @@ def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, words, most
     passed, rest = ([row.id for row in side.collect()] for side in sides)
     assert sorted(passed + rest) == list(range(1000))
     assert set(range(50)) <= set(passed) and len(passed) <= most
+
+
+def test_readings_without_a_revision_stay_out_of_the_join(spark, tmp_path, monkeypatch):
+    joined = []
+
+    def counted(stored, decisions):
+        joined.append(stored.count())
+        return _apply(stored, decisions)
+
+    monkeypatch.setattr("skyledger.plans.revisions._apply", counted)
+    time, revised = "2023-01-01 00:00:00", RevisedReadings(spark, str(tmp_path))
+    revised.start_from(frame(spark, [reading(n, time, n) for n in range(100)]))
+    change = {"revision_id": 1, "change_kind": "withdraw", "issued_at": datetime(2024, 1, 1)}
+    revised.merge(frame(spark, [{**change, "station_id": 0, "formatted_date": time}], "revisions"))
+    assert joined == [1]
+    assert_same_rows(revised.read().select("station_id"), [(n,) for n in range(1, 100)])
